@@ -19,7 +19,11 @@ from issuer_registry.functions.text import strip_former_names as strip_former
 from issuer_registry.operators import boards, holders, linking, ownership, profiles, subsidiaries, universe
 from issuer_registry.rules import MIN_FEED_SYMBOLS, RENAME_THRESHOLD
 from issuer_registry.sources import feeds, html, payloads, staged, stored
+from issuer_registry.plans import delistings as plan_delistings
+from issuer_registry.plans import holdings as plan_holdings
+from issuer_registry.plans import profiles as plan_profiles
 from issuer_registry.sources.tables import read_table
+from issuer_registry.streaming import intake
 
 AS_OF = dt.date(2027, 1, 1)
 AS_OF_TS = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -491,3 +495,139 @@ def ultimate_listed_owner(spark: SparkSession, root: str) -> DataFrame:
     return ownership.ultimate_owner(latest_payloads(spark, root).select("symbol"), edges)
 
 
+
+
+# ---------------------------------------------------------------- composite jobs
+
+def _refresh_inputs(spark: SparkSession, root: str) -> plan_profiles.RefreshInputs:
+    return plan_profiles.RefreshInputs(
+        profiles=read_table(spark, root, "company_profiles"),
+        listing_feed=_feed(spark, root),
+        ipo_listings=read_table(spark, root, "ipo_listings"),
+        profile_payloads=read_table(spark, root, "profile_payloads"),
+        activity_glossary=read_table(spark, root, "activity_glossary"),
+        rename_exemptions=read_table(spark, root, "rename_exemptions"),
+    )
+
+
+def refresh_profiles(spark: SparkSession, root: str, mode: str = "incremental",
+                     min_rows: int = MIN_FEED_SYMBOLS) -> DataFrame:
+    """The next profile table after one profile refresh.
+
+    When the listing snapshot is too small the run halts and the stored table
+    is returned unchanged (one row per symbol).
+    """
+    try:
+        return plan_profiles.refresh_profiles(_refresh_inputs(spark, root), AS_OF, mode, min_rows=min_rows).table
+    except plan_profiles.FeedTooSmall:
+        return latest_profiles(spark, root)
+
+
+def export_changed_profiles(spark: SparkSession, root: str, changed_only: bool = True,
+                            min_rows: int = MIN_FEED_SYMBOLS) -> DataFrame:
+    """Rows of the CSV export after a refresh: changed rows only, or all rows."""
+    try:
+        res = plan_profiles.refresh_profiles(_refresh_inputs(spark, root), AS_OF, min_rows=min_rows)
+        return plan_profiles.export_rows(res.table, res.changed if changed_only else None)
+    except plan_profiles.FeedTooSmall:
+        return plan_profiles.export_rows(latest_profiles(spark, root), None if not changed_only else
+                                         latest_profiles(spark, root).limit(0))
+
+
+def clean_subsidiaries(spark: SparkSession, root: str) -> DataFrame:
+    """Subsidiary rows linked, with assets parsed and activities translated."""
+    latest_st = latest_profiles(spark, root)
+    rows = plan_profiles.clean_subsidiary_rows(
+        latest_payloads(spark, root), linking.name_index(latest_st), linking.company_choices(latest_st),
+        read_table(spark, root, "activity_glossary"),
+    )
+    return rows.select("symbol", "pos", "name", "business_activity", "translated", "total_assets", "parse_failed",
+                       "location", "currency", "percentage", "operation_status", "unit", "commercial_year",
+                       "linked_symbol", "link_method")
+
+
+def consolidate_holders_p(spark: SparkSession, root: str) -> DataFrame:
+    """Profile-refresh holder cleaning, consolidated by lower-cased name and type."""
+    latest_st = latest_profiles(spark, root)
+    return plan_holdings.clean_holders_profile(
+        latest_payloads(spark, root), linking.name_index(latest_st), linking.company_choices(latest_st)
+    ).select("symbol", "name", "type", "share_amount", "share_percentage", "linked_symbol")
+
+
+def quarantine_uncleaned(spark: SparkSession, root: str) -> DataFrame:
+    """Companies whose raw shareholder list cannot be cleaned."""
+    return plan_holdings.quarantine(latest_payloads(spark, root))
+
+
+def dead_letter_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols without a usable shareholder payload among their attempts."""
+    return plan_holdings.dead_letters(read_table(spark, root, "profile_payloads"))
+
+
+def stage_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows of the shareholder refresh: JSON cells, stakes in percent."""
+    latest = latest_payloads(spark, root)
+    latest_st = latest_profiles(spark, root)
+    active = stored.active_symbols(latest_st)
+    latest = latest.join(active, "symbol", "left_semi")
+    return plan_holdings.stage_rows(
+        plan_holdings.clean_holders_staging(latest, latest_st), plan_holdings.staged_boards(latest), AS_OF_TS
+    )
+
+
+def finish_staged_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Staged shareholders as fractions, later repeats dropped."""
+    return plan_holdings.finish_holders(_current_staging(spark, root))
+
+
+def apply_staged_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Stored companies with their lists replaced from the staging table."""
+    out = plan_holdings.apply_staged(latest_profiles(spark, root), _current_staging(spark, root))
+    return out.select(
+        "symbol", F.size("shareholders").alias("n_shareholders"), F.size("directors").alias("n_directors"),
+        F.size("commissioners").alias("n_commissioners"), "updated",
+    ).select(
+        "symbol",
+        *[F.when(F.col(c) >= 0, F.col(c)).cast("int").alias(c) for c in ("n_shareholders", "n_directors", "n_commissioners")],
+        "updated",
+    )
+
+
+def refresh_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """The next profile table after the shareholder and board refresh."""
+    staged_rows = stage_holdings(spark, root)
+    current = staged.current_staging(staged_rows)
+    return plan_holdings.apply_staged(latest_profiles(spark, root), current).drop("updated")
+
+
+def replay_failed_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Shareholders of failed symbols filled from the staging table; only
+    ``shareholders`` changes.  Adds ``still_failed`` for the new failure list."""
+    dead = dead_letter_symbols(spark, root).select(payloads.with_suffix("ticker").alias("symbol"))
+    current = _current_staging(spark, root).join(dead, "symbol", "left_semi")
+    latest_st = latest_profiles(spark, root)
+    out = plan_holdings.apply_staged(latest_st, current, columns=("shareholders",))
+    remaining = dead.join(current.where(F.col("holders").isNotNull()).select("symbol"), "symbol", "left_anti")
+    return out.join(remaining.withColumn("still_failed", F.lit(True)), "symbol", "left").withColumn(
+        "still_failed", F.coalesce("still_failed", F.lit(False))
+    ).drop("updated")
+
+
+def sync_delistings(spark: SparkSession, root: str, start: dt.date = DELIST_START, end: dt.date = DELIST_END) -> DataFrame:
+    """Delisting dates of stored companies after applying the feed."""
+    events = feeds.delisting_events(read_table(spark, root, "delisting_feed"), start, end)
+    return plan_delistings.apply_delistings(latest_profiles(spark, root), events).outcomes
+
+
+def stream_latest_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming intake of landed payloads; the latest usable payload per company."""
+    folder = intake.stream_folder(spark, "latest-payloads")
+    return intake.run_latest_payloads(spark, f"{root.rstrip('/')}/profile_payloads.parquet", folder)
+
+
+def stream_delisting_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming delisting sync over the landed delisting documents."""
+    folder = intake.stream_folder(spark, "delisting-sync")
+    return intake.run_delisting_sync(
+        spark, f"{root.rstrip('/')}/delisting_feed.parquet", latest_profiles(spark, root), folder
+    )
