@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 
 def lcs_length(a: str, b: str) -> int:
@@ -40,7 +41,7 @@ def indel_ratio(a: str | None, b: str | None) -> float | None:
     return 200.0 * lcs_length(a, b) / total
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _indel_ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([indel_ratio(x, y) for x, y in zip(a, b)], dtype="float64")
 

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from issuer_registry.functions.text import squeeze_ws
 
@@ -51,7 +52,7 @@ SECTION_HEADERS = {
 }
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def _unescape_all(values: pd.Series) -> pd.Series:
     return pd.Series(
         [None if v is None else [None if x is None else _html.unescape(x) for x in v] for v in values]

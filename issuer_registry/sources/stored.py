@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,7 +20,7 @@ SUBSIDIARY_FIELDS = (
 )
 
 # The 26 columns of the profile table, in their stored order.
-PROFILE_SCHEMA = StructType.fromDDL(
+PROFILE_DDL = (
     "symbol string, company_name string, address string, email string, phone string, fax string, "
     "NPWP string, website string, listing_date date, listing_board string, sub_sector_id int, "
     "industry string, sub_industry string, register string, "
@@ -27,14 +29,25 @@ PROFILE_SCHEMA = StructType.fromDDL(
     "delisting_date date, nologo boolean, yf_currency int, wsj_format int, current_source int, "
     f"updated_on timestamp, alias array<string>, subsidiaries array<{SUBSIDIARY_FIELDS}>"
 )
-PROFILE_COLUMNS = tuple(f.name for f in PROFILE_SCHEMA.fields)
+PROFILE_COLUMNS = (
+    "symbol", "company_name", "address", "email", "phone", "fax", "NPWP", "website", "listing_date",
+    "listing_board", "sub_sector_id", "industry", "sub_industry", "register", "shareholders", "directors",
+    "commissioners", "audit_committees", "delisting_date", "nologo", "yf_currency", "wsj_format",
+    "current_source", "updated_on", "alias", "subsidiaries",
+)
+
+
+@functools.cache
+def profile_schema() -> StructType:
+    """The profile table's schema (parsed once a session exists)."""
+    return StructType.fromDDL(PROFILE_DDL)
 
 
 def conform(profiles: DataFrame) -> DataFrame:
     """Select the 26 profile columns in order; absent columns become typed nulls."""
     present = set(profiles.columns)
     cols = []
-    for f in PROFILE_SCHEMA.fields:
+    for f in profile_schema().fields:
         if f.name in present:
             cols.append(F.col(f.name))
         else:
@@ -43,7 +56,7 @@ def conform(profiles: DataFrame) -> DataFrame:
 
 
 def empty_profiles(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], PROFILE_SCHEMA)
+    return spark.createDataFrame([], profile_schema())
 
 
 def latest_stored(profiles: DataFrame, with_copies: bool = False) -> DataFrame:
