@@ -72,5 +72,5 @@ def unit_multiplier(col: Column | str) -> Column:
 
 def plain_decimal(col: Column | str, places: int = 8) -> Column:
     """A double as text with ``places`` decimals (half-even) and no trailing zeros or exponent."""
-    text = F.format_string(f"%.{places}f", F.bround(_c(col).cast("decimal(38,18)"), places))
+    text = F.bround(_c(col).cast("decimal(38,18)"), places).cast(f"decimal(38,{places})").cast("string")
     return F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")

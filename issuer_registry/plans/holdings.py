@@ -255,7 +255,8 @@ def dead_letters(payloads_df: DataFrame) -> DataFrame:
     ok = (F.col("http_status") == 200) & (F.col("result_count") > 0)
     none_value = (F.col("http_status") == 200) & F.col("is_object") & (F.col("result_count") == 0)
     per = p.groupBy(F.col("symbol").alias("ticker")).agg(
-        F.bool_or(ok).alias("any_ok"), F.bool_or(F.coalesce(none_value, F.lit(False))).alias("none_value"),
+        F.bool_or(F.coalesce(ok, F.lit(False))).alias("any_ok"),
+        F.bool_or(F.coalesce(none_value, F.lit(False))).alias("none_value"),
         F.count(F.lit(1)).alias("attempts"),
     )
     return per.where(~F.col("any_ok")).select(

@@ -62,13 +62,16 @@ def empty_profiles(spark: SparkSession) -> DataFrame:
 def latest_stored(profiles: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per symbol: the copy with the greatest ``updated_on``.
 
-    A null ``updated_on`` counts as the oldest.  ``max_by`` is partially
+    A null ``updated_on`` counts as the oldest; copies with equal
+    ``updated_on`` are ordered by delisting date, then name, so the choice is
+    deterministic.  ``max_by`` is partially
     aggregated per task, so a symbol stored many times never forms one large
     group.  With ``with_copies`` a ``copies`` column counts the stored rows.
     """
     cols = [c for c in profiles.columns if c != "symbol"]
     row = F.struct(*cols)
-    aggs = [F.max_by(row, F.struct("updated_on")).alias("r")]
+    order = F.struct(*[c for c in ("updated_on", "delisting_date", "company_name") if c in profiles.columns])
+    aggs = [F.max_by(row, order).alias("r")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     out = profiles.groupBy("symbol").agg(*aggs)
