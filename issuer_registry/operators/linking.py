@@ -83,6 +83,26 @@ def _min_overlap(length: Column, threshold: int) -> Column:
     return length + F.lit(2) - F.lit(3) * k
 
 
+def _budget(a: Column, b: Column, threshold: int) -> Column:
+    return F.floor((F.length(a) + F.length(b)) * F.lit((100 - threshold) / 100.0)).cast("int")
+
+
+def _lengths_may_reach(a: Column, b: Column, threshold: int) -> Column:
+    """Length test of :func:`_may_reach`, cheap enough to run before deduplication."""
+    return F.abs(F.length(a) - F.length(b)) <= _budget(a, b, threshold)
+
+
+def _may_reach(a: Column, b: Column, threshold: int) -> Column:
+    """Necessary condition, checked on the JVM, for a pair to score ≥ ``threshold``.
+
+    The score allows an Indel distance of at most (1 - threshold/100)(la + lb);
+    the length difference and the edit distance never exceed the Indel
+    distance, so pairs failing either bound are dropped before scoring.
+    """
+    budget = _budget(a, b, threshold)
+    return _lengths_may_reach(a, b, threshold) & (F.levenshtein(a, b) <= budget)
+
+
 def _prefix_grams(names: DataFrame, freq: DataFrame, threshold: int | None, id_col: str) -> DataFrame:
     """Per name, the tagged trigrams of its prefix under the rarity order."""
     g = names.select(id_col, "proc", F.posexplode(_tagged_trigrams(F.col("proc"))).alias("_i", "gram"))
@@ -98,20 +118,28 @@ def _prefix_grams(names: DataFrame, freq: DataFrame, threshold: int | None, id_c
     )
 
 
-def fuzzy_candidates(mentions: DataFrame, choices: DataFrame, threshold: int | None) -> DataFrame:
+def fuzzy_candidates(mentions: DataFrame, choices: DataFrame, threshold: int,
+                     exact_search: bool = True) -> DataFrame:
     """Scored candidate pairs of distinct mention names and company names.
 
     ``mentions`` has ``mention``; ``choices`` has ``choice`` and ``symbol``.
-    With a ``threshold`` the prefix filter is exact for that threshold; with
-    None only the rarest trigrams are used.
+    With ``exact_search`` the prefix filter is exact for ``threshold``;
+    otherwise only the rarest trigrams are used.  Pairs that cannot reach the
+    threshold are dropped before scoring either way.
     """
     m = mentions.select("mention").distinct().withColumn("proc", processed("mention"))
     c = choices.select("choice", "symbol").withColumn("proc", processed("choice"))
     c_grams = c.select("choice", F.explode(_tagged_trigrams(F.col("proc"))).alias("gram"))
     freq = c_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    mp = _prefix_grams(m.select("mention", "proc"), freq, threshold, "mention").withColumnRenamed("proc", "m_proc")
-    cp = _prefix_grams(c.select("choice", "proc"), freq, threshold, "choice").withColumnRenamed("proc", "c_proc")
+    bound = threshold if exact_search else None
+    mp = _prefix_grams(m.select("mention", "proc"), freq, bound, "mention").withColumnRenamed("proc", "m_proc")
+    cp = _prefix_grams(c.select("choice", "proc"), freq, bound, "choice").withColumnRenamed("proc", "c_proc")
     pairs = mp.join(cp, "gram").select("mention", "m_proc", "choice", "c_proc").distinct()
+    pairs = pairs.where(_may_reach(F.col("m_proc"), F.col("c_proc"), threshold))
+    # Scoring is CPU work in Python: spread the pairs over tasks explicitly so
+    # that adaptive coalescing of the small shuffle does not leave it to one.
+    parallel = pairs.sparkSession.sparkContext.defaultParallelism
+    pairs = pairs.repartition(max(parallel, 1) * 2, "mention")
     scored = pairs.withColumn("score", similarity(F.col("m_proc"), F.col("c_proc")))
     return scored.join(c.select("choice", "symbol"), "choice")
 
@@ -123,7 +151,7 @@ def best_matches(mentions: DataFrame, choices: DataFrame, threshold: int = FUZZY
     Columns: ``mention``, ``fuzzy_symbol``, ``fuzzy_choice``, ``score``.  Ties go
     to the lowest symbol.
     """
-    cand = fuzzy_candidates(mentions, choices, threshold if exact_search else None)
+    cand = fuzzy_candidates(mentions, choices, threshold, exact_search)
     cand = cand.where(F.col("score") >= threshold)
     best = cand.groupBy("mention").agg(
         F.min_by(F.struct("symbol", "choice", "score"), F.struct(-F.col("score"), F.col("symbol"))).alias("b")

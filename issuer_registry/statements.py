@@ -390,6 +390,128 @@ SELECT coalesce(i.symbol, s.symbol) AS symbol, """ + ", ".join(f"coalesce(i.{c},
   s.symbol IS NULL AS is_new
 FROM stored s FULL JOIN incoming i USING (symbol)"""
 
+def _match_key(expr: str) -> str:
+    """Company-name match key (for names whose letters are ASCII)."""
+    cleaned = f"regexp_replace(regexp_replace(lower({expr}), '\\b(pt|tbk|persero|cv)\\b', '', 'g'), '[^a-z0-9_\\s]', ' ', 'g')"
+    tokens = f"list_filter(regexp_split_to_array({_strip(cleaned)}, '{WS}+'), lambda t: t <> '')"
+    return f"coalesce(array_to_string(list_sort({tokens}), ' '), '')"
+
+
+NAME_INDEX = f"""
+name_index AS (
+  SELECT {_match_key('company_name')} AS key, max(symbol) AS symbol, count(*) AS companies
+  FROM stored WHERE company_name IS NOT NULL
+  GROUP BY 1 HAVING {_match_key('company_name')} <> ''
+)"""
+
+COMPANY_MATCH_KEYS = "WITH " + STORED + "," + NAME_INDEX + "\nSELECT key, symbol, companies FROM name_index"
+
+LINK_HOLDERS_EXACT = "WITH " + STORED + "," + NAME_INDEX + "," + HOLDERS + f"""
+SELECT h.symbol, h.pos, h.name, i.symbol AS linked_symbol
+FROM holders h LEFT JOIN name_index i ON i.key = {_match_key('h.name')}"""
+
+LINK_SUBSIDIARIES_EXACT = "WITH " + STORED + "," + NAME_INDEX + "," + LATEST_USABLE + "," + _elements("AnakPerusahaan", "sel") + f""",
+named AS (SELECT symbol, pos, {_squeeze("json_extract_string(e, '$.Nama')")} AS name FROM sel)
+SELECT n.symbol, n.pos, n.name, i.symbol AS linked_symbol
+FROM named n LEFT JOIN name_index i ON i.key = {_match_key('n.name')}"""
+
+EDGES = "WITH " + STORED + "," + NAME_INDEX + "," + HOLDERS + f""",
+edges AS (
+  SELECT i.symbol AS owner, h.symbol AS owned, sum(h.stake) AS stake, CAST(count(*) AS INTEGER) AS holdings
+  FROM holders h JOIN name_index i ON i.key = {_match_key('h.name')}
+  GROUP BY 1, 2
+)"""
+
+OWNERSHIP_EDGES = EDGES + "\nSELECT owner, owned, stake, holdings FROM edges"
+
+CROSS_HOLDINGS = EDGES + """
+SELECT ab.owner AS a, ab.owned AS b, ab.stake AS stake_ab, ba.stake AS stake_ba
+FROM edges ab JOIN edges ba ON ab.owner = ba.owned AND ab.owned = ba.owner
+WHERE ab.owner < ab.owned"""
+
+INSIDER_OWNERSHIP = "WITH " + HOLDERS + "," + _elements("Direktur", "dir") + "," + _elements("Komisaris", "kom") + f""",
+board AS (
+  SELECT DISTINCT symbol, lower({_strip("json_extract_string(e, '$.Nama')")}) AS lname FROM dir
+  UNION SELECT DISTINCT symbol, lower({_strip("json_extract_string(e, '$.Nama')")}) FROM kom
+),
+marked AS (
+  SELECT f.symbol, f.stake, b.lname IS NOT NULL AS inside
+  FROM firsts f LEFT JOIN (SELECT DISTINCT symbol, lname FROM board WHERE lname IS NOT NULL) b
+    ON b.symbol = f.symbol AND b.lname = lower(f.name)
+)
+SELECT l.symbol, coalesce(sum(m.stake) FILTER (WHERE m.inside), 0.0) AS insider_stake,
+  CAST(count(*) FILTER (WHERE m.inside) AS INTEGER) AS insiders
+FROM latest l LEFT JOIN marked m USING (symbol) GROUP BY l.symbol"""
+
+STREAM_LATEST_PAYLOADS = "WITH " + LATEST_USABLE + """,
+counts AS (
+  SELECT symbol || '.JK' AS symbol, count(DISTINCT payload_id) AS attempts FROM profile_payloads GROUP BY 1
+),
+usable_counts AS (SELECT symbol, count(DISTINCT payload_id) AS usable FROM usable GROUP BY symbol)
+SELECT l.symbol, l.payload_id, l.fetched_at, u.usable, c.attempts
+FROM latest l JOIN usable_counts u USING (symbol) JOIN counts c USING (symbol)"""
+
+STREAM_DELISTING_SYNC = "WITH " + STORED + """,
+all_arr AS (SELECT doc_id, request_date, json_extract(body, '$.data[*]') AS arr FROM delisting_feed),
+all_events AS (
+  SELECT doc_id, request_date, i AS pos,
+    json_extract_string(arr[i], '$.KodeEmiten') || '.JK' AS symbol,
+    TRY_CAST(split_part(json_extract_string(arr[i], '$.TanggalPencatatan'), 'T', 1) AS DATE) AS event_date
+  FROM all_arr, range(1, len(arr) + 1) t(i)
+),
+winners AS (
+  SELECT symbol, event_date FROM all_events WHERE symbol IS NOT NULL AND event_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY request_date DESC, pos DESC, doc_id DESC) = 1
+)
+SELECT s.symbol, coalesce(s.delisting_date, w.event_date) AS delisting_date
+FROM stored s LEFT JOIN winners w USING (symbol)"""
+
+FINISHED = STAGED + """,
+staged_full AS (
+  SELECT symbol, CAST(i - 1 AS INTEGER) AS pos,
+    json_extract_string(arr[i], '$.name') AS name,
+    TRY_CAST(json_extract_string(arr[i], '$.share_amount') AS DOUBLE) AS share_amount,
+    TRY_CAST(json_extract_string(arr[i], '$.share_percentage') AS DOUBLE) AS share_percentage,
+    json_extract_string(arr[i], '$.type') AS type,
+    json_extract_string(arr[i], '$.symbol') AS linked_symbol,
+    json_type(arr[i]) = 'NULL' AS is_null
+  FROM staged_arr, range(1, len(arr) + 1) t(i)
+),
+kept AS (
+  SELECT x.* FROM staged_full x
+  WHERE NOT x.is_null AND NOT EXISTS (
+    SELECT 1 FROM staged_full y
+    WHERE y.symbol = x.symbol AND y.pos < x.pos
+      AND (x.name IS NULL OR x.name = y.name) AND (x.share_amount IS NULL OR x.share_amount = y.share_amount)
+      AND (x.share_percentage IS NULL OR x.share_percentage = y.share_percentage)
+      AND (x.type IS NULL OR x.type = y.type) AND (x.linked_symbol IS NULL OR x.linked_symbol = y.linked_symbol))
+)"""
+
+FINISH_STAGED_HOLDINGS = "WITH " + FINISHED + """
+SELECT symbol, pos, name, share_amount,
+  CAST(round(CAST(CAST(share_percentage AS VARCHAR) AS DECIMAL(30,12)) * 0.01, 5) AS DOUBLE) AS share_percentage,
+  type, linked_symbol
+FROM kept"""
+
+APPLY_STAGED_HOLDINGS = "WITH " + STORED + "," + FINISHED + """,
+cells AS (
+  SELECT symbol,
+    coalesce(CASE WHEN json_valid(shareholders) THEN json_type(shareholders) = 'ARRAY' END, false) AS h_ok,
+    CASE WHEN coalesce(CASE WHEN json_valid(directors) THEN json_type(directors) = 'ARRAY' END, false)
+         THEN json_array_length(CASE WHEN json_valid(directors) THEN directors END) END AS n_d,
+    CASE WHEN coalesce(CASE WHEN json_valid(commissioners) THEN json_type(commissioners) = 'ARRAY' END, false)
+         THEN json_array_length(CASE WHEN json_valid(commissioners) THEN commissioners END) END AS n_c
+  FROM current_staging
+),
+kept_n AS (SELECT symbol, count(*) AS n FROM kept GROUP BY symbol)
+SELECT s.symbol,
+  CAST(CASE WHEN c.h_ok THEN coalesce(k.n, 0) ELSE len(s.shareholders) END AS INTEGER) AS n_shareholders,
+  CAST(coalesce(c.n_d, len(s.directors)) AS INTEGER) AS n_directors,
+  CAST(coalesce(c.n_c, len(s.commissioners)) AS INTEGER) AS n_commissioners,
+  coalesce(c.h_ok OR c.n_d IS NOT NULL OR c.n_c IS NOT NULL, false) AS updated
+FROM stored s LEFT JOIN cells c USING (symbol) LEFT JOIN kept_n k USING (symbol)"""
+
+
 # Job name -> statement of its result.
 BY_JOB = {
     "payload_holder_rows": PAYLOAD_HOLDER_ROWS,
@@ -425,4 +547,14 @@ BY_JOB = {
     "translate_activities": TRANSLATE_ACTIVITIES,
     "missing_glossary_terms": MISSING_GLOSSARY_TERMS,
     "upsert_profiles": UPSERT_PROFILES,
+    "company_match_keys": COMPANY_MATCH_KEYS,
+    "link_holders_exact": LINK_HOLDERS_EXACT,
+    "link_subsidiaries_exact": LINK_SUBSIDIARIES_EXACT,
+    "ownership_edges": OWNERSHIP_EDGES,
+    "cross_holdings": CROSS_HOLDINGS,
+    "insider_ownership": INSIDER_OWNERSHIP,
+    "stream_latest_payloads": STREAM_LATEST_PAYLOADS,
+    "stream_delisting_sync": STREAM_DELISTING_SYNC,
+    "finish_staged_holdings": FINISH_STAGED_HOLDINGS,
+    "apply_staged_holdings": APPLY_STAGED_HOLDINGS,
 }
