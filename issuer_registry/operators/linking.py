@@ -3,13 +3,15 @@
 Exact linking looks up a name's match key in the name index with an equi-join.
 Fuzzy linking scores a name against listed company names by Indel similarity
 of their processed forms and keeps the best candidate at or above a threshold.
-It never forms all name pairs: candidates are found with a prefix filter over
-padded, occurrence-tagged character trigrams ordered by rarity.  For a
-similarity threshold of 90 the q-gram lemma gives a lower bound on the shared
-trigrams of any qualifying pair, and every pair reaching that bound shares a
-trigram of both prefixes, so the exact search scores only pairs that share a
-prefix trigram.  The blocked form keeps only a few of the rarest trigrams per
-name and is an approximation.
+It never forms all name pairs.  A score of at least s bounds the edit distance
+of a pair by (1 - s/100) times their summed length, so the exact search cuts
+each company name into one more segment than its edit budget and joins
+mention substrings to those segments: a qualifying mention keeps one segment
+intact, near its position (the pigeonhole filter used by partition-based
+similarity joins).  The blocked form instead pairs names sharing one of a few
+of their rarest character trigrams and is an approximation.  Surviving pairs
+are checked by length and by Spark's native edit distance before the Python
+score runs.
 """
 
 from __future__ import annotations
@@ -118,24 +120,74 @@ def _prefix_grams(names: DataFrame, freq: DataFrame, threshold: int | None, id_c
     )
 
 
+def _max_budget(length: Column, threshold: int) -> Column:
+    """Largest edit budget a name of ``length`` can have with any partner that
+    may reach ``threshold`` (the partner is at most length·(200-s)/s long)."""
+    other = F.floor(length * F.lit((200.0 - threshold) / threshold))
+    return F.floor((length + other) * F.lit((100 - threshold) / 100.0)).cast("int")
+
+
+# Longest segment a company name can be cut into: with budget
+# k = floor((n + floor(n * 11 / 9)) / 10) the k + 1 segments of a name of
+# length n are at most ceil(n / (k + 1)) <= 5 characters long.
+MAX_PIECE = 8
+
+
+def _segment_pairs(m: DataFrame, c: DataFrame, threshold: int) -> DataFrame:
+    """Candidate pairs by the pigeonhole principle on edit distance.
+
+    A company name with budget k is cut into k + 1 disjoint segments; a name
+    within k edits keeps at least one segment intact, starting within k
+    positions of where it starts in the company name.  Mention substrings of
+    segment length are equi-joined on their text, then the start window is
+    checked, so the search stays exact for ``threshold``.
+    """
+    segs = c.select("choice", "proc", _max_budget(F.length("proc"), threshold).alias("k"))
+    segs = segs.select("choice", "proc", "k", F.explode(F.sequence(F.lit(0), F.col("k"))).alias("i"))
+    parts = F.col("k") + 1
+    start = F.floor(F.col("i") * F.length("proc") / parts).cast("int")
+    stop = F.floor((F.col("i") + 1) * F.length("proc") / parts).cast("int")
+    segs = segs.select(
+        "choice", F.col("proc").alias("c_proc"), "k", (start + 1).alias("c_start"),
+        F.substring("proc", start + 1, stop - start).alias("piece"),
+    ).where(F.length("piece") > 0)
+    substrings = F.flatten(F.transform(
+        F.sequence(F.lit(1), F.least(F.length("proc"), F.lit(MAX_PIECE))),
+        lambda size: F.transform(
+            F.sequence(F.lit(1), F.length("proc") - size + 1),
+            lambda at: F.struct(at.alias("m_start"), F.substring("proc", at, size).alias("piece")),
+        ),
+    ))
+    grams = m.where(F.length("proc") > 0).select(
+        "mention", F.col("proc").alias("m_proc"), F.explode(substrings).alias("g")
+    ).select("mention", "m_proc", "g.m_start", "g.piece")
+    joined = grams.join(segs, "piece").where(F.abs(F.col("m_start") - F.col("c_start")) <= F.col("k"))
+    return joined.select("mention", "m_proc", "choice", "c_proc").distinct()
+
+
 def fuzzy_candidates(mentions: DataFrame, choices: DataFrame, threshold: int,
                      exact_search: bool = True) -> DataFrame:
     """Scored candidate pairs of distinct mention names and company names.
 
     ``mentions`` has ``mention``; ``choices`` has ``choice`` and ``symbol``.
-    With ``exact_search`` the prefix filter is exact for ``threshold``;
-    otherwise only the rarest trigrams are used.  Pairs that cannot reach the
-    threshold are dropped before scoring either way.
+    With ``exact_search`` candidates come from the segment filter, which is
+    exact for ``threshold``; otherwise from a few of the rarest trigrams of
+    each name.  Pairs that cannot reach the threshold by length or edit
+    distance are dropped on the JVM before scoring either way; names that are
+    empty once processed are never linked.
     """
     m = mentions.select("mention").distinct().withColumn("proc", processed("mention"))
     c = choices.select("choice", "symbol").withColumn("proc", processed("choice"))
     c_grams = c.select("choice", F.explode(_tagged_trigrams(F.col("proc"))).alias("gram"))
     freq = c_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    bound = threshold if exact_search else None
-    mp = _prefix_grams(m.select("mention", "proc"), freq, bound, "mention").withColumnRenamed("proc", "m_proc")
-    cp = _prefix_grams(c.select("choice", "proc"), freq, bound, "choice").withColumnRenamed("proc", "c_proc")
-    pairs = mp.join(cp, "gram").select("mention", "m_proc", "choice", "c_proc").distinct()
-    pairs = pairs.where(_may_reach(F.col("m_proc"), F.col("c_proc"), threshold))
+    if exact_search:
+        pairs = _segment_pairs(m, c, threshold)
+    else:
+        mp = _prefix_grams(m.select("mention", "proc"), freq, None, "mention").withColumnRenamed("proc", "m_proc")
+        cp = _prefix_grams(c.select("choice", "proc"), freq, None, "choice").withColumnRenamed("proc", "c_proc")
+        pairs = mp.join(cp, "gram").select("mention", "m_proc", "choice", "c_proc").distinct()
+    nonempty = (F.length("m_proc") > 0) & (F.length("c_proc") > 0)
+    pairs = pairs.where(nonempty & _may_reach(F.col("m_proc"), F.col("c_proc"), threshold))
     # Scoring is CPU work in Python: spread the pairs over tasks explicitly so
     # that adaptive coalescing of the small shuffle does not leave it to one.
     parallel = pairs.sparkSession.sparkContext.defaultParallelism
