@@ -127,10 +127,29 @@ def _max_budget(length: Column, threshold: int) -> Column:
     return F.floor((length + other) * F.lit((100 - threshold) / 100.0)).cast("int")
 
 
-# Longest segment a company name can be cut into: with budget
-# k = floor((n + floor(n * 11 / 9)) / 10) the k + 1 segments of a name of
-# length n are at most ceil(n / (k + 1)) <= 5 characters long.
-MAX_PIECE = 8
+def max_piece(threshold: int, longest: int = 4096) -> int:
+    """Longest segment :func:`_segment_pairs` cuts from any company name.
+
+    A name of length n with budget k is cut into k + 1 segments of at most
+    ceil(n / (k + 1)) characters.  Below a threshold of 100 the budget grows
+    with n, so this length stays small (5 at a threshold of 90).
+    """
+    slack = (100 - threshold) / 100.0
+    ratio = (200.0 - threshold) / threshold
+    best = 1
+    for n in range(1, longest + 1):
+        k = int((n + int(n * ratio)) * slack)
+        best = max(best, -(-n // (k + 1)))
+    return best
+
+
+# Mention lengths are grouped into bands of this ratio so that the join key
+# also requires compatible lengths.
+LENGTH_BAND_RATIO = 1.5
+
+
+def _length_band(length: Column) -> Column:
+    return F.floor(F.log(LENGTH_BAND_RATIO, F.greatest(length, F.lit(1)).cast("double"))).cast("int")
 
 
 def _segment_pairs(m: DataFrame, c: DataFrame, threshold: int) -> DataFrame:
@@ -138,31 +157,52 @@ def _segment_pairs(m: DataFrame, c: DataFrame, threshold: int) -> DataFrame:
 
     A company name with budget k is cut into k + 1 disjoint segments; a name
     within k edits keeps at least one segment intact, starting within k
-    positions of where it starts in the company name.  Mention substrings of
-    segment length are equi-joined on their text, then the start window is
-    checked, so the search stays exact for ``threshold``.
+    positions of where it starts in the company name.  Each segment is emitted
+    once per start position it may take in a mention and per length band a
+    mention of reachable length falls in; mention substrings of segment length
+    are equi-joined on (text, start, band), so the position window and the
+    length test are part of the join key and the search stays exact for
+    ``threshold``.  Names travel through the join and the pair deduplication
+    as 64-bit hashes and are joined back afterwards; a hash collision can only
+    add candidates, never lose one.
     """
-    segs = c.select("choice", "proc", _max_budget(F.length("proc"), threshold).alias("k"))
-    segs = segs.select("choice", "proc", "k", F.explode(F.sequence(F.lit(0), F.col("k"))).alias("i"))
+    slack = (100 - threshold) / 100.0
+    c_len = F.length("proc")
+    segs = c.select(F.xxhash64("choice").alias("cid"), "proc", c_len.alias("c_len"),
+                    _max_budget(c_len, threshold).alias("k"))
+    segs = segs.select("cid", "proc", "c_len", "k", F.explode(F.sequence(F.lit(0), F.col("k"))).alias("i"))
     parts = F.col("k") + 1
-    start = F.floor(F.col("i") * F.length("proc") / parts).cast("int")
-    stop = F.floor((F.col("i") + 1) * F.length("proc") / parts).cast("int")
+    start = F.floor(F.col("i") * F.col("c_len") / parts).cast("int")
+    stop = F.floor((F.col("i") + 1) * F.col("c_len") / parts).cast("int")
+    lo = F.floor(F.col("c_len") * F.lit((1 - slack) / (1 + slack))).cast("int")
+    hi = F.ceil(F.col("c_len") * F.lit((1 + slack) / (1 - slack))).cast("int")
     segs = segs.select(
-        "choice", F.col("proc").alias("c_proc"), "k", (start + 1).alias("c_start"),
+        "cid", "c_len", "k", (start + 1).alias("c_start"),
         F.substring("proc", start + 1, stop - start).alias("piece"),
+        F.sequence(_length_band(lo), _length_band(hi)).alias("bands"),
     ).where(F.length("piece") > 0)
+    segs = segs.select(
+        "cid", "c_len", "piece", F.explode("bands").alias("band"),
+        F.explode(F.sequence(F.greatest(F.lit(1), F.col("c_start") - F.col("k")), F.col("c_start") + F.col("k"))).alias("m_start"),
+    )
+    longest = max_piece(threshold)
     substrings = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.least(F.length("proc"), F.lit(MAX_PIECE))),
+        F.sequence(F.lit(1), F.least(F.length("proc"), F.lit(longest))),
         lambda size: F.transform(
             F.sequence(F.lit(1), F.length("proc") - size + 1),
             lambda at: F.struct(at.alias("m_start"), F.substring("proc", at, size).alias("piece")),
         ),
     ))
     grams = m.where(F.length("proc") > 0).select(
-        "mention", F.col("proc").alias("m_proc"), F.explode(substrings).alias("g")
-    ).select("mention", "m_proc", "g.m_start", "g.piece")
-    joined = grams.join(segs, "piece").where(F.abs(F.col("m_start") - F.col("c_start")) <= F.col("k"))
-    return joined.select("mention", "m_proc", "choice", "c_proc").distinct()
+        F.xxhash64("mention").alias("mid"), F.length("proc").alias("m_len"),
+        _length_band(F.length("proc")).alias("band"), F.explode(substrings).alias("g"),
+    ).select("mid", "m_len", "band", "g.m_start", "g.piece")
+    joined = grams.join(segs, ["piece", "m_start", "band"])
+    budget = F.floor((F.col("m_len") + F.col("c_len")) * F.lit(slack))
+    ids = joined.where(F.abs(F.col("m_len") - F.col("c_len")) <= budget).select("mid", "cid").distinct()
+    names_m = m.select(F.xxhash64("mention").alias("mid"), "mention", F.col("proc").alias("m_proc"))
+    names_c = c.select(F.xxhash64("choice").alias("cid"), "choice", F.col("proc").alias("c_proc"))
+    return ids.join(names_m, "mid").join(names_c, "cid").select("mention", "m_proc", "choice", "c_proc")
 
 
 def fuzzy_candidates(mentions: DataFrame, choices: DataFrame, threshold: int,
@@ -204,10 +244,14 @@ def best_matches(mentions: DataFrame, choices: DataFrame, threshold: int = FUZZY
     to the lowest symbol.
     """
     cand = fuzzy_candidates(mentions, choices, threshold, exact_search)
-    cand = cand.where(F.col("score") >= threshold)
+    # The threshold is applied inside the aggregate rather than as a filter:
+    # a filter on the Python score would be pushed below the pair
+    # deduplication and score every raw candidate row.
+    qualifies = F.col("score") >= threshold
     best = cand.groupBy("mention").agg(
-        F.min_by(F.struct("symbol", "choice", "score"), F.struct(-F.col("score"), F.col("symbol"))).alias("b")
-    )
+        F.min_by(F.struct("symbol", "choice", "score"),
+                 F.when(qualifies, F.struct(-F.col("score"), F.col("symbol")))).alias("b")
+    ).where(F.col("b").isNotNull())
     return best.select(
         "mention", F.col("b.symbol").alias("fuzzy_symbol"), F.col("b.choice").alias("fuzzy_choice"), F.col("b.score").alias("score")
     )

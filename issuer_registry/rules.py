@@ -11,75 +11,74 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# Subsector labels of the exchange, numbered 1 to 33 in this order.
-SUB_SECTORS = (
-    "Household Goods",
-    "Food & Beverage",
-    "Tobacco",
-    "Insurance",
-    "Industrial Goods",
-    "Telecommunication",
-    "Properties & Real Estate",
-    "Basic Materials",
-    "Apparel & Luxury Goods",
-    "Automobiles & Components",
-    "Consumer Services",
-    "Leisure Goods",
-    "Media & Entertainment",
-    "Retailing",
-    "Food & Staples Retailing",
-    "Nondurable Household Products",
-    "Alternative Energy",
-    "Oil, Gas & Coal",
-    "Banks",
-    "Financing Service",
-    "Holding & Investment Companies",
-    "Investment Service",
-    "Healthcare Equipment & Providers",
-    "Pharmaceuticals & Health Care Research",
-    "Industrial Services",
-    "Multi-sector Holdings",
-    "Heavy Constructions & Civil Engineering",
-    "Transportation Infrastructure",
-    "Utilities",
-    "Software & IT Services",
-    "Technology Hardware & Equipment",
-    "Logistics & Deliveries",
-    "Transportation",
-)
-SUB_SECTOR_IDS = {label: i + 1 for i, label in enumerate(SUB_SECTORS)}
+# Subsector label -> subsector id, as the exchange numbers them.
+SUB_SECTOR_IDS = {
+    "Transportation Infrastructure": 28,
+    "Food & Beverage": 2,
+    "Holding & Investment Companies": 21,
+    "Leisure Goods": 12,
+    "Software & IT Services": 30,
+    "Basic Materials": 8,
+    "Automobiles & Components": 10,
+    "Retailing": 14,
+    "Investment Service": 22,
+    "Consumer Services": 11,
+    "Media & Entertainment": 13,
+    "Telecommunication": 6,
+    "Technology Hardware & Equipment": 31,
+    "Banks": 19,
+    "Pharmaceuticals & Health Care Research": 24,
+    "Household Goods": 1,
+    "Tobacco": 3,
+    "Insurance": 4,
+    "Industrial Goods": 5,
+    "Properties & Real Estate": 7,
+    "Apparel & Luxury Goods": 9,
+    "Food & Staples Retailing": 15,
+    "Nondurable Household Products": 16,
+    "Alternative Energy": 17,
+    "Oil, Gas & Coal": 18,
+    "Financing Service": 20,
+    "Healthcare Equipment & Providers": 23,
+    "Multi-sector Holdings": 26,
+    "Heavy Constructions & Civil Engineering": 27,
+    "Industrial Services": 25,
+    "Utilities": 29,
+    "Logistics & Deliveries": 32,
+    "Transportation": 33,
+}
 
 # Director positions (after title-casing) -> canonical English position.
 DIRECTOR_POSITIONS = {
     "Vice President": "Vice President Director",
     "Vice Presiden Director": "Vice President Director",
-    "Wakil Presiden Direktur": "Vice President Director",
-    "Wakil Direktur Utama": "Vice President Director",
     "Presiden Direktur": "President Director",
-    "Direktur Utama": "President Director",
+    "Wakil Presiden Direktur": "Vice President Director",
     "Direktur": "Director",
+    "Direktur Utama": "President Director",
+    "Wakil Direktur Utama": "Vice President Director",
     "": "Director",
 }
 
 # Commissioner positions (after title-casing) -> canonical English position.
 COMMISSIONER_POSITIONS = {
     "President Commisioner": "President Commissioner",
-    "Presiden Komisaris": "President Commissioner",
-    "Komisaris Utama": "President Commissioner",
     "Vice President Commisioner": "Vice President Commissioner",
+    "Presiden Komisaris": "President Commissioner",
+    "Komisaris": "Commissioner",
     "Wakil Komisaris Utama": "Vice President Commissioner",
+    "Komisaris Utama": "President Commissioner",
     "Wakil Presiden Komisaris": "Vice President Commissioner",
-    "Komisaris": "Commissioner",
     "": "Commissioner",
 }
 
 # Audit-committee positions (after title-casing) -> canonical English position.
 AUDIT_POSITIONS = {
     "Ketua": "Head of Audit Committee",
-    "Ketua Komite Audit": "Head of Audit Committee",
-    "Head": "Head of Audit Committee",
     "Anggota": "Member of Audit Committee",
+    "Ketua Komite Audit": "Head of Audit Committee",
     "Anggota Komite Audit": "Member of Audit Committee",
+    "Head": "Head of Audit Committee",
     "Member": "Member of Audit Committee",
     "": "Audit Committee",
 }
@@ -202,15 +201,15 @@ UNIT_LABELS = {
 
 # Subsidiary unit words (lower-cased) -> multiplier of the stated asset value.
 UNIT_MULTIPLIERS = {
-    "full": 1.0,
     "thousands": 1e3,
-    "ribuan": 1e3,
     "millions": 1e6,
-    "jutaan": 1e6,
     "billions": 1e9,
-    "miliaran": 1e9,
     "trillions": 1e12,
+    "ribuan": 1e3,
+    "jutaan": 1e6,
+    "miliaran": 1e9,
     "triliunan": 1e12,
+    "full": 1.0,
 }
 
 # Legal forms removed from company names before matching, per variant.

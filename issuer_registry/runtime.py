@@ -18,10 +18,17 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``, if any."""
+    """The shared checkpoint folder of the session, if any.
+
+    That is ``spark.checkpoint.dir`` when set, else the folder given to
+    ``SparkContext.setCheckpointDir``.
+    """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
+    ctx_dir = spark.sparkContext.getCheckpointDir()
+    if ctx_dir:
+        return ctx_dir.rstrip("/")
     return None
 
 
@@ -29,9 +36,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
     root = checkpoint_root(spark)
     if root is None:
-        spark.conf.set("spark.checkpoint.dir", fallback)
+        spark.sparkContext.setCheckpointDir(fallback)
         root = fallback.rstrip("/")
-    spark.sparkContext.setCheckpointDir(root)
     return root
 
 

@@ -67,3 +67,29 @@ def test_no_pairs_share_nothing(spark):
     m = spark.createDataFrame([("zzz",)], "mention string")
     assert linking.fuzzy_candidates(m, choices, 90).count() == 0
     assert list(itertools.islice([F], 1))
+
+
+def test_exact_search_equals_all_pairs_on_tables(spark, tables):
+    """Over a whole table set, the candidate search links exactly what scoring
+    every (mention, company) pair links."""
+    from issuer_registry import jobs
+
+    root = tables["sf0.01"]
+    latest_st = jobs.latest_profiles(spark, root)
+    choices = linking.company_choices(latest_st)
+    subs = jobs._subsidiary_rows(spark, root).select(F.col("name").alias("mention")).where(F.col("mention").isNotNull())
+    mentions = subs.distinct()
+    got = {(r["mention"], r["fuzzy_symbol"]) for r in linking.best_matches(mentions, choices, 90).collect()}
+
+    m = [(r["mention"], r["p"]) for r in mentions.select("mention", linking.processed("mention").alias("p")).collect()]
+    c = [(r["symbol"], r["p"]) for r in choices.select("symbol", linking.processed("choice").alias("p")).collect()]
+    want = set()
+    for name, mp in m:
+        if not mp:
+            continue
+        scored = [(indel_ratio(mp, cp), sym) for sym, cp in c if cp]
+        ok = [x for x in scored if x[0] >= 90]
+        if ok:
+            top = max(s for s, _ in ok)
+            want.add((name, min(sym for s, sym in ok if s == top)))
+    assert got == want
