@@ -365,7 +365,7 @@ def track_aliases(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_parse_status(spark: SparkSession, root: str) -> DataFrame:
     """Usable or failure kind of every landed payload."""
-    return payloads.parse_status(read_table(spark, root, "profile_payloads")).drop("body")
+    return payloads.parse_status(read_table(spark, root, "profile_payloads"))
 
 
 def project_profile_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -48,7 +48,9 @@ def ultimate_owner(companies: DataFrame, edges: DataFrame, max_steps: int = 10_0
     loop ends when no walk moved.  A walk stops at a company with no parent or
     at a parent already on its path (``cyclic``).
     """
-    parents = majority_parents(edges)
+    # The parent table is derived from the whole payload table; write it once
+    # so that each round joins files instead of recomputing it.
+    parents = cut_lineage(majority_parents(edges), "owner-parents")
     state = companies.select(
         "symbol",
         F.col("symbol").alias("current"),
@@ -71,7 +73,7 @@ def ultimate_owner(companies: DataFrame, edges: DataFrame, max_steps: int = 10_0
             (F.col("cyclic") | (~F.col("done") & ~stop_none & stop_cycle)).alias("cyclic"),
         )
         state = cut_lineage(state, "owner-walk")
-        if state.where(~F.col("done")).isEmpty():
+        if not state.where(~F.col("done")).take(1):
             break
     return state.select("symbol", F.col("current").alias("ultimate_owner"), "depth", "cyclic")
 

@@ -245,19 +245,24 @@ def apply_staged(latest_stored: DataFrame, current: DataFrame, columns=("shareho
 def dead_letters(payloads_df: DataFrame) -> DataFrame:
     """Bare codes whose landed attempts gave no usable shareholder payload.
 
-    Usable here: status 200 and a JSON object with ResultCount > 0.  Columns:
-    ``ticker``, ``reason``, ``attempts`` (distinct payload ids).
+    Usable here: status 200 and a JSON object with ResultCount > 0.  Each row
+    is judged where it is read and only two flags and its id reach the
+    aggregate; copies landed twice share a ``payload_id``, so they change no
+    flag and ``attempts`` counts distinct ids.  The distinct count is planned
+    as an aggregate on (code, id) first, so a code fetched very often is
+    spread over many tasks.  Columns: ``ticker``, ``reason``, ``attempts``.
     """
-    one = payloads_df.groupBy("payload_id").agg(
-        F.first("symbol").alias("symbol"), F.first("http_status").alias("http_status"), F.first("body").alias("body")
-    )
-    p = payloads.parse(one)
+    p = payloads.parse(payloads_df)
     ok = (F.col("http_status") == 200) & (F.col("result_count") > 0)
     none_value = (F.col("http_status") == 200) & F.col("is_object") & (F.col("result_count") == 0)
-    per = p.groupBy(F.col("symbol").alias("ticker")).agg(
-        F.bool_or(F.coalesce(ok, F.lit(False))).alias("any_ok"),
-        F.bool_or(F.coalesce(none_value, F.lit(False))).alias("none_value"),
-        F.count(F.lit(1)).alias("attempts"),
+    flags = p.select(
+        F.col("symbol").alias("ticker"), "payload_id",
+        F.coalesce(ok, F.lit(False)).alias("ok"), F.coalesce(none_value, F.lit(False)).alias("none_value"),
+    )
+    per = flags.groupBy("ticker").agg(
+        F.bool_or("ok").alias("any_ok"),
+        F.bool_or("none_value").alias("none_value"),
+        F.count_distinct("payload_id").alias("attempts"),
     )
     return per.where(~F.col("any_ok")).select(
         "ticker",

@@ -84,6 +84,28 @@ def refreshed_rows(latest: DataFrame, latest_st: DataFrame, entries: DataFrame,
     return out, bad
 
 
+def reconciled_table(latest_st: DataFrame, listed: DataFrame, ipos: DataFrame, as_of: dt.date,
+                     targets: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored table reconciled with the listing snapshot, and the status of each symbol.
+
+    Vanished companies get ``as_of`` as delisting date, relisted ones lose
+    theirs, delisted ones keep it; new symbols and requested targets that are
+    not stored become key-only rows, one row per symbol.
+    """
+    status = universe.reconcile(latest_st, listed, ipos, as_of)
+    stored_status = status.select("symbol", "status", F.col("delisting_date").alias("_date"))
+    base = latest_st.join(stored_status, "symbol", "left").withColumn(
+        "delisting_date",
+        F.when(F.col("status").isin("vanished", "relisted", "delisted"), F.col("_date")).otherwise(F.col("delisting_date")),
+    ).drop("status", "_date")
+    new = universe.new_symbols(listed, ipos, latest_st)
+    stubs = new.join(latest_st.select("symbol"), "symbol", "left_anti").select("symbol")
+    if targets is not None:
+        stubs = stubs.unionByName(targets.select("symbol").join(latest_st.select("symbol"), "symbol", "left_anti")).distinct()
+    table = base.unionByName(stored.conform(stubs), allowMissingColumns=True)
+    return table, status
+
+
 def refresh_profiles(inputs: RefreshInputs, as_of: dt.date, mode: str = "incremental",
                      targets: DataFrame | None = None, limit: int = 0,
                      min_rows: int = MIN_FEED_SYMBOLS) -> RefreshResult:
@@ -100,18 +122,8 @@ def refresh_profiles(inputs: RefreshInputs, as_of: dt.date, mode: str = "increme
     listed = feeds.feed_symbols(feed)
     ipos = feeds.listed_ipos(inputs.ipo_listings, as_of)
     entries = feeds.listing_entries(feed)
-    status = universe.reconcile(latest_st, listed, ipos, as_of)
-
-    # Vanished companies get the run date; new ones become key-only rows.
-    base = latest_st.join(status.select("symbol", "status"), "symbol", "left").withColumn(
-        "delisting_date",
-        F.when(F.col("status") == "vanished", F.lit(as_of).cast("date")).otherwise(F.col("delisting_date")),
-    ).drop("status")
+    base, status = reconciled_table(latest_st, listed, ipos, as_of, targets)
     new = universe.new_symbols(listed, ipos, latest_st)
-    stubs = new.join(latest_st.select("symbol"), "symbol", "left_anti").select("symbol")
-    if targets is not None:
-        stubs = stubs.unionByName(targets.select("symbol").join(latest_st.select("symbol"), "symbol", "left_anti")).distinct()
-    base = base.unionByName(stored.conform(stubs), allowMissingColumns=True)
 
     renamed = linking.detect_renames(latest_st, entries, inputs.rename_exemptions, RENAME_THRESHOLD)
     scope = universe.refresh_scope(new, renamed, listed, mode)
@@ -119,7 +131,7 @@ def refresh_profiles(inputs: RefreshInputs, as_of: dt.date, mode: str = "increme
         scope = scope.join(targets.select("symbol"), "symbol", "left_semi") if mode == "incremental" else targets.select("symbol")
     scope = universe.limit_scope(scope, limit)
 
-    latest = payloads.latest_usable(inputs.profile_payloads).join(scope, "symbol", "left_semi")
+    latest = payloads.latest_usable(inputs.profile_payloads, scope)
     fresh, bad = refreshed_rows(latest, latest_st, entries, inputs.activity_glossary)
     fresh = fresh.withColumn("updated_on", F.lit(dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)).cast("timestamp"))
     table = profiles.fill_defaults(stored.conform(profiles.patch_non_null(base, fresh)))

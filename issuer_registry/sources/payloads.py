@@ -78,19 +78,9 @@ def usable() -> Column:
     return (F.col("http_status") == 200) & (F.col("result_count") > 0) & F.col("has_boards")
 
 
-def parse_status(payloads: DataFrame) -> DataFrame:
-    """One row per ``payload_id`` with the first failure that applies, or ``ok``.
-
-    Columns: ``payload_id``, ``symbol`` (with suffix), ``status``, ``has_profile``
-    and the raw ``body``, kept so that unparsable bodies stay available for
-    inspection.
-    """
-    one = payloads.groupBy("payload_id").agg(
-        F.first("symbol").alias("symbol"),
-        F.first("http_status").alias("http_status"),
-        F.first("body").alias("body"),
-    )
-    p = parse(one)
+def _status_columns(payloads: DataFrame) -> DataFrame:
+    """Per landed row: ``payload_id``, ``symbol`` (with suffix), ``status`` and ``has_profile``."""
+    p = parse(payloads)
     n_profiles = F.array_size(F.when(F.col("is_object"), get_list(F.col("doc"), "Profiles")))
     status = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
@@ -109,21 +99,50 @@ def parse_status(payloads: DataFrame) -> DataFrame:
     )
 
 
-def latest_usable(payloads: DataFrame) -> DataFrame:
+def parse_status(payloads: DataFrame) -> DataFrame:
+    """One row per ``payload_id`` with the first failure that applies, or ``ok``.
+
+    Columns: ``payload_id``, ``symbol`` (with suffix), ``status`` and
+    ``has_profile``.  Each landed row is classified where it is read; rows
+    landed twice under one ``payload_id`` are copies, so only the small status
+    columns are shuffled to drop the repeats, never the bodies.
+    """
+    rows = _status_columns(payloads).drop("body")
+    return rows.groupBy("payload_id").agg(
+        F.first("symbol").alias("symbol"),
+        F.first("status").alias("status"),
+        F.first("has_profile").alias("has_profile"),
+    )
+
+
+def failed_payloads(payloads: DataFrame) -> DataFrame:
+    """Landed payloads that are not usable, one row per ``payload_id``, with
+    the raw ``body`` kept for inspection.  Only failed rows are shuffled."""
+    rows = _status_columns(payloads).where(F.col("status") != "ok")
+    return rows.groupBy("payload_id").agg(
+        F.first("symbol").alias("symbol"),
+        F.first("status").alias("status"),
+        F.first("body").alias("body"),
+    )
+
+
+def latest_usable(payloads: DataFrame, scope: DataFrame | None = None) -> DataFrame:
     """One row per symbol (code plus ``.JK``): its usable payload with the latest
     ``fetched_at``, ties to the highest ``payload_id``.
 
-    The grouping key is the suffixed symbol itself, so every per-company step
-    downstream finds the rows already hash-partitioned by ``symbol``.
+    With ``scope`` (a frame of ``symbol``), landed rows of other companies are
+    dropped by a semi join before any body is parsed.  The grouping key is the
+    suffixed symbol itself, so every per-company step downstream finds the
+    rows already hash-partitioned by ``symbol``.
 
     Columns: ``symbol``, ``payload_id``, ``fetched_at``, ``doc``.
     """
-    parsed = parse(
-        payloads.where(F.col("http_status") == 200).select(
-            with_suffix("symbol").alias("symbol"), "payload_id", "fetched_at", "http_status", "body"
-        )
+    landed = payloads.where(F.col("http_status") == 200).select(
+        with_suffix("symbol").alias("symbol"), "payload_id", "fetched_at", "http_status", "body"
     )
-    ok = parsed.where(usable())
+    if scope is not None:
+        landed = landed.join(scope.select("symbol").distinct(), "symbol", "left_semi")
+    ok = parse(landed).where(usable())
     order = F.struct(F.col("fetched_at"), F.col("payload_id"))
     best = ok.groupBy("symbol").agg(F.max_by(F.struct("payload_id", "fetched_at", "doc"), order).alias("b"))
     return best.select("symbol", "b.payload_id", "b.fetched_at", "b.doc")
