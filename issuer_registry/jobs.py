@@ -414,7 +414,8 @@ def prefer_source(spark: SparkSession, root: str) -> DataFrame:
     withp = parsed.where(payloads.usable() & first.isNotNull()).select(
         "symbol", "payload_id", "fetched_at", strip_ws(payloads.profile_field(first, "NamaEmiten")).alias("company_name"))
     j = withp.groupBy("symbol").agg(F.max_by("company_name", F.struct("fetched_at", "payload_id")).alias("company_name"))
-    pages = html.profile_fields(read_table(spark, root, "company_pages").select("symbol", "page_id", "fetched_at", "html"))
+    pages = html.profile_fields(read_table(spark, root, "company_pages").select("symbol", "page_id", "fetched_at", "html"),
+                                squeeze=False)
     named = pages.where(F.col("has_name"))
     h = named.groupBy("symbol").agg(F.max_by("company_name", F.struct("fetched_at", "page_id")).alias("company_name"))
     st = latest_profiles(spark, root).select("symbol", "company_name")

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from issuer_registry.functions.text import squeeze_ws
+from issuer_registry.functions.text import squeeze_ws, strip_ws
 
 # Field labels of the profile table -> profile column.
 FIELD_LABELS = {
@@ -59,10 +59,12 @@ def _unescape_all(values: pd.Series) -> pd.Series:
     )
 
 
-def _clean_cells(cells: Column) -> Column:
-    """Strip tags, then squeeze white space of every cell of an array."""
+def _clean_cells(cells: Column, squeeze: bool = True) -> Column:
+    """Strip tags and decode character references of every cell of an array,
+    then squeeze its white space (or, with ``squeeze=False``, only trim it)."""
     no_tags = F.transform(cells, lambda c: F.regexp_replace(c, r"<[^>]*>", ""))
-    return F.transform(_unescape_all(no_tags), lambda c: squeeze_ws(c))
+    tidy = squeeze_ws if squeeze else strip_ws
+    return F.transform(_unescape_all(no_tags), lambda c: tidy(c))
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -73,16 +75,17 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return best.select("symbol", "b.page_id", "b.fetched_at", "b.html")
 
 
-def profile_fields(pages: DataFrame) -> DataFrame:
+def profile_fields(pages: DataFrame, squeeze: bool = True) -> DataFrame:
     """Profile fields of each page: ``td-name`` labels paired with the next ``td-content``.
 
     Adds one column per entry of :data:`FIELD_LABELS`; a missing label gives
-    null and a repeated label keeps its last value.
+    null and a repeated label keeps its last value.  Values have their white
+    space squeezed, or with ``squeeze=False`` only trimmed.
     """
     block = F.regexp_extract("html", r'(?s)<div class="bzg">(.*?)</div>', 1)
     pair = r'(?s)<td class="td-name">(.*?)</td>.*?<td class="td-content">(.*?)</td>'
     labels = _clean_cells(F.regexp_extract_all(block, F.lit(pair), 1))
-    values = _clean_cells(F.regexp_extract_all(block, F.lit(pair), 2))
+    values = _clean_cells(F.regexp_extract_all(block, F.lit(pair), 2), squeeze)
     with_pairs = pages.select("*", F.arrays_zip(labels.alias("l"), values.alias("v")).alias("_pairs"))
     cols = [_last_value("_pairs", label).alias(col) for label, col in FIELD_LABELS.items()]
     has_name = F.exists("_pairs", lambda p: p["l"] == "Name")
@@ -98,13 +101,14 @@ def section_rows(pages: DataFrame) -> DataFrame:
     """One row per body row of each section table, keyed by its header cells.
 
     A missing section, or a section with a row shorter than its header, gives
-    no rows.  ``section`` is the section title.  Columns: ``symbol``, ``section``, ``pos``, ``name``,
+    no rows.  Cell texts are decoded and trimmed, their inner white space kept
+    as written.  ``section`` is the section title.  Columns: ``symbol``, ``section``, ``pos``, ``name``,
     ``position``, ``amount``, ``type``, ``percentage``.
     """
     parts = []
     for title in SECTION_TITLES:
         table = F.regexp_extract("html", rf"(?s)<h4>\s*{title}\s*</h4>.*?<table[^>]*>(.*?)</table>", 1)
-        headers = _clean_cells(F.regexp_extract_all(table, F.lit(r"(?s)<th[^>]*>(.*?)</th>"), 1))
+        headers = _clean_cells(F.regexp_extract_all(table, F.lit(r"(?s)<th[^>]*>(.*?)</th>"), 1), squeeze=False)
         body = F.coalesce(
             F.nullif(F.regexp_extract(table, r"(?s)<tbody[^>]*>(.*?)</tbody>", 1), F.lit("")), table
         )
@@ -128,7 +132,7 @@ def section_rows(pages: DataFrame) -> DataFrame:
             F.when(complete, F.col("rows")).otherwise(F.array().cast("array<array<string>>")).alias("rows"),
         )
         exploded = picked.select("symbol", "section", "headers", F.posexplode("rows").alias("pos", "cells"))
-        exploded = exploded.withColumn("cells", _clean_cells(F.col("cells")))
+        exploded = exploded.withColumn("cells", _clean_cells(F.col("cells"), squeeze=False))
         cells = F.col("cells")
         cols = []
         for header, col in SECTION_HEADERS.items():
