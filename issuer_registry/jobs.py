@@ -22,6 +22,7 @@ from issuer_registry.sources import feeds, html, payloads, staged, stored
 from issuer_registry.plans import delistings as plan_delistings
 from issuer_registry.plans import holdings as plan_holdings
 from issuer_registry.plans import profiles as plan_profiles
+from issuer_registry.runtime import cut_lineage
 from issuer_registry.sources.tables import read_table
 from issuer_registry.streaming import intake
 
@@ -228,12 +229,13 @@ def link_subsidiaries_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fuzzy_links(spark: SparkSession, root: str, exact_search: bool) -> DataFrame:
-    latest_st = latest_profiles(spark, root)
+    latest_st = cut_lineage(latest_profiles(spark, root), "links-stored")
+    latest = cut_lineage(latest_payloads(spark, root), "links-payloads")
     index = linking.name_index(latest_st)
     choices = linking.company_choices(latest_st)
-    h = linking.link_exact(_holder_rows(spark, root).select("symbol", "pos", "name"), index)
+    h = linking.link_exact(holders.holder_rows(latest).select("symbol", "pos", "name"), index)
     h = linking.link_fuzzy(h, choices, gate_tbk=True, exact_search=exact_search).withColumn("kind", F.lit("holder"))
-    s = linking.link_exact(_subsidiary_rows(spark, root).select("symbol", "pos", "name"), index)
+    s = linking.link_exact(subsidiaries.subsidiary_rows(latest).select("symbol", "pos", "name"), index)
     s = linking.link_fuzzy(s, choices, gate_tbk=False, exact_search=exact_search).withColumn("kind", F.lit("subsidiary"))
     return h.unionByName(s).select("kind", "symbol", "pos", "name", "linked_symbol", "link_method", "score")
 
@@ -492,8 +494,10 @@ def cross_holdings(spark: SparkSession, root: str) -> DataFrame:
 
 def ultimate_listed_owner(spark: SparkSession, root: str) -> DataFrame:
     """Each company's ultimate listed controller along majority links."""
-    edges = ownership.ownership_edges(_linked_holders(spark, root))
-    return ownership.ultimate_owner(latest_payloads(spark, root).select("symbol"), edges)
+    latest = cut_lineage(latest_payloads(spark, root), "owners-payloads")
+    rows = holders.holder_rows(latest).select("symbol", "pos", "name", "stake")
+    edges = ownership.ownership_edges(linking.link_exact(rows, _name_index(spark, root)))
+    return ownership.ultimate_owner(latest.select("symbol"), edges)
 
 
 
@@ -537,7 +541,7 @@ def export_changed_profiles(spark: SparkSession, root: str, changed_only: bool =
 
 def clean_subsidiaries(spark: SparkSession, root: str) -> DataFrame:
     """Subsidiary rows linked, with assets parsed and activities translated."""
-    latest_st = latest_profiles(spark, root)
+    latest_st = cut_lineage(latest_profiles(spark, root), "subsidiaries-stored")
     rows = plan_profiles.clean_subsidiary_rows(
         latest_payloads(spark, root), linking.name_index(latest_st), linking.company_choices(latest_st),
         read_table(spark, root, "activity_glossary"),
@@ -549,9 +553,10 @@ def clean_subsidiaries(spark: SparkSession, root: str) -> DataFrame:
 
 def consolidate_holders_p(spark: SparkSession, root: str) -> DataFrame:
     """Profile-refresh holder cleaning, consolidated by lower-cased name and type."""
-    latest_st = latest_profiles(spark, root)
+    latest_st = cut_lineage(latest_profiles(spark, root), "holders-stored")
     return plan_holdings.clean_holders_profile(
-        latest_payloads(spark, root), linking.name_index(latest_st), linking.company_choices(latest_st)
+        cut_lineage(latest_payloads(spark, root), "holders-payloads"), linking.name_index(latest_st),
+        linking.company_choices(latest_st)
     ).select("symbol", "name", "type", "share_amount", "share_percentage", "linked_symbol")
 
 
@@ -567,8 +572,8 @@ def dead_letter_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows of the shareholder refresh: JSON cells, stakes in percent."""
-    latest = latest_payloads(spark, root)
-    latest_st = latest_profiles(spark, root)
+    latest = cut_lineage(latest_payloads(spark, root), "staging-payloads")
+    latest_st = cut_lineage(latest_profiles(spark, root), "staging-stored")
     active = stored.active_symbols(latest_st)
     latest = latest.join(active, "symbol", "left_semi")
     return plan_holdings.stage_rows(
@@ -596,7 +601,7 @@ def apply_staged_holdings(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_holdings(spark: SparkSession, root: str) -> DataFrame:
     """The next profile table after the shareholder and board refresh."""
-    staged_rows = stage_holdings(spark, root)
+    staged_rows = cut_lineage(stage_holdings(spark, root), "staging-rows")
     current = staged.current_staging(staged_rows)
     return plan_holdings.apply_staged(latest_profiles(spark, root), current).drop("updated")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from issuer_registry.functions.numbers import plain_decimal
 from issuer_registry.operators import boards, linking, profiles, subsidiaries, universe
 from issuer_registry.plans import holdings
+from issuer_registry.runtime import cut_lineage
 from issuer_registry.rules import FUZZY_THRESHOLD, MIN_FEED_SYMBOLS, RENAME_THRESHOLD
 from issuer_registry.sources import feeds, payloads, stored
 
@@ -118,10 +119,13 @@ def refresh_profiles(inputs: RefreshInputs, as_of: dt.date, mode: str = "increme
     n = feeds.feed_size(feed, min_rows).first()
     if not n["ok"]:
         raise FeedTooSmall(f"listing snapshot has {n['n_symbols']} symbols, fewer than {min_rows}")
-    latest_st = stored.latest_stored(stored.conform(inputs.profiles))
-    listed = feeds.feed_symbols(feed)
+    # The stored table, the scope and the scope's payloads feed every branch
+    # below; each is written once to the checkpoint folder, so branches read
+    # files instead of recomputing them and a lost executor reruns one step.
+    latest_st = cut_lineage(stored.latest_stored(stored.conform(inputs.profiles)), "refresh-stored")
+    listed = cut_lineage(feeds.feed_symbols(feed), "refresh-listed")
     ipos = feeds.listed_ipos(inputs.ipo_listings, as_of)
-    entries = feeds.listing_entries(feed)
+    entries = cut_lineage(feeds.listing_entries(feed), "refresh-entries")
     base, status = reconciled_table(latest_st, listed, ipos, as_of, targets)
     new = universe.new_symbols(listed, ipos, latest_st)
 
@@ -129,9 +133,9 @@ def refresh_profiles(inputs: RefreshInputs, as_of: dt.date, mode: str = "increme
     scope = universe.refresh_scope(new, renamed, listed, mode)
     if targets is not None:
         scope = scope.join(targets.select("symbol"), "symbol", "left_semi") if mode == "incremental" else targets.select("symbol")
-    scope = universe.limit_scope(scope, limit)
+    scope = cut_lineage(universe.limit_scope(scope, limit), "refresh-scope")
 
-    latest = payloads.latest_usable(inputs.profile_payloads, scope)
+    latest = cut_lineage(payloads.latest_usable(inputs.profile_payloads, scope), "refresh-payloads")
     fresh, bad = refreshed_rows(latest, latest_st, entries, inputs.activity_glossary)
     fresh = fresh.withColumn("updated_on", F.lit(dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)).cast("timestamp"))
     table = profiles.fill_defaults(stored.conform(profiles.patch_non_null(base, fresh)))
