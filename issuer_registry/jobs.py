@@ -504,7 +504,8 @@ def ultimate_listed_owner(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- composite jobs
 
-def _refresh_inputs(spark: SparkSession, root: str) -> plan_profiles.RefreshInputs:
+def refresh_inputs(spark: SparkSession, root: str) -> plan_profiles.RefreshInputs:
+    """The landed tables a profile refresh reads, from the folder ``root``."""
     return plan_profiles.RefreshInputs(
         profiles=read_table(spark, root, "company_profiles"),
         listing_feed=_feed(spark, root),
@@ -523,7 +524,7 @@ def refresh_profiles(spark: SparkSession, root: str, mode: str = "incremental",
     is returned unchanged (one row per symbol).
     """
     try:
-        return plan_profiles.refresh_profiles(_refresh_inputs(spark, root), AS_OF, mode, min_rows=min_rows).table
+        return plan_profiles.refresh_profiles(refresh_inputs(spark, root), AS_OF, mode, min_rows=min_rows).table
     except plan_profiles.FeedTooSmall:
         return latest_profiles(spark, root)
 
@@ -532,7 +533,7 @@ def export_changed_profiles(spark: SparkSession, root: str, changed_only: bool =
                             min_rows: int = MIN_FEED_SYMBOLS) -> DataFrame:
     """Rows of the CSV export after a refresh: changed rows only, or all rows."""
     try:
-        res = plan_profiles.refresh_profiles(_refresh_inputs(spark, root), AS_OF, min_rows=min_rows)
+        res = plan_profiles.refresh_profiles(refresh_inputs(spark, root), AS_OF, min_rows=min_rows)
         return plan_profiles.export_rows(res.table, res.changed if changed_only else None)
     except plan_profiles.FeedTooSmall:
         return plan_profiles.export_rows(latest_profiles(spark, root), None if not changed_only else

@@ -18,7 +18,7 @@ AS_OF = dt.date(2027, 1, 1)
 
 
 def _inputs(spark, root):
-    return jobs._refresh_inputs(spark, root)
+    return jobs.refresh_inputs(spark, root)
 
 
 def _fresh_folder() -> str:
