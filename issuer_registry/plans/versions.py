@@ -34,8 +34,9 @@ def write_json_records(df: DataFrame, path: str) -> None:
 def export_csv(encoded: DataFrame, folder: str, run: str) -> str:
     """Timestamped CSV export with a header; collections must already be JSON text.
 
-    Quotes inside values are escaped by doubling and surrounding white space is
-    kept.
+    Quotes inside values are escaped by doubling, surrounding white space is
+    kept and timestamps keep their microseconds and UTC offset.  A null and an
+    empty text are both written as an empty cell.
     """
     path = f"{folder.rstrip('/')}/profiles-{run}"
     (
@@ -44,6 +45,7 @@ def export_csv(encoded: DataFrame, folder: str, run: str) -> str:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
     return path
