@@ -75,6 +75,14 @@ def upsert_non_null(stored: DataFrame, incoming: DataFrame, fields, as_of: dt.da
     )
 
 
+def upsert_rows(target: DataFrame, rows: DataFrame, key: str = "symbol") -> DataFrame:
+    """Insert or replace whole rows by ``key``: a key in ``rows`` takes that
+    row as it is, nulls included; other target rows stay.  Columns missing
+    from ``rows`` become null in its rows."""
+    kept = target.join(rows.select(key).distinct(), key, "left_anti")
+    return kept.unionByName(rows, allowMissingColumns=True)
+
+
 def patch_non_null(base: DataFrame, patch: DataFrame, key: str = "symbol") -> DataFrame:
     """Cell-wise update of ``base`` by ``patch``: a patch value replaces the base
     value unless it is null.  Adds no rows; patch columns absent from base are

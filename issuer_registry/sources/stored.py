@@ -44,7 +44,13 @@ def profile_schema() -> StructType:
 
 
 def conform(profiles: DataFrame) -> DataFrame:
-    """Select the 26 profile columns in order; absent columns become typed nulls."""
+    """Select the 26 profile columns in order; absent columns become typed nulls.
+
+    A table that spells the commissioner column ``comissioners`` is read as
+    ``commissioners``.
+    """
+    if "comissioners" in profiles.columns and "commissioners" not in profiles.columns:
+        profiles = profiles.withColumnRenamed("comissioners", "commissioners")
     present = set(profiles.columns)
     cols = []
     for f in profile_schema().fields:

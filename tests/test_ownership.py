@@ -37,3 +37,4 @@ def test_cross_holdings_pairs(spark):
     df = spark.createDataFrame(edges, "owner string, owned string, stake double")
     got = [tuple(r) for r in ownership.cross_holdings(df).collect()]
     assert got == [("A", "B", 0.1, 0.2)]
+
