@@ -413,9 +413,11 @@ def prefer_source(spark: SparkSession, root: str) -> DataFrame:
     parsed = payloads.parse(raw.where(F.col("http_status") == 200).select(
         payloads.with_suffix("symbol").alias("symbol"), "payload_id", "fetched_at", "http_status", "body"))
     first = F.get(payloads.get_list(F.col("doc"), "Profiles"), 0)
-    withp = parsed.where(payloads.usable() & first.isNotNull()).select(
-        "symbol", "payload_id", "fetched_at", strip_ws(payloads.profile_field(first, "NamaEmiten")).alias("company_name"))
-    j = withp.groupBy("symbol").agg(F.max_by("company_name", F.struct("fetched_at", "payload_id")).alias("company_name"))
+    # The test is part of the ordering, not a filter, so each body is parsed once.
+    has_profile = F.when(payloads.usable() & first.isNotNull(), F.struct("fetched_at", "payload_id"))
+    name = strip_ws(payloads.profile_field(first, "NamaEmiten"))
+    best = parsed.groupBy("symbol").agg(F.max_by(F.struct(name.alias("company_name")), has_profile).alias("b"))
+    j = best.where(F.col("b").isNotNull()).select("symbol", "b.company_name")
     pages = html.profile_fields(read_table(spark, root, "company_pages").select("symbol", "page_id", "fetched_at", "html"),
                                 squeeze=False)
     named = pages.where(F.col("has_name"))

@@ -142,10 +142,13 @@ def latest_usable(payloads: DataFrame, scope: DataFrame | None = None) -> DataFr
     )
     if scope is not None:
         landed = landed.join(scope.select("symbol").distinct(), "symbol", "left_semi")
-    ok = parse(landed).where(usable())
-    order = F.struct(F.col("fetched_at"), F.col("payload_id"))
-    best = ok.groupBy("symbol").agg(F.max_by(F.struct("payload_id", "fetched_at", "doc"), order).alias("b"))
-    return best.select("symbol", "b.payload_id", "b.fetched_at", "b.doc")
+    # Usability is part of the ordering rather than a filter: a filter on the
+    # parsed body would be pushed below a spreading exchange and parse every
+    # body twice.  max_by ignores rows whose ordering is null.
+    parsed = parse(landed)
+    order = F.when(usable(), F.struct(F.col("fetched_at"), F.col("payload_id")))
+    best = parsed.groupBy("symbol").agg(F.max_by(F.struct("payload_id", "fetched_at", "doc"), order).alias("b"))
+    return best.where(F.col("b").isNotNull()).select("symbol", "b.payload_id", "b.fetched_at", "b.doc")
 
 
 def list_elements(latest: DataFrame, key: str, keep_null: bool = False) -> DataFrame:
