@@ -23,7 +23,9 @@ from issuer_registry.functions.similarity import similarity
 from issuer_registry.functions.text import match_key
 from issuer_registry.rules import FUZZY_THRESHOLD, PROFILE_LEGAL_FORMS
 
-BLOCK_TRIGRAMS = 3
+# Trigrams per name in the blocked search; at sf0.1 five find 150 of the 156
+# links the exact search finds, eight find all of them.
+BLOCK_TRIGRAMS = 5
 
 
 def name_index(latest_stored: DataFrame, legal_forms=PROFILE_LEGAL_FORMS) -> DataFrame:
@@ -60,29 +62,10 @@ def processed(col: Column | str) -> Column:
     return F.array_join(F.array_sort(tokens), " ")
 
 
-def _tagged_trigrams(text: Column) -> Column:
-    """Trigrams of the text padded with two spaces each side, each tagged with
-    its occurrence number so that repeats stay distinct."""
+def _trigrams(text: Column) -> Column:
+    """Distinct trigrams of the text padded with two spaces each side."""
     padded = F.concat(F.lit("  "), text, F.lit("  "))
-    grams = F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda i: F.substring(padded, i, 3))
-    return F.transform(
-        grams,
-        lambda g, i: F.concat(g, F.lit("#"), F.size(F.filter(F.slice(grams, 1, i), lambda x: x == g)).cast("string")),
-    )
-
-
-def _min_overlap(length: Column, threshold: int) -> Column:
-    """Lower bound on shared tagged trigrams with any name scoring ≥ ``threshold``.
-
-    A score s allows an Indel distance of at most (1 - s/100)(la + lb), which
-    bounds the edit distance k; such names share at least
-    max(la, lb) + 2 - 3k padded trigrams, and la + lb is at most
-    la + la·(200 - s)/s.
-    """
-    slack = (100 - threshold) / 100.0
-    other_max = F.floor(length * F.lit((200.0 - threshold) / threshold))
-    k = F.floor((length + other_max) * F.lit(slack))
-    return length + F.lit(2) - F.lit(3) * k
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda i: F.substring(padded, i, 3)))
 
 
 def _budget(a: Column, b: Column, threshold: int) -> Column:
@@ -105,17 +88,13 @@ def _may_reach(a: Column, b: Column, threshold: int) -> Column:
     return _lengths_may_reach(a, b, threshold) & (F.levenshtein(a, b) <= budget)
 
 
-def _prefix_grams(names: DataFrame, freq: DataFrame, threshold: int | None, id_col: str) -> DataFrame:
-    """Per name, the tagged trigrams of its prefix under the rarity order."""
-    g = names.select(id_col, "proc", F.posexplode(_tagged_trigrams(F.col("proc"))).alias("_i", "gram"))
-    g = g.join(freq, "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
+def _rarest_grams(names: DataFrame, freq: DataFrame, id_col: str) -> DataFrame:
+    """Per name, its :data:`BLOCK_TRIGRAMS` rarest trigrams among those that
+    occur in some company name (a trigram no company has cannot pair)."""
+    g = names.select(id_col, "proc", F.explode(_trigrams(F.col("proc"))).alias("gram"))
+    g = g.join(freq, "gram")
     ranked = g.groupBy(id_col, "proc").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("grams"))
-    if threshold is None:
-        keep = F.lit(BLOCK_TRIGRAMS)
-    else:
-        n = F.size("grams")
-        keep = F.greatest(F.lit(1), n - F.greatest(_min_overlap(F.length("proc"), threshold), F.lit(1)) + 1)
-    return ranked.select(id_col, "proc", F.explode(F.slice("grams", 1, keep)).alias("g")).select(
+    return ranked.select(id_col, "proc", F.explode(F.slice("grams", 1, BLOCK_TRIGRAMS)).alias("g")).select(
         id_col, "proc", F.col("g.gram").alias("gram")
     )
 
@@ -218,13 +197,13 @@ def fuzzy_candidates(mentions: DataFrame, choices: DataFrame, threshold: int,
     """
     m = mentions.select("mention").distinct().withColumn("proc", processed("mention"))
     c = choices.select("choice", "symbol").withColumn("proc", processed("choice"))
-    c_grams = c.select("choice", F.explode(_tagged_trigrams(F.col("proc"))).alias("gram"))
-    freq = c_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     if exact_search:
         pairs = _segment_pairs(m, c, threshold)
     else:
-        mp = _prefix_grams(m.select("mention", "proc"), freq, None, "mention").withColumnRenamed("proc", "m_proc")
-        cp = _prefix_grams(c.select("choice", "proc"), freq, None, "choice").withColumnRenamed("proc", "c_proc")
+        c_grams = c.select("choice", F.explode(_trigrams(F.col("proc"))).alias("gram"))
+        freq = c_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+        mp = _rarest_grams(m.select("mention", "proc"), freq, "mention").withColumnRenamed("proc", "m_proc")
+        cp = _rarest_grams(c.select("choice", "proc"), freq, "choice").withColumnRenamed("proc", "c_proc")
         pairs = mp.join(cp, "gram").select("mention", "m_proc", "choice", "c_proc").distinct()
     nonempty = (F.length("m_proc") > 0) & (F.length("c_proc") > 0)
     pairs = pairs.where(nonempty & _may_reach(F.col("m_proc"), F.col("c_proc"), threshold))
