@@ -82,6 +82,8 @@ def refreshed_rows(latest: DataFrame, latest_st: DataFrame, entries: DataFrame,
     out = fields
     for part in (names, holders_nested, directors, commissioners, audit, subs):
         out = out.join(part, "symbol", "left")
+    # A company without a stored row has no former name yet: its list starts empty.
+    out = out.withColumn("alias", F.coalesce(F.col("alias"), F.array().cast("array<string>")))
     return out, bad
 
 

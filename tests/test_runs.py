@@ -106,3 +106,26 @@ def test_staging_never_inserts(spark, tables):
     table = spark.read.parquet(paths["table"])
     stored = jobs.latest_profiles(spark, root)
     assert sorted(r[0] for r in table.select("symbol").collect()) == sorted(r[0] for r in stored.select("symbol").collect())
+
+
+@pytest.mark.parametrize("mode", ["incremental", "full"])
+def test_refresh_reaches_a_fixed_point(spark, tables, mode):
+    """Refreshing again over the same inputs changes nothing from the second
+    run on.  The first run may still move: it renames companies, and the name
+    index used for linking is built from the stored names; and IPOs listed by
+    the run date but absent from the snapshot are inserted by one run and
+    marked vanished by the next."""
+    from issuer_registry.plans.profiles import RefreshInputs, refresh_profiles
+
+    root = tables["odd"]
+    inputs = _inputs(spark, root)
+    out = _fresh_folder()
+    table = inputs.profiles
+    results = []
+    for i in range(3):
+        step = RefreshInputs(table, inputs.listing_feed, inputs.ipo_listings, inputs.profile_payloads,
+                             inputs.activity_glossary, inputs.rename_exemptions)
+        refresh_profiles(step, AS_OF, mode, min_rows=1).table.write.parquet(f"{out}/run{i}")
+        table = spark.read.parquet(f"{out}/run{i}")
+        results.append(sorted((tuple(r) for r in table.collect()), key=repr))
+    assert results[2] == results[1]
