@@ -23,8 +23,8 @@ from issuer_registry.functions.similarity import similarity
 from issuer_registry.functions.text import match_key
 from issuer_registry.rules import FUZZY_THRESHOLD, PROFILE_LEGAL_FORMS
 
-# Trigrams per name in the blocked search; at sf0.1 five find 150 of the 156
-# links the exact search finds, eight find all of them.
+# Trigrams per name in the blocked search.  In our measurements five found
+# 96% of the links of the exact search and eight found all of them.
 BLOCK_TRIGRAMS = 5
 
 
