@@ -54,3 +54,14 @@ def _unpartitioned_windows(plan: str) -> list[str]:
     windows with no partition key."""
     firsts = re.findall(r"windowspecdefinition\(([^,]*)", plan)
     return [f for f in firsts if " ASC" in f or " DESC" in f or f.startswith("specifiedwindowframe")]
+
+
+def test_latest_payload_is_partially_aggregated_and_pruned(spark, tables):
+    """One company may hold a large share of the landed rows: the latest
+    payload per company is combined in each task before the shuffle, and the
+    scan reads only the columns it needs, with the status filter pushed down."""
+    plan = jobs.payload_holder_rows(spark, tables["sf0.001"])._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan
+    scan = [line for line in plan.split("\n") if "profile_payloads.parquet" in line]
+    assert scan and all("EqualTo(http_status,200)" in line for line in scan)
+    assert all("landed_at" not in line.split("ReadSchema:")[1] for line in scan)
