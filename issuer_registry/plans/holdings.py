@@ -17,7 +17,7 @@ from issuer_registry.functions.text import (
     company_case, company_suffix, staging_match_key, strip_former_names, title_case,
 )
 from issuer_registry.operators import boards, holders, linking
-from issuer_registry.sources import payloads, staged, stored
+from issuer_registry.sources import payloads, stored
 from issuer_registry.sources.stored import HOLDER_FIELDS
 
 HOLDER_ARRAY = f"array<{HOLDER_FIELDS}>"
