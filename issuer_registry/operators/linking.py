@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issuer_registry.functions.segments import SEGMENT_LIMIT, choose_segments
 from issuer_registry.functions.similarity import similarity
 from issuer_registry.functions.text import match_key
 from issuer_registry.rules import FUZZY_THRESHOLD, PROFILE_LEGAL_FORMS
@@ -131,57 +132,66 @@ def _length_band(length: Column) -> Column:
     return F.floor(F.log(LENGTH_BAND_RATIO, F.greatest(length, F.lit(1)).cast("double"))).cast("int")
 
 
+def _substrings(text: Column, longest: int) -> Column:
+    """Every substring of the text up to ``longest`` characters, with its 1-based start."""
+    return F.flatten(F.transform(
+        F.sequence(F.lit(1), F.least(F.length(text), F.lit(longest))),
+        lambda size: F.transform(
+            F.sequence(F.lit(1), F.length(text) - size + 1),
+            lambda at: F.struct(at.alias("start"), F.substring(text, at, size).alias("piece")),
+        ),
+    ))
+
+
 def _segment_pairs(m: DataFrame, c: DataFrame, threshold: int) -> DataFrame:
     """Candidate pairs by the pigeonhole principle on edit distance.
 
-    A company name with budget k is cut into k + 1 disjoint segments; a name
-    within k edits keeps at least one segment intact, starting within k
-    positions of where it starts in the company name.  Each segment is emitted
-    once per start position it may take in a mention and per length band a
-    mention of reachable length falls in; mention substrings of segment length
-    are equi-joined on (text, start, band), so the position window and the
-    length test are part of the join key and the search stays exact for
-    ``threshold``.  Names travel through the join and the pair deduplication
-    as 64-bit hashes and are joined back afterwards; a hash collision can only
-    add candidates, never lose one.
+    A company name with budget k is given k + 1 disjoint segments; a name
+    within k edits keeps at least one of them intact, starting within k
+    positions of where it starts in the company name.  Any disjoint segments
+    will do, so each company name takes the k + 1 that occur least often among
+    the mention substrings, which keeps frequent pieces such as legal forms
+    out of the join.  Each segment is emitted once per start position it may
+    take in a mention and per length band a mention of reachable length falls
+    in; mention substrings are equi-joined on (text, start, band), so the
+    position window and the length test are part of the join key and the
+    search stays exact for ``threshold``.  Names travel through the join and
+    the pair deduplication as 64-bit hashes and are joined back afterwards; a
+    hash collision can only add candidates, never lose one.
     """
     slack = (100 - threshold) / 100.0
+    longest = max(max_piece(threshold), SEGMENT_LIMIT)
+    grams = m.where(F.length("proc") > 0).select(
+        F.xxhash64("mention").alias("mid"), F.length("proc").alias("m_len"),
+        _length_band(F.length("proc")).alias("band"), F.explode(_substrings(F.col("proc"), longest)).alias("g"),
+    ).select("mid", "m_len", "band", F.col("g.start").alias("m_start"), "g.piece")
+    counts = grams.groupBy("piece").agg(F.count(F.lit(1)).alias("cnt"))
+
     c_len = F.length("proc")
-    segs = c.select(F.xxhash64("choice").alias("cid"), "proc", c_len.alias("c_len"),
-                    _max_budget(c_len, threshold).alias("k"))
-    segs = segs.select("cid", "proc", "c_len", "k", F.explode(F.sequence(F.lit(0), F.col("k"))).alias("i"))
-    parts = F.col("k") + 1
-    start = F.floor(F.col("i") * F.col("c_len") / parts).cast("int")
-    stop = F.floor((F.col("i") + 1) * F.col("c_len") / parts).cast("int")
+    names_c = c.select(F.xxhash64("choice").alias("cid"), "choice", "proc")
+    sized = c.select(F.xxhash64("choice").alias("cid"), "proc", c_len.alias("c_len"),
+                     _max_budget(c_len, threshold).alias("k")).where(F.col("c_len") > 0)
+    pieces = sized.select("cid", "c_len", "k", F.explode(_substrings(F.col("proc"), longest)).alias("g")).select(
+        "cid", "c_len", "k", "g.start", "g.piece")
+    pieces = pieces.join(counts, "piece", "left").select(
+        "cid", "c_len", "k", F.struct("start", F.length("piece").alias("len"), F.coalesce("cnt", F.lit(0)).alias("cnt")).alias("p"))
+    per_name = pieces.groupBy("cid", "c_len", "k").agg(F.collect_list("p").alias("pieces"))
+    chosen = per_name.select("cid", "c_len", "k",
+                             F.explode(choose_segments(F.col("c_len"), F.col("k") + 1, F.col("pieces"))).alias("s"))
+    segs = chosen.join(sized.select("cid", "proc"), "cid").select(
+        "cid", "c_len", "k", F.col("s.start").alias("c_start"), F.substring("proc", F.col("s.start"), F.col("s.len")).alias("piece"))
     lo = F.floor(F.col("c_len") * F.lit((1 - slack) / (1 + slack))).cast("int")
     hi = F.ceil(F.col("c_len") * F.lit((1 + slack) / (1 - slack))).cast("int")
     segs = segs.select(
-        "cid", "c_len", "k", (start + 1).alias("c_start"),
-        F.substring("proc", start + 1, stop - start).alias("piece"),
-        F.sequence(_length_band(lo), _length_band(hi)).alias("bands"),
-    ).where(F.length("piece") > 0)
-    segs = segs.select(
-        "cid", "c_len", "piece", F.explode("bands").alias("band"),
+        "cid", "c_len", "piece", F.explode(F.sequence(_length_band(lo), _length_band(hi))).alias("band"),
         F.explode(F.sequence(F.greatest(F.lit(1), F.col("c_start") - F.col("k")), F.col("c_start") + F.col("k"))).alias("m_start"),
     )
-    longest = max_piece(threshold)
-    substrings = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.least(F.length("proc"), F.lit(longest))),
-        lambda size: F.transform(
-            F.sequence(F.lit(1), F.length("proc") - size + 1),
-            lambda at: F.struct(at.alias("m_start"), F.substring("proc", at, size).alias("piece")),
-        ),
-    ))
-    grams = m.where(F.length("proc") > 0).select(
-        F.xxhash64("mention").alias("mid"), F.length("proc").alias("m_len"),
-        _length_band(F.length("proc")).alias("band"), F.explode(substrings).alias("g"),
-    ).select("mid", "m_len", "band", "g.m_start", "g.piece")
     joined = grams.join(segs, ["piece", "m_start", "band"])
     budget = F.floor((F.col("m_len") + F.col("c_len")) * F.lit(slack))
     ids = joined.where(F.abs(F.col("m_len") - F.col("c_len")) <= budget).select("mid", "cid").distinct()
     names_m = m.select(F.xxhash64("mention").alias("mid"), "mention", F.col("proc").alias("m_proc"))
-    names_c = c.select(F.xxhash64("choice").alias("cid"), "choice", F.col("proc").alias("c_proc"))
-    return ids.join(names_m, "mid").join(names_c, "cid").select("mention", "m_proc", "choice", "c_proc")
+    return ids.join(names_m, "mid").join(names_c.select("cid", "choice", F.col("proc").alias("c_proc")), "cid").select(
+        "mention", "m_proc", "choice", "c_proc")
 
 
 def fuzzy_candidates(mentions: DataFrame, choices: DataFrame, threshold: int,

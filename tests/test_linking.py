@@ -93,3 +93,29 @@ def test_exact_search_equals_all_pairs_on_tables(spark, tables):
             top = max(s for s, _ in ok)
             want.add((name, min(sym for s, sym in ok if s == top)))
     assert got == want
+
+
+def test_rarest_segments_are_disjoint_and_cheapest():
+    import itertools
+    import random
+
+    from issuer_registry.functions.segments import rarest_segments
+
+    rng = random.Random(7)
+    for _ in range(200):
+        n = rng.randint(1, 9)
+        parts = rng.randint(1, n)
+        longest = rng.randint(1, 4)
+        cost = {(s, ln): rng.randint(0, 9) for s in range(1, n + 1) for ln in range(1, longest + 1) if s + ln - 1 <= n}
+        got = rarest_segments(n, parts, cost, longest)
+        assert len(got) == parts
+        ends = [(g["start"], g["start"] + g["len"] - 1) for g in got]
+        assert all(1 <= a <= b <= n and b - a + 1 <= longest for a, b in ends)
+        assert all(ends[i][1] < ends[i + 1][0] for i in range(len(ends) - 1))
+        total = sum(cost[(g["start"], g["len"])] for g in got)
+        best = min(
+            sum(cost[c] for c in combo)
+            for combo in itertools.combinations(sorted(cost), parts)
+            if all(combo[i][0] + combo[i][1] - 1 < combo[i + 1][0] for i in range(parts - 1))
+        )
+        assert total == best
