@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +23,21 @@ RECOMMENDED_CONF = {
 }
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, if any.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that holds tables written between the steps of a job.
 
     That is ``spark.checkpoint.dir`` when set, else the folder given to
-    ``SparkContext.setCheckpointDir``.
+    ``SparkContext.setCheckpointDir``.  A local session without either gets a
+    temporary folder.  On a cluster a folder on one machine would lose data, so
+    a missing setting is an error there.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir.rstrip("/")
-    return None
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
-    root = checkpoint_root(spark)
-    if root is None:
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback.rstrip("/")
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="registry-"))
+        root = spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def cut_lineage(df: DataFrame, label: str) -> DataFrame:
@@ -51,12 +45,8 @@ def cut_lineage(df: DataFrame, label: str) -> DataFrame:
 
     The written table survives the loss of executors, unlike cached blocks, and
     the plan that reads it starts from files rather than the whole lineage.
-    Without a configured checkpoint folder the frame is returned unchanged.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if root is None:
-        return df
-    path = f"{root}/{label}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -9,7 +9,6 @@ batches are committed, so a restart resumes after the last one.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +20,8 @@ from issuer_registry.sources import feeds, payloads
 
 
 def stream_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one stream's checkpoint and outputs.
-
-    It lies under the session's ``spark.checkpoint.dir``.  Only a local
-    session without that setting falls back to a temporary folder, since there
-    driver and executors share one machine.
-    """
-    root = checkpoint_root(spark)
-    if root is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder for streaming jobs")
-        root = tempfile.mkdtemp(prefix="registry-stream-")
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    """A new folder for one stream's checkpoint and outputs."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def _previous(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
