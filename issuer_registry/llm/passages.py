@@ -197,7 +197,8 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
     phrase = window // 2
     recurring = texts.mapInArrow(_phrases(window, phrase, parts), _ROWS).groupBy("part").applyInArrow(_shared(parts), _ROWS)
     recurring = cut_lineage(recurring.groupBy("part").applyInArrow(_per_document, "id long, phrases array<long>"), "phrases")
-    windows = texts.join(recurring, "id").mapInArrow(_windows(window, phrase, parts), _ROWS)
+    # What recurs grows with the corpus, so it is never broadcast.
+    windows = texts.join(recurring.hint("merge"), "id").mapInArrow(_windows(window, phrase, parts), _ROWS)
     repeated = windows.groupBy("part").applyInArrow(_later(parts), _ROWS)
     return cut_lineage(repeated.groupBy("part").applyInArrow(_ranges(window), "id long, begins array<int>, ends array<int>"), "repeats")
 
@@ -217,7 +218,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     are left out.
     """
     texts = _texts(docs, id_column, text_column)
-    kept = texts.join(repeated_ranges(texts, window), "id", "left").mapInArrow(_keep, "id long, n_words long, n_removed long, kept binary")
+    kept = texts.join(repeated_ranges(texts, window).hint("merge"), "id", "left").mapInArrow(_keep, "id long, n_words long, n_removed long, kept binary")
     return kept.withColumn("kept", F.col("kept").cast("string"))
 
 
@@ -240,6 +241,6 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     found = repeated_ranges(_texts(docs, id_column, text_column), window).select(
         F.col("id").alias("__id"), F.col("begins").alias("__begins"), F.col("ends").alias("__ends"))
-    joined = docs.join(found, docs[id_column] == found["__id"], "left")
+    joined = docs.join(found.hint("merge"), docs[id_column] == found["__id"], "left")
     left = joined.withColumn(text_column, _cut(text_column, "__begins", "__ends"))
     return left.where(F.col("__begins").isNull() | (F.col(text_column) != "")).select(docs.columns)
