@@ -79,9 +79,10 @@ def reply_threads(messages: DataFrame, id_column: str = "message_id", sent_colum
     threads = cut_lineage(parents.select("id", F.col("parent").alias("thread"), F.lit(1).cast("long").alias("depth"), F.lit(True).alias("moved")), "threads")
     while not threads.where("moved").isEmpty():
         above = threads.select(F.col("id").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more"))
-        threads = cut_lineage(threads.join(above, "thread", "left").select(
+        onward = threads.where("moved").join(above, "thread", "left").select(
             "id", F.coalesce("next", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")), "threads")
+            F.col("next").isNotNull().alias("moved"))
+        threads = cut_lineage(onward.union(threads.where("not moved").select(onward.columns)), "threads")
     threads = threads.drop("moved")
     return parsed.select("id", "sent", "text").join(parents, "id", "left").join(threads, "id", "left").select(
         "id", F.coalesce("thread", "id").alias("thread"), "parent", F.coalesce("depth", F.lit(0)).alias("depth"), "sent", "text")
