@@ -25,7 +25,7 @@ from issuer_registry.llm.words import slices
 #: Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words whose ids a task remembers; it forgets all of them when there are more.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -201,7 +201,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(Merges(shared.value), pattern)
         for batch in batches:
-            for share in slices(batch, text_column, 1 << 25):
+            for share in slices(batch, text_column, 1 << 23):
                 numbers = encoder.encode(x.as_py() for x in share[text_column].cast(pa.binary()))
                 for part in slices(share, text_column, 1 << 20):
                     yield part.append_column(ids_column, encoder.token_ids(numbers[:part.num_rows]))

@@ -34,7 +34,7 @@ def trigram_counts(texts: pa.Array, classes: np.ndarray, width: int) -> np.ndarr
     return out
 
 
-def map_texts(docs: DataFrame, function, schema: str, most_bytes: int = 1 << 22) -> DataFrame:
+def map_texts(docs: DataFrame, function, schema: str, most_bytes: int = 1 << 21) -> DataFrame:
     """Apply ``function`` to slices of a table (id, text); it returns the columns after the id."""
     names = [x.split()[0] for x in schema.split(",")]
 

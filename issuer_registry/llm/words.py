@@ -154,7 +154,7 @@ def find_words(texts: pa.Array, table: np.ndarray, lower: bool) -> Words:
     return Words(_span_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), data)
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of each part take about ``most_bytes`` (or are one text)."""
     sizes = np.diff(_buffers(batch.column(column))[1])
     at, total = 0, 0
