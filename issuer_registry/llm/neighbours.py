@@ -169,7 +169,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     total = rows.count()
     chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003 * min(1.0, sample / max(total, 1)))
     learned = chosen.orderBy("id").toPandas()["vector"].tolist()
-    router = learn_router(np.array(learned, dtype=np.float64).reshape(len(learned), -1), parts)
+    router = learn_router(np.array(learned, dtype=np.float64) if learned else np.empty((0, 0)), parts)
 
     schema = "id long, vector array<double>, parts array<int>"
     placed = rows.mapInArrow(_route(router, 1), schema).select("id", "vector", F.col("parts")[0].alias("part"))

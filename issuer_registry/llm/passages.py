@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from issuer_registry.llm import packed
 from issuer_registry.llm.words import SPACED, Words, find_words, mix, sequence_hashes, slices
@@ -222,7 +223,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return kept.withColumn("kept", F.col("kept").cast("string"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _cut(text: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
     out = []
     for value, first, last in zip(text, begins, ends):

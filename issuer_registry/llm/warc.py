@@ -78,9 +78,10 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         numbers, last = _numbered(batch, last)
         for seq, value, file, block in zip(numbers.tolist(), *(c.to_pylist() for c in batch.columns)):
-            header, found, body = value.removeprefix(_MAGIC.encode()).partition(_END.encode())
+            # Without an end, the header is followed by a payload that begins like a record.
+            header, _, body = value.removeprefix(_MAGIC.encode()).partition(_END.encode())
             fields = _fields(header)
-            length = int(fields["content-length"]) if found and fields.get("content-length", "").isdigit() else -1
+            length = int(fields["content-length"]) if fields.get("content-length", "").isdigit() else -1
             whole = 0 <= length <= len(body)
             digest = base64.b32encode(hashlib.sha1(body[:length]).digest()).decode() if whole else None
             # A place that cannot be a record needs no header.
