@@ -117,8 +117,8 @@ def _reachable(places: pd.DataFrame) -> pd.DataFrame:
         reached[jump[reached]] = True
         jump = jump[jump]
     reached = reached[:-1] & possible
-    return places.assign(offset=start, record=np.where(reached, start, 0), true=reached).assign(
-        record=lambda x: x["record"].cummax())[["file", "block", "seq", "offset", "record", "true", "header", "length", "digest"]]
+    return places.assign(offset=start, record=np.where(reached, start, 0), reachable=reached).assign(
+        record=lambda x: x["record"].cummax())[["file", "block", "seq", "offset", "record", "reachable", "header", "length", "digest"]]
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -131,8 +131,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     parts = spark.read.option("lineSep", _END + _MAGIC).text(path).select(
         F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
     places = cut_lineage(parts.mapInArrow(_places, _PLACE).groupBy("file").applyInPandas(
-        _reachable, "file string, block long, seq long, offset long, record long, true boolean, header string, length long, digest string"), "records")
-    records = places.where("true")
+        _reachable, "file string, block long, seq long, offset long, record long, reachable boolean, header string, length long, digest string"), "records")
+    records = places.where("reachable")
     cut = records.where("digest is null").select("file", F.col("offset").alias("record"))
     if not cut.isEmpty():
         records = records.drop("digest").join(_joined_digests(parts, places, cut).union(

@@ -207,7 +207,7 @@ def test_archives_keep_payloads_that_look_like_records(spark, tmp_path):
         f = first.setdefault(data, i)
         want[f"urn:page:{i}"] = (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "response" if f == i else "revisit", None if f == i else f"urn:page:{f}")
     got = warc.read_archive(spark, str(tmp_path / "archive")).collect()
-    assert {r.record_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to.rstrip(">") if r.refers_to else None) for r in got} == want
+    assert {r.record_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in got} == want
     assert len(got) == len(pages)
 
 
