@@ -473,8 +473,13 @@ def html_board_sections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def html_listing_symbols(spark: SparkSession, root: str) -> DataFrame:
-    """Symbols listed in landed HTML listing tables."""
-    return html.listing_symbols(read_table(spark, root, "company_pages"))
+    """Symbols of each landed snapshot of the exchange's listed-company table."""
+    return html.listing_symbols(read_table(spark, root, "listing_pages"))
+
+
+def stale_profiles(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF_TS, max_age_days: int = 30) -> DataFrame:
+    """Stored companies whose latest usable payload is older than ``max_age_days``, or that have none."""
+    return universe.stale(latest_profiles(spark, root), read_table(spark, root, "profile_payloads"), as_of, max_age_days)
 
 
 # ---------------------------------------------------------------- ownership

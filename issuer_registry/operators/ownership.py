@@ -40,12 +40,13 @@ def majority_parents(edges: DataFrame) -> DataFrame:
     )
 
 
-def ultimate_owner(companies: DataFrame, edges: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def ultimate_owner(companies: DataFrame, edges: DataFrame) -> DataFrame:
     """Follow majority parents upward from every company.
 
     Each round extends every unfinished walk by one parent with an equi-join
     on the company, so the work per round is one row per unfinished walk; the
-    loop ends when no walk moved.  A walk stops at a company with no parent or
+    loop ends when no walk moved, which it must, as no walk visits a company
+    twice.  Finished walks are set aside.  A walk stops at a company with no parent or
     at a parent already on its path (``cyclic``).
     """
     # The parent table is derived from the whole payload table; write it once
@@ -59,7 +60,8 @@ def ultimate_owner(companies: DataFrame, edges: DataFrame, max_steps: int = 10_0
         F.lit(False).alias("done"),
         F.lit(False).alias("cyclic"),
     )
-    for step in range(max_steps):
+    finished = None
+    while True:
         nxt = state.withColumnRenamed("current", "owned").join(parents, "owned", "left")
         stop_none = F.col("parent").isNull()
         stop_cycle = F.array_contains("path", F.col("parent"))
@@ -73,8 +75,11 @@ def ultimate_owner(companies: DataFrame, edges: DataFrame, max_steps: int = 10_0
             (F.col("cyclic") | (~F.col("done") & ~stop_none & stop_cycle)).alias("cyclic"),
         )
         state = cut_lineage(state, "owner-walk")
-        if not state.where(~F.col("done")).take(1):
+        ended = state.where("done")
+        finished = ended if finished is None else finished.unionByName(ended)
+        state = state.where("not done")
+        if state.isEmpty():
             break
-    return state.select("symbol", F.col("current").alias("ultimate_owner"), "depth", "cyclic")
+    return finished.select("symbol", F.col("current").alias("ultimate_owner"), "depth", "cyclic")
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from issuer_registry.functions.text import with_suffix
+from issuer_registry.sources import payloads
 from issuer_registry.sources.stored import active_symbols
 
 
@@ -141,3 +145,18 @@ def track_aliases(latest: DataFrame, entries: DataFrame) -> DataFrame:
         F.col("new_name").alias("company_name"),
         F.when(changed, F.array_append(old, F.col("company_name"))).otherwise(old).alias("alias"),
     )
+
+
+def stale(latest_stored: DataFrame, landed: DataFrame, as_of: dt.datetime, max_age_days: int) -> DataFrame:
+    """Companies to fetch again: ``symbol``, ``last_fetched``, ``age_days`` and ``delisting_date``.
+
+    Only usable payloads make a company fresh, and one of exactly the given age still does.
+    """
+    parsed = payloads.parse(landed.where("http_status = 200").select(
+        with_suffix("symbol").alias("symbol"), "fetched_at", "http_status", "body"))
+    fetched = parsed.where(payloads.usable()).groupBy("symbol").agg(F.max("fetched_at").alias("last_fetched"))
+    now = F.lit(as_of).cast("timestamp")
+    old = F.col("last_fetched").isNull() | (F.col("last_fetched") < now - F.make_dt_interval(F.lit(max_age_days)))
+    seconds = F.unix_micros(now) - F.unix_micros("last_fetched")
+    return latest_stored.join(fetched, "symbol", "left").where(old).select(
+        "symbol", "last_fetched", F.floor(seconds / F.lit(86_400_000_000)).cast("int").alias("age_days"), "delisting_date")

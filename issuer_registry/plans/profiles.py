@@ -68,10 +68,10 @@ def refreshed_rows(latest: DataFrame, latest_st: DataFrame, entries: DataFrame,
     index = linking.name_index(latest_st)
     choices = linking.company_choices(latest_st)
     fields = profiles.project_fields(latest).drop("label")
-    names = universe.track_aliases(
-        latest_st.join(latest.select("symbol"), "symbol", "left_semi"),
-        fields.select("symbol", F.col("company_name").alias("name")),
-    ).select("symbol", "alias")
+    # A payload without a name says nothing about a renaming: the stored list stays.
+    named = fields.where("company_name is not null").select("symbol", F.col("company_name").alias("name"))
+    names = universe.track_aliases(latest_st.join(named, "symbol", "left_semi"), named).select("symbol", "alias").unionByName(
+        latest_st.join(named, "symbol", "left_anti").select("symbol", "alias"))
     holders_nested = holdings.nest_holders(holdings.clean_holders_profile(latest, index, choices))
     bad = holdings.quarantine(latest)
     holders_nested = holders_nested.join(bad.select("symbol"), "symbol", "left_anti")
@@ -132,7 +132,10 @@ def refresh_profiles(inputs: RefreshInputs, as_of: dt.date, mode: str = "increme
     new = universe.new_symbols(listed, ipos, latest_st)
 
     renamed = linking.detect_renames(latest_st, entries, inputs.rename_exemptions, RENAME_THRESHOLD)
-    scope = universe.refresh_scope(new, renamed, listed, mode)
+    scope = universe.refresh_scope(new, renamed, listed, mode).select("symbol")
+    # Companies that joined in an earlier run without a usable payload are still waiting for one.
+    waiting = latest_st.where("updated_on is null and delisting_date is null").join(listed, "symbol", "left_semi")
+    scope = scope.union(waiting.select("symbol")).distinct()
     if targets is not None:
         scope = scope.join(targets.select("symbol"), "symbol", "left_semi") if mode == "incremental" else targets.select("symbol")
     scope = cut_lineage(universe.limit_scope(scope, limit), "refresh-scope")

@@ -112,12 +112,10 @@ def section_rows(pages: DataFrame) -> DataFrame:
         body = F.coalesce(
             F.nullif(F.regexp_extract(table, r"(?s)<tbody[^>]*>(.*?)</tbody>", 1), F.lit("")), table
         )
-        rows = F.filter(
-            F.transform(
-                F.regexp_extract_all(body, F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), 1),
-                lambda r: F.regexp_extract_all(r, F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1),
-            ),
-            lambda cells: F.size(cells) > 0,
+        # A table without a body element holds its header row among the others.
+        rows = F.transform(
+            F.filter(F.regexp_extract_all(body, F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), 1), lambda r: ~r.rlike(r"<th[\s>]")),
+            lambda r: F.regexp_extract_all(r, F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1),
         )
         found = pages.select(
             "symbol",
@@ -146,15 +144,17 @@ def section_rows(pages: DataFrame) -> DataFrame:
 
 
 def listing_symbols(pages: DataFrame, suffix: str = ".JK") -> DataFrame:
-    """Symbols in the first cell of each body row of a ``vgt-table`` listing table."""
-    table = F.regexp_extract("html", r'(?s)<table[^>]*id="vgt-table"[^>]*>(.*?)</table>', 1)
-    body = F.coalesce(F.nullif(F.regexp_extract(table, r"(?s)<tbody[^>]*>(.*?)</tbody>", 1), F.lit("")), table)
-    rows = F.regexp_extract_all(body, F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), 1)
-    first = F.transform(rows, lambda r: F.regexp_extract(r, r"(?s)<td[^>]*>(.*?)</td>", 1))
-    codes = pages.select("page_id", F.posexplode(_clean_cells(first)).alias("pos", "code"))
-    return codes.where(F.col("code").isNotNull() & (F.col("code") != "")).select(
-        "page_id", "pos", F.concat("code", F.lit(suffix)).alias("symbol")
-    )
+    """Listed symbols of each snapshot: ``snapshot_date`` and ``symbol``, each once.
+
+    A symbol is the first cell of a body row of the table with the id ``vgt-table``;
+    other tables, rows without a cell and empty cells give nothing.
+    """
+    table = F.regexp_extract("html", r"""(?is)<table\b[^>]*?\sid\s*=\s*["']?vgt-table["'\s>](.*?)</table>""", 1)
+    body = F.regexp_extract(table, r"(?is)<tbody\b[^>]*>(.*?)(?:</tbody>|\z)", 1)
+    rows = F.regexp_extract_all(body, F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr>"), 1)
+    first = F.transform(rows, lambda r: F.regexp_extract(r, r"(?is)<td\b[^>]*>(.*?)</td>", 1))
+    codes = pages.select("snapshot_date", F.explode(_clean_cells(first, squeeze=False)).alias("code"))
+    return codes.where("code <> ''").select("snapshot_date", F.concat("code", F.lit(suffix)).alias("symbol")).distinct()
 
 
 # Ship this module's UDF bodies by value so executors need not have the package installed.

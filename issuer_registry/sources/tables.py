@@ -14,34 +14,10 @@ TABLES = (
     "staged_holdings",
     "activity_glossary",
     "rename_exemptions",
+    "listing_pages",
 )
 
 
-# Tables whose rows carry documents that every job parses row by row.
-PARSED_TABLES = ("profile_payloads", "company_pages")
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores.
-
-    A small landed table written as one Parquet row group is read by a single
-    task, which would then parse every document alone.  Such a scan is
-    redistributed round-robin over the default parallelism; a large table
-    already arrives in at least that many splits and is left as it is, so no
-    shuffle is added at scale.
-    """
-    parallel = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallel:
-        return df.repartition(parallel)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``.
-
-    Document tables are spread over the cluster when their scan is narrow.
-    """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if name in PARSED_TABLES:
-        return spread_narrow_scan(df)
-    return df
+    """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

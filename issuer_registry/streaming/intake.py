@@ -43,7 +43,7 @@ def _latest_version(spark: SparkSession, folder: str) -> DataFrame | None:
     return _previous(spark, folder, 1 << 62)
 
 
-def file_stream(spark: SparkSession, path: str, files_per_trigger: int) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, files_per_trigger: int | None) -> DataFrame:
     """A Parquet file stream over ``path``.
 
     A landing folder is streamed as it is; a single landed file is streamed
@@ -54,7 +54,9 @@ def file_stream(spark: SparkSession, path: str, files_per_trigger: int) -> DataF
     hp = jvm.org.apache.hadoop.fs.Path(path)
     fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fs.getFileStatus(hp).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", hp.getName()).parquet(hp.getParent().toString())
@@ -80,7 +82,7 @@ def latest_payload_updates(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_latest_payloads(spark: SparkSession, payload_path: str, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def run_latest_payloads(spark: SparkSession, payload_path: str, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Run the payload intake over everything landed so far and return the result.
 
     Columns: ``symbol``, ``payload_id``, ``fetched_at``, ``usable``, ``attempts``
@@ -123,7 +125,7 @@ def delisting_event_rows(docs: DataFrame) -> DataFrame:
 
 
 def run_delisting_sync(spark: SparkSession, feed_path: str, latest_stored: DataFrame, folder: str,
-                       files_per_trigger: int = 1) -> DataFrame:
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Apply landed delisting documents to the profile table batch by batch.
 
     Each batch folds its events into the event table (latest request date,
