@@ -182,7 +182,9 @@ def finish_holders(current: DataFrame) -> DataFrame:
     def covered(x: Column, y: Column) -> Column:
         out = F.lit(True)
         for f in fields:
-            out = out & (x[f].isNull() | (x[f] == y[f]))
+            # Stakes are compared as they will be stored, after rounding.
+            same = percent_to_fraction(x[f]) == percent_to_fraction(y[f]) if f == "share_percentage" else x[f] == y[f]
+            out = out & (x[f].isNull() | same)
         return F.coalesce(out, F.lit(False))
 
     kept = current.select(
