@@ -464,12 +464,13 @@ def staged_holdings_decoded(spark: SparkSession, root: str) -> DataFrame:
 def html_profile_fields(spark: SparkSession, root: str) -> DataFrame:
     """Profile fields of each symbol's latest HTML page."""
     pages = html.latest_pages(read_table(spark, root, "company_pages"))
-    return html.profile_fields(pages).select("symbol", *html.FIELD_LABELS.values())
+    return html.profile_fields(pages).select(
+        "symbol", "company_name", "address", "email", "phone", "fax", "NPWP", "website", "register", "listing_board", "subsector")
 
 
 def html_board_sections(spark: SparkSession, root: str) -> DataFrame:
     """Holder and board rows of the section tables of each symbol's latest page."""
-    return html.section_rows(html.latest_pages(read_table(spark, root, "company_pages")))
+    return html.section_rows(html.latest_pages(read_table(spark, root, "company_pages"))).drop("affiliated", "independent")
 
 
 def html_listing_symbols(spark: SparkSession, root: str) -> DataFrame:

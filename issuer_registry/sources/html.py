@@ -1,16 +1,16 @@
 """Landed HTML company pages: the profile field table and the section tables.
 
-Cells are cut out with Java regular expressions on the JVM.  Only decoding
-HTML character references needs Python: a vectorised pandas UDF receives whole
-arrays of cell texts per page, so there is one Arrow round trip per batch of
-pages rather than per cell.
+A page is read once by the standard library's HTML parser inside a vectorised
+UDF, so nested elements, several classes and unclosed cells do not matter.  Its
+cells come back as arrays of text, and everything after that is Spark columns.
 """
 
 from __future__ import annotations
 
+import re
 import sys
-
-import html as _html
+from html import unescape
+from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,9 @@ FIELD_LABELS = {
     "Register": "register",
     "Listing Board": "listing_board",
     "Subsector": "subsector",
+    "Listing Date": "listing_date",
+    "Industry": "industry",
+    "Sub-industry": "sub_industry",
 }
 
 # Section titles of the page, as the exchange spells them -> collection they fill.
@@ -49,22 +52,113 @@ SECTION_HEADERS = {
     "Summary": "amount",
     "Type": "type",
     "Percentage": "percentage",
+    "Affiliated": "affiliated",
+    "Independent": "independent",
 }
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def _unescape_all(values: pd.Series) -> pd.Series:
-    return pd.Series(
-        [None if v is None else [None if x is None else _html.unescape(x) for x in v] for v in values]
-    )
+class _Page(HTMLParser):
+    """Cells of one company page.
 
+    ``fields`` holds label and value of every ``td-name`` cell of the profile
+    table; the value is null when another label follows first.  ``sections``
+    maps a title to the header and body rows of the first table after it.
+    """
 
-def _clean_cells(cells: Column, squeeze: bool = True) -> Column:
-    """Strip tags and decode character references of every cell of an array,
-    then squeeze its white space (or, with ``squeeze=False``, only trim it)."""
-    no_tags = F.transform(cells, lambda c: F.regexp_replace(c, r"<[^>]*>", ""))
-    tidy = squeeze_ws if squeeze else strip_ws
-    return F.transform(_unescape_all(no_tags), lambda c: tidy(c))
+    def __init__(self, html: str):
+        super().__init__(convert_charrefs=True)
+        self.fields: list[list[str | None]] = []
+        self.sections: dict[str, list[list[str]]] = {}
+        self._divs: list[bool] = []
+        self._text: list[str] | None = None
+        self._kind = ""
+        self._titles: list[str] = []
+        self._tables: list[list[list[str]] | None] = []
+        self._in_head = self._in_row = False
+        self.feed(html)
+        self.close()
+        self._end_cell()
+
+    def _end_cell(self) -> None:
+        if self._text is None:
+            return
+        text, kind, self._text = "".join(self._text), self._kind, None
+        if kind == "title":
+            if text.strip() in SECTION_TITLES:
+                self._titles.append(text.strip())
+        elif kind == "label":
+            self.fields.append([text, None])
+        elif kind == "value":
+            if self.fields and self.fields[-1][1] is None:
+                self.fields[-1][1] = text
+        elif kind == "th":
+            self._tables[-1][0].append(text)
+        elif kind == "td" and len(self._tables[-1]) > 1:
+            self._tables[-1][-1].append(text)
+
+    def _begin(self, kind: str) -> None:
+        self._end_cell()
+        self._kind, self._text = kind, []
+
+    def handle_starttag(self, tag, attrs):
+        classes = (dict(attrs).get("class") or "").split()
+        if tag == "div":
+            self._divs.append("bzg" in classes)
+        elif tag == "h4":
+            self._begin("title")
+        elif tag == "table":
+            wanted = [t for t in self._titles if t not in self.sections]
+            rows = [[]] if wanted else None
+            self.sections.update(dict.fromkeys(wanted, rows))
+            self._titles = []
+            self._tables.append(rows)
+            self._in_head = False
+        elif tag in ("thead", "tbody"):
+            self._in_head = tag == "thead"
+        elif tag == "tr" and self._tables and self._tables[-1] is not None:
+            self._end_cell()
+            if not self._in_head:
+                self._tables[-1].append([])
+        elif tag in ("td", "th"):
+            if any(self._divs) and tag == "td" and ("td-name" in classes or "td-content" in classes):
+                self._begin("label" if "td-name" in classes else "value")
+            elif self._tables and self._tables[-1] is not None:
+                self._begin(tag)
+                # A header row outside a head element is no body row.
+                if tag == "th" and len(self._tables[-1]) > 1 and not self._tables[-1][-1]:
+                    self._tables[-1].pop()
+
+    def handle_endtag(self, tag):
+        if tag in ("td", "th", "h4", "tr", "table"):
+            self._end_cell()
+        if tag == "div" and self._divs:
+            self._divs.pop()
+        elif tag == "thead":
+            self._in_head = False
+        elif tag == "table" and self._tables:
+            self._tables.pop()
+
+    def handle_data(self, data):
+        if self._text is not None:
+            self._text.append(data)
+
+
+@F.pandas_udf(ArrayType(ArrayType(StringType())))
+def _page_fields(pages: pd.Series) -> pd.Series:
+    """Label and value of each profile field of a page."""
+    return pd.Series([_Page(p or "").fields for p in pages], dtype=object)
+
+
+@F.pandas_udf(ArrayType(ArrayType(ArrayType(StringType()))))
+def _page_sections(pages: pd.Series) -> pd.Series:
+    """Each section of a page as its title, its header cells and its body rows."""
+    return pd.Series([[[[title], *rows] for title, rows in _Page(p or "").sections.items()] for p in pages], dtype=object)
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _decoded(cells: pd.Series) -> pd.Series:
+    """Trimmed text of cells without their tags and character references."""
+    return pd.Series([[unescape(re.sub(r"<[^>]*>", "", c)).strip() for c in page] if page is not None else None for page in cells], dtype=object)
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -82,11 +176,10 @@ def profile_fields(pages: DataFrame, squeeze: bool = True) -> DataFrame:
     null and a repeated label keeps its last value.  Values have their white
     space squeezed, or with ``squeeze=False`` only trimmed.
     """
-    block = F.regexp_extract("html", r'(?s)<div class="bzg">(.*?)</div>', 1)
-    pair = r'(?s)<td class="td-name">(.*?)</td>.*?<td class="td-content">(.*?)</td>'
-    labels = _clean_cells(F.regexp_extract_all(block, F.lit(pair), 1))
-    values = _clean_cells(F.regexp_extract_all(block, F.lit(pair), 2), squeeze)
-    with_pairs = pages.select("*", F.arrays_zip(labels.alias("l"), values.alias("v")).alias("_pairs"))
+    tidy = squeeze_ws if squeeze else strip_ws
+    with_pairs = pages.select(*[c for c in pages.columns if c != "html"], _page_fields("html").alias("_cells"))
+    with_pairs = with_pairs.withColumn("_pairs", F.transform(
+        "_cells", lambda p: F.struct(squeeze_ws(p[0]).alias("l"), tidy(p[1]).alias("v"))))
     cols = [_last_value("_pairs", label).alias(col) for label, col in FIELD_LABELS.items()]
     has_name = F.exists("_pairs", lambda p: p["l"] == "Name")
     return with_pairs.select(*[c for c in pages.columns if c != "html"], *cols, has_name.alias("has_name"))
@@ -94,7 +187,7 @@ def profile_fields(pages: DataFrame, squeeze: bool = True) -> DataFrame:
 
 def _last_value(pairs: str, label: str) -> Column:
     """Value of the last pair whose label is ``label``; null when none."""
-    return F.try_element_at(F.filter(pairs, lambda p: p["l"] == F.lit(label)), F.lit(-1))["v"]
+    return F.try_element_at(F.filter(pairs, lambda p: (p["l"] == F.lit(label)) & p["v"].isNotNull()), F.lit(-1))["v"]
 
 
 def section_rows(pages: DataFrame) -> DataFrame:
@@ -103,44 +196,20 @@ def section_rows(pages: DataFrame) -> DataFrame:
     A missing section, or a section with a row shorter than its header, gives
     no rows.  Cell texts are decoded and trimmed, their inner white space kept
     as written.  ``section`` is the section title.  Columns: ``symbol``, ``section``, ``pos``, ``name``,
-    ``position``, ``amount``, ``type``, ``percentage``.
+    ``position``, ``amount``, ``type``, ``percentage``, ``affiliated``, ``independent``.
     """
-    parts = []
-    for title in SECTION_TITLES:
-        table = F.regexp_extract("html", rf"(?s)<h4>\s*{title}\s*</h4>.*?<table[^>]*>(.*?)</table>", 1)
-        headers = _clean_cells(F.regexp_extract_all(table, F.lit(r"(?s)<th[^>]*>(.*?)</th>"), 1), squeeze=False)
-        body = F.coalesce(
-            F.nullif(F.regexp_extract(table, r"(?s)<tbody[^>]*>(.*?)</tbody>", 1), F.lit("")), table
-        )
-        # A table without a body element holds its header row among the others.
-        rows = F.transform(
-            F.filter(F.regexp_extract_all(body, F.lit(r"(?s)<tr[^>]*>(.*?)</tr>"), 1), lambda r: ~r.rlike(r"<th[\s>]")),
-            lambda r: F.regexp_extract_all(r, F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1),
-        )
-        found = pages.select(
-            "symbol",
-            F.lit(title).alias("section"),
-            (F.length(table) > 0).alias("present"),
-            headers.alias("headers"),
-            rows.alias("rows"),
-        )
-        complete = F.col("present") & F.forall("rows", lambda cells: F.size(cells) >= F.size(F.col("headers")))
-        picked = found.select(
-            "symbol", "section", "headers",
-            F.when(complete, F.col("rows")).otherwise(F.array().cast("array<array<string>>")).alias("rows"),
-        )
-        exploded = picked.select("symbol", "section", "headers", F.posexplode("rows").alias("pos", "cells"))
-        exploded = exploded.withColumn("cells", _clean_cells(F.col("cells"), squeeze=False))
-        cells = F.col("cells")
-        cols = []
-        for header, col in SECTION_HEADERS.items():
-            idx = F.array_position("headers", F.lit(header))
-            cols.append(F.when(idx > 0, F.element_at(cells, idx.cast("int"))).alias(col))
-        parts.append(exploded.select("symbol", "section", F.col("pos").cast("int").alias("pos"), *cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = pages.select("symbol", F.explode(_page_sections("html")).alias("s")).select(
+        "symbol", F.col("s")[0][0].alias("section"), F.transform(F.col("s")[1], lambda h: strip_ws(h)).alias("headers"),
+        F.slice("s", 3, F.size("s")).alias("rows"))
+    complete = F.forall("rows", lambda cells: F.size(cells) >= F.size("headers"))
+    rows = found.where(complete).select("symbol", "section", "headers", F.posexplode("rows").alias("pos", "cells"))
+
+    def cell(header: str) -> Column:
+        at = F.array_position("headers", F.lit(header)).cast("int")
+        return F.when(at > 0, strip_ws(F.get("cells", at - 1)))
+
+    return rows.select("symbol", "section", F.col("pos").cast("int").alias("pos"),
+                       *[cell(header).alias(col) for header, col in SECTION_HEADERS.items()])
 
 
 def listing_symbols(pages: DataFrame, suffix: str = ".JK") -> DataFrame:
@@ -153,7 +222,7 @@ def listing_symbols(pages: DataFrame, suffix: str = ".JK") -> DataFrame:
     body = F.regexp_extract(table, r"(?is)<tbody\b[^>]*>(.*?)(?:</tbody>|\z)", 1)
     rows = F.regexp_extract_all(body, F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr>"), 1)
     first = F.transform(rows, lambda r: F.regexp_extract(r, r"(?is)<td\b[^>]*>(.*?)</td>", 1))
-    codes = pages.select("snapshot_date", F.explode(_clean_cells(first, squeeze=False)).alias("code"))
+    codes = pages.select("snapshot_date", F.explode(_decoded(first)).alias("code"))
     return codes.where("code <> ''").select("snapshot_date", F.concat("code", F.lit(suffix)).alias("symbol")).distinct()
 
 
