@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from issuer_registry.functions.text import strip_ws, title_case
 from issuer_registry.functions.text import company_case, company_suffix
 from issuer_registry.functions.text import strip_former_names as strip_former
-from issuer_registry.operators import boards, holders, linking, ownership, profiles, subsidiaries, universe
+from issuer_registry.operators import boards, history, holders, linking, ownership, profiles, subsidiaries, universe
 from issuer_registry.rules import MIN_FEED_SYMBOLS, RENAME_THRESHOLD
 from issuer_registry.sources import feeds, html, payloads, staged, stored
 from issuer_registry.plans import delistings as plan_delistings
@@ -483,6 +483,43 @@ def stale_profiles(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF_TS
     return universe.stale(latest_profiles(spark, root), read_table(spark, root, "profile_payloads"), as_of, max_age_days)
 
 
+# ---------------------------------------------------------------- history
+
+def listing_history(spark: SparkSession, root: str, min_rows: int = MIN_FEED_SYMBOLS) -> DataFrame:
+    """Periods of each company on the exchange list, from the landed listing pages."""
+    periods = history.listing_periods(html.listing_symbols(read_table(spark, root, "listing_pages")), min_rows)
+    return periods.select("symbol", "listed_from", "last_seen", "left_on", "snapshots")
+
+
+def date_missed_delistings(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Delisting dates of stored companies that left the exchange list unnoticed."""
+    return history.missed_delistings(
+        latest_profiles(spark, root), feeds.feed_symbols(_feed(spark, root)),
+        feeds.last_delistings(read_table(spark, root, "delisting_feed")), listing_history(spark, root), as_of)
+
+
+def profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each company's contact fields over its successive fetches."""
+    return history.profile_versions(read_table(spark, root, "repeat_fetches"))
+
+
+def stream_holder_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Shareholders added, removed or changed in stake between fetches, as they land."""
+    folder = intake.stream_folder(spark, "holder-changes")
+    return intake.run_holder_changes(spark, f"{root.rstrip('/')}/repeat_fetches.parquet", folder).select(
+        "symbol", "payload_id", "holder", "change", "old_stake", "new_stake")
+
+
+def investor_portfolios(spark: SparkSession, root: str) -> DataFrame:
+    """Holdings of each investor across all companies."""
+    return holders.investor_portfolios(_holder_rows(spark, root))
+
+
+def shareholder_register(spark: SparkSession, root: str) -> DataFrame:
+    """Current shareholders of all companies, from the latest payload or as stored."""
+    return holders.register(latest_payloads(spark, root), latest_profiles(spark, root))
+
+
 # ---------------------------------------------------------------- ownership
 
 def _linked_holders(spark: SparkSession, root: str) -> DataFrame:

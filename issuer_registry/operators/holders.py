@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from issuer_registry import rules
 from issuer_registry.functions import vocab
-from issuer_registry.functions.numbers import parse_share_amount, parse_stake
-from issuer_registry.functions.text import strip_ws, title_case
+from issuer_registry.functions.numbers import parse_share_amount, parse_stake, read_decimal
+from issuer_registry.functions.text import match_key, strip_ws, title_case
 from issuer_registry.rules import PUBLIC_HOLDER_NAMES
-from issuer_registry.sources.payloads import list_elements
+from issuer_registry.sources.payloads import get_list, list_elements
 
 MIN_STAKE = 0.00001  # 0.001 percent as a fraction
 
@@ -268,3 +268,41 @@ def consolidate_by_name_type(rows: DataFrame) -> DataFrame:
         first_non_null("linked_symbol").alias("linked_symbol"),
         F.min("pos").alias("pos"),
     ).drop("lname")
+
+
+def investor_portfolios(rows: DataFrame) -> DataFrame:
+    """Each investor's companies, how many it controls, and its largest stake.
+
+    Investors are told apart by the match key of their name, so case, punctuation and
+    word order do not matter.  Stakes listed apart in one company are added up.
+    """
+    percent = read_decimal(F.regexp_replace(F.col("raw.Persentase"), "%", ""))
+    named = first_copies(rows).select("symbol", match_key("raw_name").alias("investor"), percent.alias("percent"))
+    per = named.where(~F.col("investor").isin("", "0")).groupBy("investor", "symbol").agg(
+        F.round(F.sum("percent") / 100, 8).cast("double").alias("stake"))
+    top = F.min_by(F.struct("symbol", "stake"), F.when(F.col("stake").isNotNull(), F.struct(-F.col("stake"), "symbol")))
+    return per.groupBy("investor").agg(
+        F.count("*").alias("companies"), F.count_if(F.col("stake") > 0.5).alias("controlled"), top.alias("top")
+    ).select("investor", "companies", "controlled", F.col("top.symbol").alias("top_symbol"), F.col("top.stake").alias("top_stake"))
+
+
+def register(latest: DataFrame, latest_stored: DataFrame) -> DataFrame:
+    """Current holders of every company: those of its latest payload, else the stored ones.
+
+    Elements equal in all their fields count once; positions are those in the list.
+    """
+    landed = latest.select("symbol", get_list(F.col("doc"), "PemegangSaham").alias("landed"))
+    both = landed.join(latest_stored.select("symbol", "shareholders"), "symbol", "full")
+    # Equal elements have equal JSON text, which works for both shapes.
+    new = F.transform("landed", lambda e: F.when(e.isNotNull(), F.struct(
+        strip_ws(e["Nama"]).alias("name"), parse_share_amount(e["Jumlah"]).alias("amount"),
+        parse_stake(e["Persentase"]).alias("stake"), F.to_json(e).alias("same"))))
+    old = F.transform("shareholders", lambda e: F.when(e.isNotNull(), F.struct(
+        e["name"].alias("name"), e["share_amount"].cast("double").alias("amount"),
+        e["share_percentage"].cast("double").alias("stake"), F.to_json(e).alias("same"))))
+    from_payload = F.coalesce(F.size("landed") > 0, F.lit(False))
+    rows = both.select("symbol", F.when(from_payload, "payload").otherwise("stored").alias("source"),
+                       F.posexplode(F.when(from_payload, new).otherwise(old)).alias("pos", "e")).where("e is not null")
+    first = F.row_number().over(Window.partitionBy("symbol", "e.same").orderBy("pos"))
+    return rows.withColumn("_n", first).where("_n = 1").select(
+        "symbol", F.col("pos").cast("int").alias("pos"), "e.name", "e.amount", "e.stake", "source")

@@ -84,6 +84,16 @@ def delisting_events(docs: DataFrame, start: dt.date, end: dt.date) -> DataFrame
     return best.select("symbol", "b.delisting_date", "b.request_date", "reports")
 
 
+def last_delistings(docs: DataFrame) -> DataFrame:
+    """The last reported delisting date of every symbol, whenever it was requested."""
+    doc = F.from_json(F.col("body"), DELISTING_ENTRY)
+    rows = docs.select("request_date", "doc_id", F.posexplode(doc["data"]).alias("pos", "e"))
+    dated = rows.select(with_suffix("e.KodeEmiten").alias("symbol"), iso_date("e.TanggalPencatatan").alias("delisting_date"),
+                        F.struct("request_date", "doc_id", "pos").alias("order"))
+    return dated.where("symbol is not null and delisting_date is not null").groupBy("symbol").agg(
+        F.max_by("delisting_date", "order").alias("delisting_date"))
+
+
 def listed_ipos(ipos: DataFrame, as_of: dt.date) -> DataFrame:
     """IPO symbols listed by ``as_of`` with their earliest such listing date."""
     return (

@@ -15,6 +15,7 @@ TABLES = (
     "activity_glossary",
     "rename_exemptions",
     "listing_pages",
+    "repeat_fetches",
 )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuer_registry.functions.text import with_suffix
+from issuer_registry.operators import history
 from issuer_registry.runtime import checkpoint_root
 from issuer_registry.sources import feeds, payloads
 
@@ -159,3 +160,36 @@ def run_delisting_sync(spark: SparkSession, feed_path: str, latest_stored: DataF
     q.awaitTermination()
     result = _latest_version(spark, table_out)
     return base if result is None else result
+
+
+def run_holder_changes(spark: SparkSession, fetches_path: str, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Compare the holders of consecutive fetches as they land and return all changes.
+
+    Each batch keeps the holder lists it brings and works out the changes of its
+    companies anew, so a late fetch corrects what was written before it landed.  The
+    latest batch that has a company holds all of its changes.  Batches write under
+    their own id: one repeated after a restart replaces its output.
+    """
+    stream = file_stream(spark, fetches_path, files_per_trigger)
+    lists_out, changes_out = f"{folder}/lists", f"{folder}/changes"
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        history.holder_lists(batch).write.mode("overwrite").parquet(f"{lists_out}/batch={batch_id}")
+        lists = s.read.parquet(lists_out).where(F.col("batch") <= batch_id)
+        touched = lists.where(F.col("batch") == batch_id).select("symbol").distinct()
+        known = lists.drop("batch").join(touched, "symbol", "left_semi").dropDuplicates(["payload_id"])
+        # A company without any change left still needs a row that replaces its earlier ones.
+        found = touched.join(history.holder_changes(known), "symbol", "left")
+        found.write.mode("overwrite").parquet(f"{changes_out}/batch={batch_id}")
+
+    q = (
+        stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(fold).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    if _latest_version(spark, changes_out) is None:
+        return history.holder_changes(history.holder_lists(spark.read.parquet(fetches_path).limit(0)))
+    rows = spark.read.parquet(changes_out)
+    last = rows.groupBy("symbol").agg(F.max("batch").alias("batch"))
+    return rows.join(last, ["symbol", "batch"], "left_semi").where("change is not null").drop("batch")
