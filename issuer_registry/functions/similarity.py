@@ -51,5 +51,30 @@ def similarity(a: Column | str, b: Column | str) -> Column:
     return _indel_ratio_udf(a, b)
 
 
+def name_score(a: str, b: str) -> float:
+    """How well two processed company names agree, 0 to 100.
+
+    Names of similar length take the best of their similarity as written, 95 % of that
+    with their words sorted, and 95 when one has all words of the other.  A name within
+    another at least half as long again scores 90, up to eight times its length.
+    """
+    short, long = sorted((a, b), key=len)
+    score = indel_ratio(a, b)
+    if not short:
+        return score
+    if len(long) >= 1.5 * len(short):
+        return max(score, 90.0) if len(long) <= 8 * len(short) and f" {short} " in f" {long} " else score
+    words, others = a.split(), b.split()
+    if set(words) <= set(others) or set(others) <= set(words):
+        return max(score, 95.0)
+    return max(score, 0.95 * indel_ratio(" ".join(sorted(words)), " ".join(sorted(others))))
+
+
+@F.pandas_udf(DoubleType())
+def name_scores(a: pd.Series, b: pd.Series) -> pd.Series:
+    """:func:`name_score` of two columns without nulls."""
+    return pd.Series([name_score(x, y) for x, y in zip(a, b)], dtype="float64")
+
+
 # Ship this module's UDF bodies by value so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

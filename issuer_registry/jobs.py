@@ -21,6 +21,7 @@ from issuer_registry.rules import MIN_FEED_SYMBOLS, RENAME_THRESHOLD
 from issuer_registry.sources import feeds, html, payloads, staged, stored
 from issuer_registry.plans import delistings as plan_delistings
 from issuer_registry.plans import holdings as plan_holdings
+from issuer_registry.plans import pages as plan_pages
 from issuer_registry.plans import profiles as plan_profiles
 from issuer_registry.runtime import cut_lineage
 from issuer_registry.sources.tables import read_table
@@ -232,11 +233,11 @@ def _fuzzy_links(spark: SparkSession, root: str, exact_search: bool) -> DataFram
     latest_st = cut_lineage(latest_profiles(spark, root), "links-stored")
     latest = cut_lineage(latest_payloads(spark, root), "links-payloads")
     index = linking.name_index(latest_st)
-    choices = linking.company_choices(latest_st)
+    best = plan_holdings.name_matches(latest, index, linking.company_choices(latest_st), exact_search)
     h = linking.link_exact(holders.holder_rows(latest).select("symbol", "pos", "name"), index)
-    h = linking.link_fuzzy(h, choices, gate_tbk=True, exact_search=exact_search).withColumn("kind", F.lit("holder"))
     s = linking.link_exact(subsidiaries.subsidiary_rows(latest).select("symbol", "pos", "name"), index)
-    s = linking.link_fuzzy(s, choices, gate_tbk=False, exact_search=exact_search).withColumn("kind", F.lit("subsidiary"))
+    h = linking.link_fuzzy(h, best, gate_tbk=True).withColumn("kind", F.lit("holder"))
+    s = linking.link_fuzzy(s, best, gate_tbk=False).withColumn("kind", F.lit("subsidiary"))
     return h.unionByName(s).select("kind", "symbol", "pos", "name", "linked_symbol", "link_method", "score")
 
 
@@ -246,7 +247,7 @@ def link_holders_fuzzy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_holders_fuzzy_blocked(spark: SparkSession, root: str) -> DataFrame:
-    """As :func:`link_holders_fuzzy`, scoring only names sharing a rare trigram."""
+    """As :func:`link_holders_fuzzy`, searching spellings by rare trigrams."""
     return _fuzzy_links(spark, root, exact_search=False)
 
 
@@ -386,7 +387,8 @@ def upsert_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Contact fields of the latest payloads merged into the stored rows; nulls never overwrite."""
     incoming = profiles.project_fields(latest_payloads(spark, root))
     fields = list(profiles.CONTACT_FIELDS)
-    return profiles.upsert_non_null(latest_profiles(spark, root), incoming, fields, AS_OF_TS)
+    merged = profiles.upsert_non_null(latest_profiles(spark, root), incoming, fields, AS_OF_TS)
+    return merged.select("symbol", *fields, "updated_on", "is_new")
 
 
 def fill_profile_defaults(spark: SparkSession, root: str) -> DataFrame:
@@ -574,6 +576,13 @@ def refresh_profiles(spark: SparkSession, root: str, mode: str = "incremental",
         return latest_profiles(spark, root)
 
 
+def refresh_profiles_from_pages(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Profile fields of the companies refreshed from their landed page."""
+    table, scope = plan_pages.refresh_from_pages(
+        read_table(spark, root, "company_pages"), latest_payloads(spark, root), latest_profiles(spark, root), as_of)
+    return cut_lineage(table, "pages-table").join(scope, "symbol", "left_semi").select("symbol", *plan_pages.PAGE_COLUMNS)
+
+
 def export_changed_profiles(spark: SparkSession, root: str, changed_only: bool = True,
                             min_rows: int = MIN_FEED_SYMBOLS) -> DataFrame:
     """Rows of the CSV export after a refresh: changed rows only, or all rows."""
@@ -588,10 +597,9 @@ def export_changed_profiles(spark: SparkSession, root: str, changed_only: bool =
 def clean_subsidiaries(spark: SparkSession, root: str) -> DataFrame:
     """Subsidiary rows linked, with assets parsed and activities translated."""
     latest_st = cut_lineage(latest_profiles(spark, root), "subsidiaries-stored")
-    rows = plan_profiles.clean_subsidiary_rows(
-        latest_payloads(spark, root), linking.name_index(latest_st), linking.company_choices(latest_st),
-        read_table(spark, root, "activity_glossary"),
-    )
+    latest, index = cut_lineage(latest_payloads(spark, root), "subsidiaries-payloads"), linking.name_index(latest_st)
+    best = plan_holdings.name_matches(latest, index, linking.company_choices(latest_st))
+    rows = plan_profiles.clean_subsidiary_rows(latest, index, best, read_table(spark, root, "activity_glossary"))
     return rows.select("symbol", "pos", "name", "business_activity", "translated", "total_assets", "parse_failed",
                        "location", "currency", "percentage", "operation_status", "unit", "commercial_year",
                        "linked_symbol", "link_method")
@@ -600,10 +608,9 @@ def clean_subsidiaries(spark: SparkSession, root: str) -> DataFrame:
 def consolidate_holders_p(spark: SparkSession, root: str) -> DataFrame:
     """Profile-refresh holder cleaning, consolidated by lower-cased name and type."""
     latest_st = cut_lineage(latest_profiles(spark, root), "holders-stored")
-    return plan_holdings.clean_holders_profile(
-        cut_lineage(latest_payloads(spark, root), "holders-payloads"), linking.name_index(latest_st),
-        linking.company_choices(latest_st)
-    ).select("symbol", "name", "type", "share_amount", "share_percentage", "linked_symbol")
+    latest, index = cut_lineage(latest_payloads(spark, root), "holders-payloads"), linking.name_index(latest_st)
+    best = plan_holdings.name_matches(latest, index, linking.company_choices(latest_st))
+    return plan_holdings.clean_holders_profile(latest, index, best).select("symbol", "name", "type", "share_amount", "share_percentage", "linked_symbol")
 
 
 def quarantine_uncleaned(spark: SparkSession, root: str) -> DataFrame:
@@ -654,15 +661,12 @@ def refresh_holdings(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_failed_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Shareholders of failed symbols filled from the staging table; only
-    ``shareholders`` changes.  Adds ``still_failed`` for the new failure list."""
-    dead = dead_letter_symbols(spark, root).select(payloads.with_suffix("ticker").alias("symbol"))
-    current = _current_staging(spark, root).join(dead, "symbol", "left_semi")
-    latest_st = latest_profiles(spark, root)
-    out = plan_holdings.apply_staged(latest_st, current, columns=("shareholders",))
-    remaining = dead.join(current.where(F.col("holders").isNotNull()).select("symbol"), "symbol", "left_anti")
-    return out.join(remaining.withColumn("still_failed", F.lit(True)), "symbol", "left").withColumn(
-        "still_failed", F.coalesce("still_failed", F.lit(False))
-    ).drop("updated")
+    ``shareholders`` changes.  ``still_failed`` marks the new failure list, in which
+    companies that are not stored have a row with their symbol only."""
+    dead = cut_lineage(dead_letter_symbols(spark, root), "replay-failed")
+    table, remaining = plan_holdings.replay_failed(dead, _current_staging(spark, root), latest_profiles(spark, root))
+    still = remaining.select(payloads.with_suffix("ticker").alias("symbol"), F.lit(True).alias("still_failed"))
+    return table.join(still, "symbol", "full").fillna(False, ["still_failed"])
 
 
 def sync_delistings(spark: SparkSession, root: str, start: dt.date = DELIST_START, end: dt.date = DELIST_END) -> DataFrame:
@@ -682,4 +686,4 @@ def stream_delisting_sync(spark: SparkSession, root: str) -> DataFrame:
     folder = intake.stream_folder(spark, "delisting-sync")
     return intake.run_delisting_sync(
         spark, f"{root.rstrip('/')}/delisting_feed.parquet", latest_profiles(spark, root), folder
-    )
+    ).select("symbol", "delisting_date")

@@ -49,25 +49,30 @@ def first_copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
+def _implied_total() -> Column:
+    """Shares of the whole company by one holder, from its percent as written."""
+    return F.try_divide(F.col("amount"), F.col("percent") / 100)
+
+
 def _anchor_order() -> Column:
-    valid = (F.col("amount") > 0) & (F.col("stake") > 0)
-    return F.when(valid, F.struct(F.col("stake"), -F.col("pos")))
+    valid = (F.col("amount") > 0) & (F.col("percent") > 0)
+    return F.when(valid, F.struct(F.col("percent"), -F.col("pos")))
 
 
 def implied_total_shares(rows: DataFrame) -> DataFrame:
     """Per symbol, the anchor holder and the implied total share count.
 
     The anchor is the holder with the largest stake among those with a positive
-    amount and stake, the earliest on a tie; total = its amount / its stake.
+    amount and stake, the earliest on a tie; total = its amount / its stake before rounding.
     """
-    anchor = F.max_by(F.struct(F.col("pos").alias("p"), F.try_divide(F.col("amount"), F.col("stake")).alias("t")), _anchor_order())
+    anchor = F.max_by(F.struct(F.col("pos").alias("p"), _implied_total().alias("t")), _anchor_order())
     out = rows.groupBy("symbol").agg(anchor.alias("a"))
     return out.select("symbol", F.col("a.p").alias("anchor_pos"), F.col("a.t").alias("total_shares"))
 
 
 def with_total(rows: DataFrame) -> DataFrame:
     """Add ``total_shares`` to every holder row with one window over the company."""
-    t = F.max_by(F.try_divide(F.col("amount"), F.col("stake")), _anchor_order()).over(Window.partitionBy("symbol"))
+    t = F.max_by(_implied_total(), _anchor_order()).over(Window.partitionBy("symbol"))
     return rows.withColumn("total_shares", t)
 
 

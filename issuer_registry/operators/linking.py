@@ -1,17 +1,17 @@
 """Linking holder and subsidiary names to listed companies.
 
 Exact linking looks up a name's match key in the name index with an equi-join.
-Fuzzy linking scores a name against listed company names by Indel similarity
-of their processed forms and keeps the best candidate at or above a threshold.
-It never forms all name pairs.  A score of at least s bounds the edit distance
-of a pair by (1 - s/100) times their summed length, so the exact search cuts
-each company name into one more segment than its edit budget and joins
-mention substrings to those segments: a qualifying mention keeps one segment
-intact, near its position (the pigeonhole filter used by partition-based
-similarity joins).  The blocked form instead pairs names sharing one of a few
-of their rarest character trigrams and is an approximation.  Surviving pairs
-are checked by length and by Spark's native edit distance before the Python
-score runs.
+Fuzzy linking scores a name against listed company names and keeps the best at or
+above a threshold.  Besides spelling it accepts other word orders and names within
+longer ones; :func:`name_score` says how much each counts.
+
+It never forms all name pairs.  A similarity of at least s bounds the edit distance
+of a pair by (1 - s/100) times their summed length.  So names as written, and with
+their words sorted, are found by what so few edits must leave intact: one of a few
+segments of the company name near its position.  That finds every link.  A quicker
+form takes names that share one of their rarest trigrams and is an approximation.
+Names that contain another are found by the rarest word of the contained one.  Pairs
+are checked by length and by Spark's native edit distance before the Python score runs.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuer_registry.functions.segments import SEGMENT_LIMIT, choose_segments
-from issuer_registry.functions.similarity import similarity
+from issuer_registry.functions.similarity import name_scores, similarity
 from issuer_registry.functions.text import match_key
 from issuer_registry.rules import FUZZY_THRESHOLD, PROFILE_LEGAL_FORMS
 
-# Trigrams per name in the blocked search.  In our measurements five found
-# 96% of the links of the exact search and eight found all of them.
+# Share of the similarity that counts when the words had to be sorted first.
+SORTED_WEIGHT = 0.95
+
+# Rarest trigrams of a name by which the approximate search looks for partners.
 BLOCK_TRIGRAMS = 5
 
 
@@ -55,12 +57,14 @@ def link_exact(mentions: DataFrame, index: DataFrame, name_col: str = "name",
 
 
 def processed(col: Column | str) -> Column:
-    """Name form that is scored: lower-cased, runs of non-alphanumerics to one
-    space, tokens sorted."""
+    """Name form that is scored: lower-cased ASCII words, one space between them."""
     c = F.col(col) if isinstance(col, str) else col
-    spaced = F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", " "))
-    tokens = F.filter(F.split(spaced, " "), lambda t: t != "")
-    return F.array_join(F.array_sort(tokens), " ")
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(c), r"[^\x00-\x7f]+", ""), r"\W+", " "))
+
+
+def sorted_words(processed_name: Column) -> Column:
+    """A processed name with its words in order."""
+    return F.array_join(F.array_sort(F.split(processed_name, " ")), " ")
 
 
 def _trigrams(text: Column) -> Column:
@@ -69,16 +73,16 @@ def _trigrams(text: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda i: F.substring(padded, i, 3)))
 
 
-def _budget(a: Column, b: Column, threshold: int) -> Column:
+def _budget(a: Column, b: Column, threshold: float) -> Column:
     return F.floor((F.length(a) + F.length(b)) * F.lit((100 - threshold) / 100.0)).cast("int")
 
 
-def _lengths_may_reach(a: Column, b: Column, threshold: int) -> Column:
+def _lengths_may_reach(a: Column, b: Column, threshold: float) -> Column:
     """Length test of :func:`_may_reach`, cheap enough to run before deduplication."""
     return F.abs(F.length(a) - F.length(b)) <= _budget(a, b, threshold)
 
 
-def _may_reach(a: Column, b: Column, threshold: int) -> Column:
+def _may_reach(a: Column, b: Column, threshold: float) -> Column:
     """Necessary condition, checked on the JVM, for a pair to score ≥ ``threshold``.
 
     The score allows an Indel distance of at most (1 - threshold/100)(la + lb);
@@ -90,24 +94,47 @@ def _may_reach(a: Column, b: Column, threshold: int) -> Column:
 
 
 def _rarest_grams(names: DataFrame, freq: DataFrame, id_col: str) -> DataFrame:
-    """Per name, its :data:`BLOCK_TRIGRAMS` rarest trigrams among those that
-    occur in some company name (a trigram no company has cannot pair)."""
+    """Per name, its :data:`BLOCK_TRIGRAMS` rarest trigrams among those of company names."""
     g = names.select(id_col, "proc", F.explode(_trigrams(F.col("proc"))).alias("gram"))
-    g = g.join(freq, "gram")
-    ranked = g.groupBy(id_col, "proc").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("grams"))
-    return ranked.select(id_col, "proc", F.explode(F.slice("grams", 1, BLOCK_TRIGRAMS)).alias("g")).select(
-        id_col, "proc", F.col("g.gram").alias("gram")
-    )
-
-
-def _max_budget(length: Column, threshold: int) -> Column:
+    ranked = g.join(freq, "gram").groupBy(id_col, "proc").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("grams"))
+    return ranked.select(id_col, "proc", F.explode(F.slice("grams", 1, BLOCK_TRIGRAMS)["gram"]).alias("gram"))
+
+
+def _trigram_pairs(m: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share one of the rarest trigrams of both names and are near enough in length."""
+    freq = c.select(F.explode(_trigrams(F.col("proc"))).alias("gram")).groupBy("gram").agg(F.count("*").alias("df"))
+    mp = _rarest_grams(m, freq, "mention").withColumnRenamed("proc", "m_proc")
+    cp = _rarest_grams(c, freq, "choice").withColumnRenamed("proc", "c_proc")
+    near = _lengths_may_reach(F.col("m_proc"), F.col("c_proc"), threshold)
+    return mp.join(cp, "gram").where(near).select("mention", "m_proc", "choice", "c_proc").distinct()
+
+
+def _containing_pairs(m: DataFrame, c: DataFrame) -> DataFrame:
+    """Pairs of which one name has all words of the other, found by its rarest word."""
+    names = m.select(F.col("mention").alias("name"), "proc", F.lit(True).alias("mentioned")).union(
+        c.select("choice", "proc", F.lit(False))).where("proc <> ''")
+    words = names.select("*", F.explode(F.array_distinct(F.split("proc", " "))).alias("word"))
+    freq = words.groupBy("word").agg(F.count("*").alias("times"))
+    rarest = words.join(freq, "word").groupBy("name", "proc", "mentioned").agg(F.min_by("word", F.struct("times", "word")).alias("word"))
+    inner, outer = rarest.alias("i"), words.alias("o")
+    pairs = inner.join(outer, (F.col("i.word") == F.col("o.word")) & (F.col("i.mentioned") != F.col("o.mentioned")))
+    short, long = F.col("i.proc"), F.col("o.proc")
+    near = F.greatest(F.length(short), F.length(long)) < 1.5 * F.least(F.length(short), F.length(long))
+    all_words = F.size(F.array_except(F.split(short, " "), F.split(long, " "))) == 0
+    within = F.concat(F.lit(" "), long, F.lit(" ")).contains(F.concat(F.lit(" "), short, F.lit(" ")))
+    found = pairs.where(F.when(near, all_words).otherwise(within & (F.length(long) <= 8 * F.length(short))))
+    return found.select(F.when(F.col("i.mentioned"), F.col("i.name")).otherwise(F.col("o.name")).alias("mention"),
+                        F.when(F.col("i.mentioned"), F.col("o.name")).otherwise(F.col("i.name")).alias("choice"))
+
+
+def _max_budget(length: Column, threshold: float) -> Column:
     """Largest edit budget a name of ``length`` can have with any partner that
     may reach ``threshold`` (the partner is at most length·(200-s)/s long)."""
     other = F.floor(length * F.lit((200.0 - threshold) / threshold))
     return F.floor((length + other) * F.lit((100 - threshold) / 100.0)).cast("int")
 
 
-def max_piece(threshold: int, longest: int = 4096) -> int:
+def max_piece(threshold: float, longest: int = 4096) -> int:
     """Longest segment :func:`_segment_pairs` cuts from any company name.
 
     A name of length n with budget k is cut into k + 1 segments of at most
@@ -143,7 +170,7 @@ def _substrings(text: Column, longest: int) -> Column:
     ))
 
 
-def _segment_pairs(m: DataFrame, c: DataFrame, threshold: int) -> DataFrame:
+def _segment_pairs(m: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
     """Candidate pairs by the pigeonhole principle on edit distance.
 
     A company name with budget k is given k + 1 disjoint segments; a name
@@ -198,31 +225,31 @@ def fuzzy_candidates(mentions: DataFrame, choices: DataFrame, threshold: int,
                      exact_search: bool = True) -> DataFrame:
     """Scored candidate pairs of distinct mention names and company names.
 
-    ``mentions`` has ``mention``; ``choices`` has ``choice`` and ``symbol``.
-    With ``exact_search`` candidates come from the segment filter, which is
-    exact for ``threshold``; otherwise from a few of the rarest trigrams of
-    each name.  Pairs that cannot reach the threshold by length or edit
-    distance are dropped on the JVM before scoring either way; names that are
+    ``mentions`` has ``mention``; ``choices`` has ``choice`` and ``symbol``.  Spelling is
+    searched by segments, or by rare trigrams without ``exact_search``.  Names that are
     empty once processed are never linked.
     """
-    m = mentions.select("mention").distinct().withColumn("proc", processed("mention"))
-    c = choices.select("choice", "symbol").withColumn("proc", processed("choice"))
+    names = mentions.select("mention").distinct().withColumn("proc", processed("mention"))
+    companies = choices.select("choice").withColumn("proc", processed("choice"))
+    pairs = _containing_pairs(names, companies)
+    ordered = sorted_words(F.col("proc"))
+    names_sorted, companies_sorted = names.withColumn("proc", ordered), companies.withColumn("proc", ordered)
     if exact_search:
-        pairs = _segment_pairs(m, c, threshold)
+        # The small allowance keeps rounding from shortening an edit budget.
+        written, turned = threshold - 1e-6, threshold / SORTED_WEIGHT - 1e-6
+        found = [(_segment_pairs(names, companies, written), written),
+                 (_segment_pairs(names_sorted, companies_sorted, turned), turned)]
     else:
-        c_grams = c.select("choice", F.explode(_trigrams(F.col("proc"))).alias("gram"))
-        freq = c_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-        mp = _rarest_grams(m.select("mention", "proc"), freq, "mention").withColumnRenamed("proc", "m_proc")
-        cp = _rarest_grams(c.select("choice", "proc"), freq, "choice").withColumnRenamed("proc", "c_proc")
-        pairs = mp.join(cp, "gram").select("mention", "m_proc", "choice", "c_proc").distinct()
-    nonempty = (F.length("m_proc") > 0) & (F.length("c_proc") > 0)
-    pairs = pairs.where(nonempty & _may_reach(F.col("m_proc"), F.col("c_proc"), threshold))
+        found = [(_trigram_pairs(names_sorted, companies_sorted, threshold), threshold)]
+    for near, least in found:
+        near = near.where((F.length("m_proc") > 0) & (F.length("c_proc") > 0))
+        pairs = pairs.union(near.where(_may_reach(F.col("m_proc"), F.col("c_proc"), least)).select("mention", "choice"))
     # Scoring is CPU work in Python: spread the pairs over tasks explicitly so
     # that adaptive coalescing of the small shuffle does not leave it to one.
     parallel = pairs.sparkSession.sparkContext.defaultParallelism
-    pairs = pairs.repartition(max(parallel, 1) * 2, "mention")
-    scored = pairs.withColumn("score", similarity(F.col("m_proc"), F.col("c_proc")))
-    return scored.join(c.select("choice", "symbol"), "choice")
+    pairs = pairs.distinct().repartition(max(parallel, 1) * 2, "mention")
+    scored = pairs.withColumn("score", name_scores(processed("mention"), processed("choice")))
+    return scored.join(choices.select("choice", "symbol"), "choice")
 
 
 def best_matches(mentions: DataFrame, choices: DataFrame, threshold: int = FUZZY_THRESHOLD,
@@ -253,20 +280,21 @@ def company_choices(latest_stored: DataFrame) -> DataFrame:
     return named.groupBy(F.col("company_name").alias("choice")).agg(F.max("symbol").alias("symbol"))
 
 
-def link_fuzzy(linked: DataFrame, choices: DataFrame, name_col: str = "name", gate_tbk: bool = True,
-               threshold: int = FUZZY_THRESHOLD, exact_search: bool = True) -> DataFrame:
-    """After an exact miss, link to the best company name scoring ≥ ``threshold``.
+def link_fuzzy(linked: DataFrame, best: DataFrame, name_col: str = "name", gate_tbk: bool = True) -> DataFrame:
+    """After an exact miss, link a name to its best match.
 
-    ``linked`` already carries ``linked_symbol`` from :func:`link_exact`.  With
-    ``gate_tbk`` only names containing ``tbk`` (any case) are searched.  Adds
-    ``link_method`` (``exact``, ``fuzzy`` or null) and ``score``.
+    ``linked`` already carries ``linked_symbol`` from :func:`link_exact`; ``best`` comes
+    from :func:`best_matches` over these names.  With ``gate_tbk`` only names containing
+    ``tbk`` (any case) are linked.  Adds ``link_method`` (``exact``, ``fuzzy`` or null)
+    and ``score``.
     """
     miss = F.col("linked_symbol").isNull() & F.col(name_col).isNotNull()
     if gate_tbk:
         miss = miss & F.lower(F.col(name_col)).contains("tbk")
-    mentions = linked.where(miss).select(F.col(name_col).alias("mention"))
-    best = best_matches(mentions, choices, threshold, exact_search)
-    out = linked.join(best, linked[name_col].eqNullSafe(best["mention"]) & miss, "left")
+    # Rows that cannot link get keys of their own, so that no common name fills one task.
+    key = F.when(miss, F.concat(F.lit("="), F.col(name_col))).otherwise(F.xxhash64(*linked.columns[:2]).cast("string"))
+    matches = best.select(F.concat(F.lit("="), F.col("mention")).alias("_name"), "fuzzy_symbol", "score")
+    out = linked.withColumn("_name", key).join(matches, "_name", "left")
     return out.select(
         *[F.col(c) for c in linked.columns if c != "linked_symbol"],
         F.coalesce(F.col("linked_symbol"), F.col("fuzzy_symbol")).alias("linked_symbol"),

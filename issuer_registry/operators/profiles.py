@@ -59,20 +59,15 @@ def project_fields(latest: DataFrame) -> DataFrame:
 def upsert_non_null(stored: DataFrame, incoming: DataFrame, fields, as_of: dt.datetime) -> DataFrame:
     """Merge ``incoming`` into ``stored`` by symbol; a null never overwrites.
 
-    Output: one row per stored or incoming symbol with ``fields``,
-    ``updated_on`` (``as_of`` for incoming symbols) and ``is_new``.
+    Output: one row per stored or incoming symbol with all columns of ``stored``, of
+    which only ``fields`` change, ``updated_on`` (``as_of`` for incoming symbols) and ``is_new``.
     Merging the same input twice gives the same rows.
     """
-    s = stored.select("symbol", *[F.col(c).alias(f"s_{c}") for c in fields], F.col("updated_on").alias("s_updated_on"),
-                      F.lit(True).alias("_stored"))
     i = incoming.select("symbol", *[F.col(c).alias(f"i_{c}") for c in fields], F.lit(True).alias("_incoming"))
-    j = s.join(i, "symbol", "full")
-    return j.select(
-        "symbol",
-        *[F.coalesce(F.col(f"i_{c}"), F.col(f"s_{c}")).alias(c) for c in fields],
-        F.when(F.col("_incoming").isNotNull(), F.lit(as_of).cast("timestamp")).otherwise(F.col("s_updated_on")).alias("updated_on"),
-        F.col("_stored").isNull().alias("is_new"),
-    )
+    j = stored.withColumn("_stored", F.lit(True)).join(i, "symbol", "full")
+    merged = {c: F.coalesce(F.col(f"i_{c}"), F.col(c)) for c in fields}
+    merged["updated_on"] = F.when(F.col("_incoming"), F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_on"))
+    return j.select(*[merged.get(c, F.col(c)).alias(c) for c in stored.columns], F.col("_stored").isNull().alias("is_new"))
 
 
 def upsert_rows(target: DataFrame, rows: DataFrame, key: str = "symbol") -> DataFrame:

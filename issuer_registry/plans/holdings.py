@@ -14,9 +14,10 @@ from issuer_registry import rules
 from issuer_registry.functions import vocab
 from issuer_registry.functions.numbers import parse_share_amount, parse_stake, percent_to_fraction
 from issuer_registry.functions.text import (
-    company_case, company_suffix, staging_match_key, strip_former_names, title_case,
+    company_case, company_suffix, staging_match_key, strip_former_names, title_case, with_suffix,
 )
-from issuer_registry.operators import boards, holders, linking
+from issuer_registry.operators import boards, holders, linking, subsidiaries
+from issuer_registry.runtime import cut_lineage
 from issuer_registry.sources import payloads, stored
 from issuer_registry.sources.stored import HOLDER_FIELDS
 
@@ -25,13 +26,22 @@ HOLDER_ARRAY = f"array<{HOLDER_FIELDS}>"
 
 # ------------------------------------------------------------ profile refresh
 
-def clean_holders_profile(latest: DataFrame, index: DataFrame, choices: DataFrame) -> DataFrame:
+def name_matches(latest: DataFrame, index: DataFrame, choices: DataFrame, exact_search: bool = True) -> DataFrame:
+    """Best company for every holder and subsidiary name without an exact match, in one search."""
+    named = holders.canonical_names(holders.holder_rows(latest)).select(F.explode(F.array("name", "canonical_name")).alias("name"))
+    owners = named.where(F.lower("name").contains("tbk"))
+    names = owners.union(subsidiaries.subsidiary_rows(latest).select("name")).where("name is not null").distinct()
+    missed = linking.link_exact(names, index).where("linked_symbol is null")
+    return cut_lineage(linking.best_matches(missed.select(F.col("name").alias("mention")), choices, exact_search=exact_search), "matches")
+
+
+def clean_holders_profile(latest: DataFrame, index: DataFrame, best: DataFrame) -> DataFrame:
     """Profile-refresh cleaning of each company's holder list.
 
     Identical raw elements keep the first; amounts and stakes are parsed and
     zeros repaired; names and types go through the vocabularies; immaterial
     rows are dropped; names are title-cased; holders on the board take its
-    position as type; names are linked exactly then fuzzily; company-like
+    position as type; names are linked exactly, then by :func:`name_matches`; company-like
     names get company casing; holders are consolidated by lower-cased name
     and type.  Columns: ``symbol``, ``pos``, ``name``, ``type``,
     ``share_amount``, ``share_percentage``, ``linked_symbol``.
@@ -46,7 +56,7 @@ def clean_holders_profile(latest: DataFrame, index: DataFrame, choices: DataFram
         boards.clean_board(latest, "commissioner"),
     ).withColumn("type", F.when(F.col("insider"), F.col("type")).otherwise(F.col("canonical_type")))
     linked = linking.link_exact(labelled, index, "canonical_name")
-    linked = linking.link_fuzzy(linked, choices, "canonical_name", gate_tbk=True)
+    linked = linking.link_fuzzy(linked, best, "canonical_name", gate_tbk=True)
     is_company = F.lower("name").contains("pt")
     named = linked.withColumn("name", F.when(is_company, company_suffix(company_case("name"))).otherwise(F.col("name")))
     return holders.consolidate_by_name_type(named)
@@ -108,7 +118,7 @@ def staging_index(latest_stored: DataFrame) -> DataFrame:
 def clean_holders_staging(latest: DataFrame, latest_stored: DataFrame) -> DataFrame:
     """Staging-variant cleaning of each company's holder list, stakes in percent.
 
-    Names are cleaned and linked by the staging key before the staging
+    Names are cleaned and linked by the staging key, else by the best match, before the staging
     vocabulary; amounts are truncated; zeros are repaired; immaterial rows go;
     types come from the stored board; overallocated companies are rescaled;
     holders sharing an exact name are summed.
@@ -123,6 +133,9 @@ def clean_holders_staging(latest: DataFrame, latest_stored: DataFrame) -> DataFr
     )
     idx = staging_index(latest_stored).select(F.col("key").alias("_k"), F.col("symbol").alias("linked_symbol"))
     rows = rows.withColumn("_k", staging_match_key("clean_name")).join(idx, "_k", "left").drop("_k")
+    missed = rows.where(F.col("linked_symbol").isNull() & F.lower("clean_name").contains("tbk"))
+    best = linking.best_matches(missed.select(F.col("clean_name").alias("mention")), linking.company_choices(latest_stored))
+    rows = linking.link_fuzzy(rows, best, "clean_name").drop("link_method", "score")
     rows = rows.withColumn("name", vocab.holder_name(F.col("clean_name"), rules.STAGING_HOLDER_NAMES)).where(
         F.col("name").isNotNull()
     )
@@ -271,3 +284,16 @@ def dead_letters(payloads_df: DataFrame) -> DataFrame:
         F.when(F.col("none_value"), F.lit("None value detected")).otherwise(F.lit("Failed after maximum attempts")).alias("reason"),
         "attempts",
     )
+
+
+def replay_failed(dead: DataFrame, current: DataFrame, latest_stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fill the shareholders of failed companies from the staging table.
+
+    Returns the next profile table, in which only their ``shareholders`` change, and the
+    failures that remain: those without a staged list, stored or not.
+    """
+    failed = dead.withColumn("symbol", with_suffix("ticker"))
+    staged = current.join(failed, "symbol", "left_semi")
+    table = apply_staged(latest_stored, staged, columns=("shareholders",)).drop("updated")
+    remaining = failed.join(staged.where("holders is not null"), "symbol", "left_anti")
+    return table, remaining.select("ticker", "reason", "attempts")

@@ -17,7 +17,7 @@ from issuer_registry.functions.numbers import plain_decimal
 from issuer_registry.operators import boards, linking, profiles, subsidiaries, universe
 from issuer_registry.plans import holdings
 from issuer_registry.runtime import cut_lineage
-from issuer_registry.rules import FUZZY_THRESHOLD, MIN_FEED_SYMBOLS, RENAME_THRESHOLD
+from issuer_registry.rules import MIN_FEED_SYMBOLS, RENAME_THRESHOLD
 from issuer_registry.sources import feeds, payloads, stored
 
 
@@ -43,12 +43,12 @@ class RefreshResult:
     n_symbols: int
 
 
-def clean_subsidiary_rows(latest: DataFrame, index: DataFrame, choices: DataFrame, glossary: DataFrame) -> DataFrame:
+def clean_subsidiary_rows(latest: DataFrame, index: DataFrame, best: DataFrame, glossary: DataFrame) -> DataFrame:
     """Subsidiaries linked exactly then fuzzily, assets parsed and scaled,
     activities translated and fields canonicalised."""
     rows = subsidiaries.subsidiary_rows(latest)
     rows = linking.link_exact(rows, index)
-    rows = linking.link_fuzzy(rows, choices, gate_tbk=False, threshold=FUZZY_THRESHOLD)
+    rows = linking.link_fuzzy(rows, best, gate_tbk=False)
     rows = subsidiaries.with_assets(rows)
     return subsidiaries.translate(rows, glossary)
 
@@ -66,19 +66,19 @@ def refreshed_rows(latest: DataFrame, latest_st: DataFrame, entries: DataFrame,
     Quarantined companies keep their stored shareholder list.
     """
     index = linking.name_index(latest_st)
-    choices = linking.company_choices(latest_st)
+    best = holdings.name_matches(latest, index, linking.company_choices(latest_st))
     fields = profiles.project_fields(latest).drop("label")
     # A payload without a name says nothing about a renaming: the stored list stays.
     named = fields.where("company_name is not null").select("symbol", F.col("company_name").alias("name"))
     names = universe.track_aliases(latest_st.join(named, "symbol", "left_semi"), named).select("symbol", "alias").unionByName(
         latest_st.join(named, "symbol", "left_anti").select("symbol", "alias"))
-    holders_nested = holdings.nest_holders(holdings.clean_holders_profile(latest, index, choices))
+    holders_nested = holdings.nest_holders(holdings.clean_holders_profile(latest, index, best))
     bad = holdings.quarantine(latest)
     holders_nested = holders_nested.join(bad.select("symbol"), "symbol", "left_anti")
     directors = nest_board(boards.clean_board(latest, "director"), "directors", "affiliated")
     commissioners = nest_board(boards.clean_board(latest, "commissioner"), "commissioners", "independent")
     audit = nest_board(boards.clean_board(latest, "audit"), "audit_committees", None)
-    subs = subsidiaries.nest_subsidiaries(clean_subsidiary_rows(latest, index, choices, glossary))
+    subs = subsidiaries.nest_subsidiaries(clean_subsidiary_rows(latest, index, best, glossary))
     out = fields
     for part in (names, holders_nested, directors, commissioners, audit, subs):
         out = out.join(part, "symbol", "left")

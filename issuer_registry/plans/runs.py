@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuer_registry.plans import delistings, holdings, versions
+from issuer_registry.operators.profiles import CONTACT_FIELDS, project_fields, upsert_non_null
+from issuer_registry.plans import delistings, holdings, pages, versions
 from issuer_registry.plans.profiles import FeedTooSmall, RefreshInputs, export_rows, reconciled_table, refresh_profiles
 from issuer_registry.rules import MIN_FEED_SYMBOLS
 from issuer_registry.sources import feeds, payloads, staged, stored
@@ -147,3 +148,38 @@ def keep_unparsable(profile_payloads: DataFrame, side_root: str, run: str | None
     run = run or versions.run_id()
     bad = payloads.failed_payloads(profile_payloads)
     return versions.write_version(bad, f"{side_root.rstrip('/')}/unparsable", run)
+
+
+def run_payload_upsert(profiles: DataFrame, profile_payloads: DataFrame, as_of: dt.datetime, table_root: str,
+                       side_root: str, run: str | None = None) -> dict[str, str]:
+    """Merge the contact fields of the latest payloads and write the next version, all columns."""
+    latest_st = stored.latest_stored(stored.conform(profiles))
+    incoming = project_fields(payloads.latest_usable(profile_payloads))
+    table = upsert_non_null(latest_st, incoming, list(CONTACT_FIELDS), as_of).drop("is_new")
+    return run_upsert(profiles, table, table_root, side_root, run)
+
+
+def run_page_refresh(profiles: DataFrame, company_pages: DataFrame, profile_payloads: DataFrame, as_of: dt.date,
+                     table_root: str, side_root: str, run: str | None = None) -> dict[str, str]:
+    """Refresh companies without a usable payload from their page and write the next version."""
+    usable = payloads.latest_usable(profile_payloads)
+    table, _ = pages.refresh_from_pages(company_pages, usable, stored.latest_stored(stored.conform(profiles)), as_of)
+    return run_upsert(profiles, table, table_root, side_root, run)
+
+
+def run_missed_delistings(profiles: DataFrame, dates: DataFrame, table_root: str, side_root: str,
+                          run: str | None = None) -> dict[str, str]:
+    """Write the dates of companies that left the exchange unnoticed to the next version."""
+    table = delistings.apply_delistings(stored.latest_stored(stored.conform(profiles)), dates).table
+    return run_upsert(profiles, table, table_root, side_root, run)
+
+
+def run_failure_replay(profiles: DataFrame, profile_payloads: DataFrame, staged_rows: DataFrame, table_root: str,
+                       side_root: str, run: str | None = None) -> dict[str, str]:
+    """Fill the holders of failed companies from the staging table and write what still fails."""
+    run = run or versions.run_id()
+    table, remaining = holdings.replay_failed(
+        holdings.dead_letters(profile_payloads), staged.current_staging(staged_rows), stored.latest_stored(stored.conform(profiles)))
+    failed = f"{side_root.rstrip('/')}/failed/{run}"
+    versions.write_json_records(remaining, failed)
+    return {**run_upsert(profiles, table, table_root, side_root, run), "failed": failed}

@@ -56,9 +56,20 @@ def is_object(doc: Column) -> Column:
     return F.schema_of_variant(doc).startswith("OBJECT")
 
 
+# A variant drops the trailing zeros of a number, but 1500.000 can mean one and a half
+# million here.  So asset values are quoted, and read as the text they were written as.
+_BARE_ASSETS = r'"JumlahAset"(\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
 def parse(payloads: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body), ``is_object``, ``result_count`` and ``has_boards``."""
-    out = payloads.withColumn("doc", F.try_parse_json(F.col("body")))
+    """Add ``doc`` (the parsed body), ``is_object``, ``result_count`` and ``has_boards``.
+
+    An object may repeat a key; its last value counts.  The session setting for that is
+    turned on here, as Spark rejects such objects by default.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body = F.regexp_replace("body", _BARE_ASSETS, r'"JumlahAset"$1"$2"')
+    out = payloads.withColumn("doc", F.try_parse_json(body))
     return (
         out.withColumn("is_object", F.coalesce(is_object(F.col("doc")), F.lit(False)))
         .withColumn("result_count", F.when(F.col("is_object"), result_count(F.col("doc"))))

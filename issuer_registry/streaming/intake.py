@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from issuer_registry.functions.text import with_suffix
 from issuer_registry.operators import history
-from issuer_registry.runtime import checkpoint_root
+from issuer_registry.runtime import checkpoint_root, cut_lineage
 from issuer_registry.sources import feeds, payloads
 
 
@@ -131,13 +131,13 @@ def run_delisting_sync(spark: SparkSession, feed_path: str, latest_stored: DataF
 
     Each batch folds its events into the event table (latest request date,
     then later list position, wins) and writes the next profile table, in
-    which a stored delisting date is never replaced.  Returns the last table:
-    ``symbol`` and ``delisting_date`` for every stored symbol.
+    which a stored delisting date is never replaced and all other columns stay as
+    they are.  Returns the last table.
     """
     stream = file_stream(spark, feed_path, files_per_trigger)
     events_out = f"{folder}/events"
     table_out = f"{folder}/profiles"
-    base = latest_stored.select("symbol", "delisting_date")
+    base = cut_lineage(latest_stored, "sync-stored")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -148,9 +148,8 @@ def run_delisting_sync(spark: SparkSession, feed_path: str, latest_stored: DataF
         best = best.select("symbol", F.col("b.event_date").alias("event_date"), F.col("b.order").alias("order"))
         best.write.mode("overwrite").parquet(f"{events_out}/batch={batch_id}")
         events = s.read.parquet(f"{events_out}/batch={batch_id}")
-        table = base.join(events.select("symbol", "event_date"), "symbol", "left").select(
-            "symbol", F.coalesce("delisting_date", "event_date").alias("delisting_date")
-        )
+        table = base.join(events.select("symbol", "event_date"), "symbol", "left").withColumn(
+            "delisting_date", F.coalesce("delisting_date", "event_date")).drop("event_date")
         table.write.mode("overwrite").parquet(f"{table_out}/batch={batch_id}")
 
     q = (

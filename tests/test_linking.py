@@ -6,15 +6,14 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from issuer_registry.functions.similarity import indel_ratio
+from issuer_registry.functions.similarity import name_score
 from issuer_registry.operators import linking
 
 
 def processed(s):
     import re
 
-    tokens = re.sub(r"[^\w]+|_", " ", s.lower()).split()
-    return " ".join(sorted(tokens))
+    return " ".join(re.sub(r"\W+", " ", s.lower()).split())
 
 
 def test_exact_search_equals_brute_force(spark):
@@ -29,7 +28,7 @@ def test_exact_search_equals_brute_force(spark):
 
     want = {}
     for x in mentions:
-        scored = [(indel_ratio(processed(x), processed(c)), f"S{i}") for i, c in enumerate(companies)]
+        scored = [(name_score(processed(x), processed(c)), f"S{i}") for i, c in enumerate(companies)]
         best = max((s for s in scored if s[0] >= 90), key=lambda s: (s[0], [-ord(ch) for ch in s[1]]), default=None)
         if best:
             want[x] = min(sym for score, sym in scored if score == best[0])
@@ -87,7 +86,7 @@ def test_exact_search_equals_all_pairs_on_tables(spark, tables):
     for name, mp in m:
         if not mp:
             continue
-        scored = [(indel_ratio(mp, cp), sym) for sym, cp in c if cp]
+        scored = [(name_score(mp, cp), sym) for sym, cp in c if cp]
         ok = [x for x in scored if x[0] >= 90]
         if ok:
             top = max(s for s, _ in ok)
