@@ -98,7 +98,7 @@ def canonical_holder_names(spark: SparkSession, root: str) -> DataFrame:
 
 def label_insiders(spark: SparkSession, root: str) -> DataFrame:
     """Holder types from the board of the same payload."""
-    latest = latest_payloads(spark, root)
+    latest = cut_lineage(latest_payloads(spark, root), "latest-payloads")
     r = holders.holder_rows(latest)
     out = holders.label_insiders(r, boards.clean_board(latest, "director"), boards.clean_board(latest, "commissioner"))
     return out.select("symbol", "pos", "type", "insider")
@@ -133,20 +133,20 @@ def consolidate_holders_s(spark: SparkSession, root: str) -> DataFrame:
 
 def public_float(spark: SparkSession, root: str) -> DataFrame:
     """Stake held by the public per company."""
-    latest = latest_payloads(spark, root)
+    latest = cut_lineage(latest_payloads(spark, root), "latest-payloads")
     return holders.public_float(latest, holders.holder_rows(latest))
 
 
 def insider_ownership(spark: SparkSession, root: str) -> DataFrame:
     """Stake held by each company's own directors and commissioners."""
-    latest = latest_payloads(spark, root)
+    latest = cut_lineage(latest_payloads(spark, root), "latest-payloads")
     names = boards.board_names(latest).select("symbol", F.lower("name").alias("lname"))
     return holders.insider_ownership(latest, holders.holder_rows(latest), names)
 
 
 def holder_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Largest holder and combined stake of holders above 5% per company."""
-    latest = latest_payloads(spark, root)
+    latest = cut_lineage(latest_payloads(spark, root), "latest-payloads")
     return holders.holder_concentration(latest, holders.holder_rows(latest))
 
 
@@ -356,7 +356,8 @@ def changed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows an incremental run rewrites: vanished and refreshed symbols."""
     active = stored.active_symbols(latest_profiles(spark, root))
     gone = universe.vanished(active, feeds.feed_symbols(_feed(spark, root)))
-    return universe.changed_rows(gone, _scope(spark, root), latest_payloads(spark, root))
+    scope = cut_lineage(_scope(spark, root), "changed-scope")
+    return universe.changed_rows(gone, scope, payloads.latest_usable(read_table(spark, root, "profile_payloads"), scope))
 
 
 def track_aliases(spark: SparkSession, root: str) -> DataFrame:
@@ -547,8 +548,6 @@ def ultimate_listed_owner(spark: SparkSession, root: str) -> DataFrame:
     return ownership.ultimate_owner(latest.select("symbol"), edges)
 
 
-
-
 # ---------------------------------------------------------------- composite jobs
 
 def refresh_inputs(spark: SparkSession, root: str) -> plan_profiles.RefreshInputs:
@@ -615,7 +614,7 @@ def consolidate_holders_p(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_uncleaned(spark: SparkSession, root: str) -> DataFrame:
     """Companies whose raw shareholder list cannot be cleaned."""
-    return plan_holdings.quarantine(latest_payloads(spark, root))
+    return plan_holdings.quarantine(cut_lineage(latest_payloads(spark, root), "latest-payloads"))
 
 
 def dead_letter_symbols(spark: SparkSession, root: str) -> DataFrame:

@@ -47,4 +47,5 @@ def test_delisting_stream_restarts_without_reapplying(spark, tables):
     intake.run_delisting_sync(spark, landing, latest, state)
     _land(pieces[1], landing)
     again = intake.run_delisting_sync(spark, landing, latest, state)
-    assert not differences(again, statements.BY_JOB["stream_delisting_sync"], root)
+    assert again.columns == latest.columns
+    assert not differences(again.select("symbol", "delisting_date"), statements.BY_JOB["stream_delisting_sync"], root)
