@@ -1,9 +1,11 @@
 """Conversations rebuilt from messages that quote each other.
 
 Quoted lines carry one mark for each time they were quoted.  The sentences of every
-level are normalised and hashed, and so are those that a message itself adds.  A
-quoted sentence leads to the message that wrote it first, and the message that a
-reply quotes most becomes its parent.
+level are normalised and hashed, and so are those that a message itself adds.  An
+original holds what a reply quotes one level further out.  The rarest sentences of a
+quotation lead to the messages that can be its original, and the one that holds most
+of the whole quotation becomes the parent.  So a notice that many messages end with
+leads nowhere by itself, but still counts where messages are compared.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuer_registry.runtime import cut_lineage
@@ -21,6 +23,10 @@ from issuer_registry.runtime import cut_lineage
 _LEVEL = re.compile(r"^(?:[ \t]*>)+")
 _SENTENCE = re.compile(r"(?<=[.!?:])\s+")
 
+#: Every quoted sentence that at most so many different messages hold is followed; if there is none, the rarest.
+FEW_HOLDERS = 4
+_PARTS = "array<struct<level: int, hash: long, length: int>>"
+
 
 def parse_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
     """A message's own text, and its passages with their quote level (0: its own).
@@ -41,16 +47,55 @@ def parse_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
     return re.sub(r"\n{3,}", "\n\n", own).strip(), [(level, "\n".join(lines)) for level, lines in levels]
 
 
+def _digest(parts: list[tuple[int, int, int]]) -> int | None:
+    return xxhash.xxh64_intdigest(repr(parts)) - (1 << 63) if parts else None
+
+
 def _sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Own text and sentences of every message, with digests of all sentences and of the quoted ones."""
+    kind = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("length", pa.int32())]))
     for batch in batches:
-        own, parts = [], []
+        own, contents, quotations, parts = [], [], [], []
         for text in batch["text"].to_pylist():
             left, passages = parse_quotes(text or "")
+            found = sorted({(level, xxhash.xxh64_intdigest(s) - (1 << 63), len(s))
+                            for level, passage in passages for s in _SENTENCE.split(" ".join(passage.lower().split())) if s})
             own.append(left)
-            parts.append([{"level": level, "hash": xxhash.xxh64_intdigest(s) - (1 << 63), "length": len(s)}
-                          for level, passage in passages for s in _SENTENCE.split(" ".join(passage.lower().split())) if s])
-        kind = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("length", pa.int32())]))
-        yield pa.RecordBatch.from_arrays([batch["id"], batch["sent"], pa.array(own, pa.string()), pa.array(parts, kind)], ["id", "sent", "text", "parts"])
+            contents.append(_digest(found))
+            quotations.append(_digest([x for x in found if x[0]]))
+            parts.append([{"level": level, "hash": key, "length": length} for level, key, length in found])
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], batch["sent"], pa.array(own, pa.string()), pa.array(contents, pa.int64()), pa.array(quotations, pa.int64()), pa.array(parts, kind)],
+            ["id", "sent", "text", "content", "quotation", "parts"])
+
+
+def _parents(parsed: DataFrame) -> DataFrame:
+    """``id`` and ``parent`` of every message that quotes an earlier one.
+
+    Equal messages are searched for once, by the earliest of them, and equal quotations
+    are looked up once, however many replies have them.
+    """
+    sent = F.struct("sent", "id")
+    contents = parsed.where("content is not null").groupBy("content").agg(F.min(sent).alias("first"), F.first("parts").alias("parts"))
+    held = cut_lineage(contents.select("content", "first", F.inline("parts")), "held")
+    replies = parsed.where("quotation is not null")
+    quotations = replies.groupBy("quotation").agg(F.max(sent).alias("last"), F.first("parts").alias("parts"))
+    quoted = cut_lineage(quotations.select("quotation", "last", F.inline("parts")).where("level > 0"), "quoted")
+
+    # A message that was quoted ``up`` times has each sentence so many levels further out.
+    sought = quoted.select("quotation", "last", "hash", F.explode(F.sequence(F.lit(1), "level")).alias("up"), "level").withColumn("level", F.col("level") - F.col("up"))
+    sought = sought.join(held.groupBy("level", "hash").agg(F.count("*").alias("holders")), ["level", "hash"])
+    fewest = F.min("holders").over(Window.partitionBy("quotation"))
+    sought = sought.withColumn("fewest", fewest).where(F.col("holders") <= F.greatest("fewest", F.lit(FEW_HOLDERS)))
+    pairs = sought.join(held, ["level", "hash"]).where(F.col("first") < F.col("last")).select("quotation", "up", "content").distinct()
+
+    compared = pairs.join(quoted.drop("last"), "quotation").where("level >= up").withColumn("own", F.col("level") == F.col("up"))
+    compared = compared.withColumn("level", F.col("level") - F.col("up")).join(held.drop("length"), ["content", "level", "hash"])
+    scores = compared.groupBy("quotation", "up", "content", "first").agg(F.sum("length").alias("length"), F.max("own").alias("own")).where("own")
+    # Of those that hold equally much, only the earliest counts; a reply takes the best that was sent before it.
+    best = scores.groupBy("quotation", "length", "up").agg(F.min("first").alias("first"))
+    found = replies.select("id", "sent", "quotation").join(best, "quotation").where(F.col("first") < sent)
+    return found.groupBy("id").agg(F.min(F.struct(-F.col("length"), "up", "first"))["first"]["id"].alias("parent"))
 
 
 def reply_threads(messages: DataFrame, id_column: str = "message_id", sent_column: str = "sent", text_column: str = "text") -> DataFrame:
@@ -59,21 +104,18 @@ def reply_threads(messages: DataFrame, id_column: str = "message_id", sent_colum
     Ids and ``sent``, a number that grows with time, are integers.  Returns one row per
     message: ``id``, ``thread`` (id of the message that began the conversation), ``parent``
     (null for that one), ``depth`` (replies since then), ``sent`` and ``text`` without
-    quotations; by thread, depth and sent, a conversation reads in reply order.  A quotation
-    counts only if an earlier message holds it; a message that quotes nothing known begins a
+    quotations; by thread, depth and sent, a conversation reads in reply order.  The parent is
+    the earlier message that holds most of the quotation, words of its own among it; the
+    earliest one if several hold as much.  A message that quotes nothing known begins a
     conversation of its own, as do null and empty ones.  Rows without an id are left out; of
     rows with the same id, the one sent last counts.
     """
     rows = messages.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(sent_column).cast("long"), F.lit(0)).alias("sent"), F.col(text_column).cast("string").alias("text"))
     rows = rows.groupBy("id").agg(F.max(F.struct("sent", "text")).alias("m")).select("id", "m.sent", "m.text")
-    parsed = cut_lineage(rows.mapInArrow(_sentences, "id long, sent long, text string, parts array<struct<level: int, hash: long, length: int>>"), "messages")
+    parsed = cut_lineage(rows.mapInArrow(_sentences, f"id long, sent long, text string, content long, quotation long, parts {_PARTS}"), "messages")
 
-    parts = parsed.select("id", "sent", F.inline("parts"))
-    wrote = parts.where("level = 0").groupBy("hash").agg(F.min(F.struct("sent", "id")).alias("first"))
-    quoted = parts.where("level > 0").join(wrote, "hash").where(F.col("first") < F.struct("sent", "id"))
-    quoted = quoted.groupBy("id", "level", "first").agg(F.sum("length").alias("length"))
-    parents = quoted.groupBy("id").agg(F.max(F.struct(-F.col("level"), "length", "first"))["first"]["id"].alias("parent"))
+    parents = cut_lineage(_parents(parsed), "parents")
 
     # Each round doubles how far a reply sees towards the beginning of its conversation.
     threads = cut_lineage(parents.select("id", F.col("parent").alias("thread"), F.lit(1).cast("long").alias("depth"), F.lit(True).alias("moved")), "threads")

@@ -235,6 +235,27 @@ def test_threads_from_quotations(spark):
                    13: (13, None, 0, "Unrelated words."), 14: (14, None, 0, ""), 15: (15, None, 0, "An answer.")}
 
 
+def test_threads_of_messages_that_share_a_notice(spark):
+    notice = "This message is meant only for the people it was sent to, and whoever else gets it should delete it and tell the sender."
+    mark = lambda text: "\n".join("> " + line for line in text.split("\n"))
+    rows, want = [], {}
+    for thread in range(12):
+        # Answers are short and alike, so only what they quote tells them apart.
+        texts = [f"Question number {thread}, for all.", "Yes.", f"Good, {thread}.", "Thanks."]
+        above = ""
+        for turn, text in enumerate(texts):
+            i = thread * 10 + turn
+            whole = f"{text}\n{notice}" + (f"\n\nAnn wrote:\n{mark(above)}" if turn else "")
+            rows.append((i, turn * 100 + thread, whole))
+            want[i] = (thread * 10, i - 1 if turn else None, turn)
+            above = whole
+    # The message between these two is missing.
+    rows.append((900, 900, f"Fine.\n{notice}\n\nBob wrote:\n> Never stored, this one.\n> Ann wrote:\n{mark(mark(rows[20][2]))}"))
+    want[900] = (50, 50, 1)
+    got = {r.id: (r.thread, r.parent, r.depth) for r in quotes.reply_threads(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()}
+    assert got == want
+
+
 def test_empty_tables(spark, tmp_path):
     docs = frame(spark, [(1, "x")]).where("doc_id < 0")
     assert jaccard.similar_documents(docs).count() == passages.remove_repeats(docs).count() == passages.without_repeats(docs).count() == 0
