@@ -2,8 +2,9 @@
 
 Every paragraph passes points for its length and its commas to the elements around
 it, less the further away they are.  An element's points are discounted by the share
-of its text that stands in links.  The best element and those of its siblings that
-look like it are the article; menus, adverts, comments and the like inside it go.
+of its text that stands in links.  The article is the whole ``article`` or ``main``
+element around the best element; on pages without one, it is the best element and those
+of its siblings that look like it.  Menus, adverts, comments and the like inside it go.
 """
 
 from __future__ import annotations
@@ -115,15 +116,19 @@ def main_text(html: str) -> str:
         size[tree.parent[i]] += size[i]
         in_links[tree.parent[i]] += in_links[i]
         holds_article[tree.parent[i]] |= holds_article[i]
-    out, inside = [False] * count, [t in ("article", "main") for t in tree.tag]
+    #: The outermost article around each element, else the outermost main element, else 0.
+    out, whole = [False] * count, [0] * count
     for i in range(1, count):
         parent, tag = tree.parent[i], tree.tag[i]
-        inside[i] |= inside[parent]
+        whole[i] = whole[parent]
+        if tag == "article" and tree.tag[whole[i]] != "article" or tag == "main" and not whole[i]:
+            whole[i] = i
         # A page-wide wrapper may carry such a word too; it is kept for the article in it.
-        wrapper = tag in ("body", "article", "main") or holds_article[i] or size[i] > 0.6 * size[0] and tag not in ("header", "footer")
+        reply = tag == "article" and whole[i] != i and size[i] < 0.5 * size[whole[i]]
+        wrapper = not reply and (tag in ("body", "article", "main") or holds_article[i]) or size[i] > 0.6 * size[0] and tag not in ("header", "footer")
         out[i] = out[parent] or tag in _NOT_TEXT and not (tag == "form" and holds_article[i]) or (
-            tag == "header" and not inside[i]) or tree.around[i] and not wrapper or (
-            tag in ("ul", "ol", "dl", "table") and in_links[i] > 0.6 * size[i])
+            tag == "header" and not whole[i]) or tree.around[i] and not wrapper or (
+            tag in ("ul", "ol", "dl", "table") and not whole[i] and in_links[i] > 0.6 * size[i])
     points = [0.0] * count
     for element, text, length, linked in tree.blocks:
         if not out[element]:
@@ -136,10 +141,12 @@ def main_text(html: str) -> str:
     best = max(range(count), key=scores.__getitem__)
     if scores[best] <= 0:
         return ""
+    best = whole[best] or best
+    alone = whole[best] > 0
     kept = [False] * count
     for i in range(count):
-        kept[i] = i == best or i > 0 and (kept[tree.parent[i]] or tree.parent[i] == tree.parent[best] and best > 0 and (
-            scores[i] >= 0.3 * scores[best] or tree.tag[i] in _PARAGRAPHS and in_links[i] < 0.3 * size[i]))
+        kept[i] = i == best or i > 0 and (kept[tree.parent[i]] or tree.parent[i] == tree.parent[best] and best > 0 and not alone and (
+            scores[i] >= 0.3 * scores[best] or (tree.tag[i] in _PARAGRAPHS or tree.tag[i] == "section") and in_links[i] < 0.3 * size[i]))
     return "\n".join(text for element, text, _, _ in tree.blocks if kept[element] and not out[element])
 
 

@@ -225,6 +225,17 @@ def test_article_text(spark):
     assert (got[2], got[3], got[4], got[5], got[6]) == ("", "", "", "plain words, no markup", "open tags everywhere")
 
 
+def test_articles_keep_short_sections_and_lists_of_links():
+    long = "".join(f"<p>Paragraph {i}, which is long, has commas, and goes on for quite a while.</p>" for i in range(9))
+    parts = f"<section><h2>Begin</h2>{long}</section><section><p>The end.</p></section>"
+    links = "<ul><li><a href='a'>First source</a></li><li><a href='b'>Second source</a></li></ul>"
+    reply = "<article class='comment'><p>A reader says, at length, that this is wrong.</p></article>"
+    for tag in ("article", "main"):
+        found = html_text.main_text(f"<body>{links}<{tag}>{parts}{links}{reply if tag == 'article' else ''}</{tag}>{links}</body>").split("\n")
+        assert found[0] == "Begin" and found[10:] == ["The end.", "First source", "Second source"]
+    assert html_text.main_text(f"<body>{links}<div>{parts}</div></body>").split("\n")[10:] == ["The end."]
+
+
 def test_threads_from_quotations(spark):
     rows = [(10, 1, "Shall we meet on Monday? I have time."), (11, 2, "Ann wrote:\n> Shall we meet on Monday?\n> I have time.\n\nMonday is fine."),
             (12, 3, "Bob wrote:\n> Ann wrote:\n> > Shall we meet on Monday?\n> monday   is FINE.\n\nGood, see you."), (13, 4, "Unrelated words."),
