@@ -8,8 +8,9 @@ longer ones; :func:`name_score` says how much each counts.
 It never forms all name pairs.  A similarity of at least s bounds the edit distance
 of a pair by (1 - s/100) times their summed length.  So names as written, and with
 their words sorted, are found by what so few edits must leave intact: one of a few
-segments of the company name near its position.  That finds every link.  A quicker
-form takes names that share one of their rarest trigrams and is an approximation.
+segments of the company name near its position.  Another form takes names that share
+one of their rarest trigrams, as many as the edits can destroy and one more.  Both find
+every link.
 Names that contain another are found by the rarest word of the contained one.  Pairs
 are checked by length and by Spark's native edit distance before the Python score runs.
 """
@@ -27,9 +28,6 @@ from issuer_registry.rules import FUZZY_THRESHOLD, PROFILE_LEGAL_FORMS
 # Share of the similarity that counts when the words had to be sorted first.
 SORTED_WEIGHT = 0.95
 
-# Rarest trigrams of a name by which the approximate search looks for partners.
-BLOCK_TRIGRAMS = 5
-
 
 def name_index(latest_stored: DataFrame, legal_forms=PROFILE_LEGAL_FORMS) -> DataFrame:
     """Match key → listed symbol.  The highest symbol wins a key collision.
@@ -67,10 +65,12 @@ def sorted_words(processed_name: Column) -> Column:
     return F.array_join(F.array_sort(F.split(processed_name, " ")), " ")
 
 
-def _trigrams(text: Column) -> Column:
-    """Distinct trigrams of the text padded with two spaces each side."""
-    padded = F.concat(F.lit("  "), text, F.lit("  "))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda i: F.substring(padded, i, 3)))
+def _trigrams(names: DataFrame, id_col: str) -> DataFrame:
+    """Trigrams of each name padded with two spaces each side; repeated ones are numbered."""
+    padded = F.concat(F.lit("  "), F.col("proc"), F.lit("  "))
+    grams = F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda i: F.substring(padded, i, 3))
+    times = names.select(id_col, "proc", F.explode(grams).alias("gram")).groupBy(id_col, "proc", "gram").agg(F.count("*").alias("times"))
+    return times.select(id_col, "proc", "gram", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("nth"))
 
 
 def _budget(a: Column, b: Column, threshold: float) -> Column:
@@ -93,20 +93,28 @@ def _may_reach(a: Column, b: Column, threshold: float) -> Column:
     return _lengths_may_reach(a, b, threshold) & (F.levenshtein(a, b) <= budget)
 
 
-def _rarest_grams(names: DataFrame, freq: DataFrame, id_col: str) -> DataFrame:
-    """Per name, its :data:`BLOCK_TRIGRAMS` rarest trigrams among those of company names."""
-    g = names.select(id_col, "proc", F.explode(_trigrams(F.col("proc"))).alias("gram"))
-    ranked = g.join(freq, "gram").groupBy(id_col, "proc").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("grams"))
-    return ranked.select(id_col, "proc", F.explode(F.slice("grams", 1, BLOCK_TRIGRAMS)["gram"]).alias("gram"))
+def _rarest_grams(grams: DataFrame, freq: DataFrame, id_col: str, threshold: float) -> DataFrame:
+    """Per name, one more of its rarest trigrams than the edits to any partner can destroy.
+
+    A removed character destroys three trigrams of a name and an added one two.  Most go
+    when all edits remove characters or all add them, which the lengths then limit.
+    """
+    slack = (100 - threshold) / 100.0
+    share = max(6 * slack / (1 + slack), 4 * slack / (1 - slack))
+    ranked = grams.join(freq, ["gram", "nth"], "left").groupBy(id_col, "proc").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "gram", "nth"))).alias("grams"))
+    most = F.floor(F.length("proc") * F.lit(share) + F.lit(1e-6)).cast("int") + 1
+    return ranked.select(id_col, "proc", F.inline(F.slice("grams", F.lit(1), most))).drop("df")
 
 
 def _trigram_pairs(m: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
     """Pairs that share one of the rarest trigrams of both names and are near enough in length."""
-    freq = c.select(F.explode(_trigrams(F.col("proc"))).alias("gram")).groupBy("gram").agg(F.count("*").alias("df"))
-    mp = _rarest_grams(m, freq, "mention").withColumnRenamed("proc", "m_proc")
-    cp = _rarest_grams(c, freq, "choice").withColumnRenamed("proc", "c_proc")
+    of_choices = _trigrams(c, "choice")
+    freq = of_choices.groupBy("gram", "nth").agg(F.count("*").alias("df"))
+    mp = _rarest_grams(_trigrams(m, "mention"), freq, "mention", threshold).withColumnRenamed("proc", "m_proc")
+    cp = _rarest_grams(of_choices, freq, "choice", threshold).withColumnRenamed("proc", "c_proc")
     near = _lengths_may_reach(F.col("m_proc"), F.col("c_proc"), threshold)
-    return mp.join(cp, "gram").where(near).select("mention", "m_proc", "choice", "c_proc").distinct()
+    return mp.join(cp, ["gram", "nth"]).where(near).select("mention", "m_proc", "choice", "c_proc").distinct()
 
 
 def _containing_pairs(m: DataFrame, c: DataFrame) -> DataFrame:
@@ -234,13 +242,10 @@ def fuzzy_candidates(mentions: DataFrame, choices: DataFrame, threshold: int,
     pairs = _containing_pairs(names, companies)
     ordered = sorted_words(F.col("proc"))
     names_sorted, companies_sorted = names.withColumn("proc", ordered), companies.withColumn("proc", ordered)
-    if exact_search:
-        # The small allowance keeps rounding from shortening an edit budget.
-        written, turned = threshold - 1e-6, threshold / SORTED_WEIGHT - 1e-6
-        found = [(_segment_pairs(names, companies, written), written),
-                 (_segment_pairs(names_sorted, companies_sorted, turned), turned)]
-    else:
-        found = [(_trigram_pairs(names_sorted, companies_sorted, threshold), threshold)]
+    search = _segment_pairs if exact_search else _trigram_pairs
+    # The small allowance keeps rounding from shortening an edit budget.
+    written, turned = threshold - 1e-6, threshold / SORTED_WEIGHT - 1e-6
+    found = [(search(names, companies, written), written), (search(names_sorted, companies_sorted, turned), turned)]
     for near, least in found:
         near = near.where((F.length("m_proc") > 0) & (F.length("c_proc") > 0))
         pairs = pairs.union(near.where(_may_reach(F.col("m_proc"), F.col("c_proc"), least)).select("mention", "choice"))

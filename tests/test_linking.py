@@ -118,3 +118,21 @@ def test_rarest_segments_are_disjoint_and_cheapest():
             if all(combo[i][0] + combo[i][1] - 1 < combo[i + 1][0] for i in range(parts - 1))
         )
         assert total == best
+
+
+def test_blocked_search_finds_all_links_of_exact(spark):
+    import random
+
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdeiou") for _ in range(rng.randint(3, 9)))
+    names = [f"PT {word()} {word()} {word()} Tbk" for _ in range(150)]
+    edited = []
+    for name in names * 3:
+        letters = list(name)
+        for _ in range(rng.randint(1, 3)):
+            letters[rng.randrange(3, len(letters))] = rng.choice("xyzabc")
+        edited.append("".join(letters))
+    choices = spark.createDataFrame([(n, f"S{i}") for i, n in enumerate(names)], "choice string, symbol string")
+    mentions = spark.createDataFrame([(n,) for n in edited], "mention string")
+    found = [{tuple(r) for r in linking.best_matches(mentions, choices, 90, exact_search=e).collect()} for e in (True, False)]
+    assert found[0] == found[1] and len(found[0]) > 200
