@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuer_registry.llm import bpe, decontamination, html_text, jaccard, language, neighbours, passages, quality, warc
+from issuer_registry.llm import bpe, decontamination, filter_audit, html_text, jaccard, language, neighbours, passages, quality, warc
 from issuer_registry.runtime import checkpoint_root
 from issuer_registry.sources.tables import read_table
 
@@ -92,3 +92,10 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The article of every page without what surrounds it."""
     pages = html_text.extract_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in every order, by language, and the good and toxic documents among it."""
+    tested = filter_audit.apply_filters(read_table(spark, root, "documents"))
+    labels = read_table(spark, root, "labels").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_orders(tested, labels)
