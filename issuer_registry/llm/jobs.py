@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuer_registry.llm import bpe, decontamination, filter_audit, html_text, jaccard, language, neighbours, passages, quality, warc
+from issuer_registry.llm import bpe, decontamination, filter_audit, html_text, jaccard, language, neighbours, passages, personal_data, quality, warc
 from issuer_registry.runtime import checkpoint_root
 from issuer_registry.sources.tables import read_table
 
@@ -99,3 +99,15 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     tested = filter_audit.apply_filters(read_table(spark, root, "documents"))
     labels = read_table(spark, root, "labels").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
     return filter_audit.audit_orders(tested, labels)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and places of what patterns find, and all places with those that the tagger adds."""
+    docs = read_table(spark, root, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    order = lambda s: F.array_position(F.lit(list(personal_data.KINDS)), s["kind"])
+    count = lambda kind: F.size(F.filter("matched", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    # Tagged spans never overlap matched ones, so the start alone orders them; those of one start stay in the order of their kinds.
+    every = F.array_sort(F.concat("matched", "tagged"), lambda a, b: F.when(a["start"] == b["start"], order(a) - order(b)).otherwise(F.signum(a["start"] - b["start"])).cast("int"))
+    return found.select(F.col("id").alias("doc_id"), *map(count, personal_data.KINDS), F.sha2(listed("matched"), 256).alias("base_sha256"), listed(every).alias("spans"))
