@@ -18,11 +18,12 @@ from issuer_registry.functions.text import company_case, company_suffix
 from issuer_registry.functions.text import strip_former_names as strip_former
 from issuer_registry.operators import boards, history, holders, linking, ownership, profiles, subsidiaries, universe
 from issuer_registry.rules import MIN_FEED_SYMBOLS, RENAME_THRESHOLD
-from issuer_registry.sources import feeds, html, payloads, staged, stored
+from issuer_registry.sources import feeds, html, payloads, staged, stored, uncleaned
 from issuer_registry.plans import delistings as plan_delistings
 from issuer_registry.plans import holdings as plan_holdings
 from issuer_registry.plans import pages as plan_pages
 from issuer_registry.plans import profiles as plan_profiles
+from issuer_registry.plans import recovery
 from issuer_registry.runtime import cut_lineage
 from issuer_registry.sources.tables import read_table
 from issuer_registry.streaming import intake
@@ -686,3 +687,10 @@ def stream_delisting_sync(spark: SparkSession, root: str) -> DataFrame:
     return intake.run_delisting_sync(
         spark, f"{root.rstrip('/')}/delisting_feed.parquet", latest_profiles(spark, root), folder
     ).select("symbol", "delisting_date")
+
+
+def recover_uncleaned_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Holders of the lists that refreshes set aside: raw ones repaired, cleaned ones as they were."""
+    current = uncleaned.current_lists(read_table(spark, root, "uncleaned_holdings"))
+    return recovery.recovered_holders(current).select(
+        "symbol", "pos", "name", "share_amount", "share_percentage", "linked_symbol", "cleaned")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuer_registry.operators.profiles import CONTACT_FIELDS, project_fields, upsert_non_null
-from issuer_registry.plans import delistings, holdings, pages, versions
+from issuer_registry.plans import delistings, holdings, pages, recovery, versions
 from issuer_registry.plans.profiles import FeedTooSmall, RefreshInputs, export_rows, reconciled_table, refresh_profiles
 from issuer_registry.rules import MIN_FEED_SYMBOLS
 from issuer_registry.sources import feeds, payloads, staged, stored
@@ -183,3 +183,12 @@ def run_failure_replay(profiles: DataFrame, profile_payloads: DataFrame, staged_
     failed = f"{side_root.rstrip('/')}/failed/{run}"
     versions.write_json_records(remaining, failed)
     return {**run_upsert(profiles, table, table_root, side_root, run), "failed": failed}
+
+
+def run_holdings_recovery(profiles: DataFrame, saved: DataFrame, table_root: str, side_root: str,
+                          run: str | None = None) -> dict[str, str]:
+    """Return shareholder lists that were set aside to the next table version and write those that stay aside."""
+    run = run or versions.run_id()
+    table, aside = recovery.recover_holdings(saved, stored.latest_stored(stored.conform(profiles)))
+    aside_path = versions.write_version(aside, f"{side_root.rstrip('/')}/uncleaned", run)
+    return {**run_upsert(profiles, table, table_root, side_root, run), "aside": aside_path}

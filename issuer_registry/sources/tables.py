@@ -16,6 +16,7 @@ TABLES = (
     "rename_exemptions",
     "listing_pages",
     "repeat_fetches",
+    "uncleaned_holdings",
 )
 
 

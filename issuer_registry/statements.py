@@ -513,7 +513,51 @@ FROM stored s LEFT JOIN cells c USING (symbol) LEFT JOIN kept_n k USING (symbol)
 
 
 # Job name -> statement of its result.
+# Lists set aside, with cleaned and raw holders side by side.
+RECOVER_UNCLEANED_HOLDINGS = f"""
+WITH lists AS (
+  SELECT symbol, CASE WHEN json_valid(shareholders) THEN shareholders END AS body FROM uncleaned_holdings
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY saved_at DESC, save_id DESC) = 1
+),
+arrays AS (SELECT symbol, json_extract(body, '$[*]') AS arr FROM lists WHERE json_type(body) = 'ARRAY'),
+elements AS (
+  SELECT symbol, CAST(i - 1 AS INTEGER) AS pos, arr[i] AS e FROM arrays, range(1, len(arr) + 1) t(i)
+  WHERE json_type(arr[i]) <> 'NULL'
+),
+fields AS (
+  SELECT symbol, pos, e->>'$.name' AS name, e->>'$.type' AS type, e->>'$.share_amount' AS share_amount,
+    e->>'$.share_percentage' AS share_percentage, e->>'$.symbol' AS linked_symbol,
+    e->>'$.share_amount_new' AS amount_text, e->>'$.share_percentage_new' AS stake_text
+  FROM elements
+),
+firsts AS (
+  SELECT * FROM fields
+  QUALIFY row_number() OVER (PARTITION BY symbol, name, type, share_amount, share_percentage, linked_symbol, amount_text, stake_text ORDER BY pos) = 1
+),
+raw AS (
+  SELECT symbol, pos, {_strip("name")} AS name, {_amount("coalesce(amount_text, '0')")} AS amount, {_stake("coalesce(stake_text, '0')")} AS stake,
+    CAST({_number("replace(coalesce(stake_text, '0'), '%', '')")} AS DOUBLE) AS percent
+  FROM firsts WHERE share_amount IS NULL
+),
+anchors AS (
+  SELECT symbol, amount / (percent / 100) AS total FROM raw WHERE amount > 0 AND percent > 0
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY percent DESC, pos) = 1
+),
+repaired AS (
+  SELECT symbol, pos, name,
+    CASE WHEN total IS NOT NULL AND amount = 0 AND stake > 0 THEN total * stake ELSE amount END AS share_amount,
+    CASE WHEN total IS NOT NULL AND stake = 0 AND amount > 0 THEN amount / total ELSE stake END AS share_percentage
+  FROM raw LEFT JOIN anchors USING (symbol)
+)
+SELECT symbol, pos, name, CAST(share_amount AS DOUBLE) AS share_amount, CAST(share_percentage AS DOUBLE) AS share_percentage,
+  linked_symbol, true AS cleaned
+FROM firsts WHERE share_amount IS NOT NULL
+UNION ALL
+SELECT symbol, pos, name, share_amount, share_percentage, NULL, false FROM repaired
+WHERE share_amount > 0 AND share_percentage > 0.00001 AND name NOT IN ('', '-', '0', 'None')"""
+
 BY_JOB = {
+    "recover_uncleaned_holdings": RECOVER_UNCLEANED_HOLDINGS,
     "payload_holder_rows": PAYLOAD_HOLDER_ROWS,
     "implied_total_shares": IMPLIED_TOTAL_SHARES,
     "impute_holdings": IMPUTE_HOLDINGS,

@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "company_profiles", "profile_payloads", "listing_feed", "delisting_feed", "ipo_listings",
     "company_pages", "staged_holdings", "activity_glossary", "rename_exemptions",
+    "listing_pages", "repeat_fetches", "uncleaned_holdings",
 )
 
 
