@@ -23,7 +23,7 @@ from issuer_registry.plans import delistings as plan_delistings
 from issuer_registry.plans import holdings as plan_holdings
 from issuer_registry.plans import pages as plan_pages
 from issuer_registry.plans import profiles as plan_profiles
-from issuer_registry.plans import recovery
+from issuer_registry.plans import fallback, recovery
 from issuer_registry.runtime import cut_lineage
 from issuer_registry.sources.tables import read_table
 from issuer_registry.streaming import intake
@@ -583,6 +583,21 @@ def refresh_profiles_from_pages(spark: SparkSession, root: str, as_of: dt.date =
     return cut_lineage(table, "pages-table").join(scope, "symbol", "left_semi").select("symbol", *plan_pages.PAGE_COLUMNS)
 
 
+def refresh_profiles_with_fallback(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+                                   min_rows: int = MIN_FEED_SYMBOLS) -> DataFrame:
+    """Profile fields of the next table when pages replace failed feeds and payloads, with each row's source.
+
+    Empty when neither the listing feed nor a landed snapshot lists enough companies.
+    """
+    columns = ["company_name", *profiles.CONTACT_FIELDS, "listing_board", "listing_date", "industry", "sub_industry", "sub_sector_id", "delisting_date"]
+    try:
+        res = fallback.refresh_with_fallback(
+            refresh_inputs(spark, root), read_table(spark, root, "listing_pages"), read_table(spark, root, "company_pages"), as_of, min_rows)
+        return res.table.join(res.sources, "symbol").select("symbol", "source", *columns)
+    except plan_profiles.FeedTooSmall:
+        return latest_profiles(spark, root).withColumn("source", F.lit("stored")).select("symbol", "source", *columns).limit(0)
+
+
 def export_changed_profiles(spark: SparkSession, root: str, changed_only: bool = True,
                             min_rows: int = MIN_FEED_SYMBOLS) -> DataFrame:
     """Rows of the CSV export after a refresh: changed rows only, or all rows."""

@@ -60,18 +60,28 @@ def nest_board(rows: DataFrame, col: str, flag: str | None) -> DataFrame:
     return nested.select("symbol", F.transform("l", lambda x: x["r"]).alias(col))
 
 
-def refreshed_rows(latest: DataFrame, latest_st: DataFrame, entries: DataFrame, glossary: DataFrame) -> tuple[DataFrame, DataFrame]:
+def former_names(latest_st: DataFrame, fields: DataFrame) -> DataFrame:
+    """``symbol`` and ``alias``: the names that each stored company had before those in ``fields``.
+
+    A source without a name says nothing about a renaming: the stored list stays.
+    """
+    named = fields.where("company_name is not null").select("symbol", F.col("company_name").alias("name"))
+    return universe.track_aliases(latest_st.join(named, "symbol", "left_semi"), named).select("symbol", "alias").unionByName(
+        latest_st.join(named, "symbol", "left_anti").select("symbol", "alias"))
+
+
+def refreshed_rows(latest: DataFrame, latest_st: DataFrame, glossary: DataFrame,
+                   fields: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Cleaned profile rows of the given latest payloads, and the quarantine.
 
-    Quarantined companies keep their stored shareholder list.
+    Quarantined companies keep their stored shareholder list.  ``fields`` has the profile columns
+    where they come from elsewhere; its companies get a row each.
     """
     index = linking.name_index(latest_st)
     best = holdings.name_matches(latest, index, linking.company_choices(latest_st))
-    fields = profiles.project_fields(latest).drop("label")
-    # A payload without a name says nothing about a renaming: the stored list stays.
-    named = fields.where("company_name is not null").select("symbol", F.col("company_name").alias("name"))
-    names = universe.track_aliases(latest_st.join(named, "symbol", "left_semi"), named).select("symbol", "alias").unionByName(
-        latest_st.join(named, "symbol", "left_anti").select("symbol", "alias"))
+    if fields is None:
+        fields = profiles.project_fields(latest).drop("label")
+    names = former_names(latest_st, fields)
     holders_nested = holdings.nest_holders(holdings.clean_holders_profile(latest, index, best))
     bad = holdings.quarantine(latest)
     holders_nested = holders_nested.join(bad.select("symbol"), "symbol", "left_anti")
@@ -141,7 +151,7 @@ def refresh_profiles(inputs: RefreshInputs, as_of: dt.date, mode: str = "increme
     scope = cut_lineage(universe.limit_scope(scope, limit), "refresh-scope")
 
     latest = cut_lineage(payloads.latest_usable(inputs.profile_payloads, scope), "refresh-payloads")
-    fresh, bad = refreshed_rows(latest, latest_st, entries, inputs.activity_glossary)
+    fresh, bad = refreshed_rows(latest, latest_st, inputs.activity_glossary)
     fresh = fresh.withColumn("updated_on", F.lit(dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)).cast("timestamp"))
     table = profiles.fill_defaults(stored.conform(profiles.patch_non_null(base, fresh)))
 

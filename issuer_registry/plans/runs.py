@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from issuer_registry.operators.profiles import CONTACT_FIELDS, project_fields, upsert_non_null
 from issuer_registry.plans import delistings, holdings, pages, recovery, versions
+from issuer_registry.plans.fallback import refresh_with_fallback
 from issuer_registry.plans.profiles import FeedTooSmall, RefreshInputs, export_rows, reconciled_table, refresh_profiles
 from issuer_registry.rules import MIN_FEED_SYMBOLS
 from issuer_registry.sources import feeds, payloads, staged, stored
@@ -192,3 +193,18 @@ def run_holdings_recovery(profiles: DataFrame, saved: DataFrame, table_root: str
     table, aside = recovery.recover_holdings(saved, stored.latest_stored(stored.conform(profiles)))
     aside_path = versions.write_version(aside, f"{side_root.rstrip('/')}/uncleaned", run)
     return {**run_upsert(profiles, table, table_root, side_root, run), "aside": aside_path}
+
+
+def run_refresh_with_fallback(inputs: RefreshInputs, listing_pages: DataFrame, company_pages: DataFrame, as_of: dt.date,
+                              table_root: str, side_root: str, min_rows: int = MIN_FEED_SYMBOLS, run: str | None = None) -> dict[str, str]:
+    """The refresh that replaces failed sources, with its writes.
+
+    Halts before any write when no exchange list is large enough.  The changed rows are written before
+    the next table version, so that they can be looked at first; ``sources`` tells where each row comes
+    from and ``missing`` lists the listed companies without any source.
+    """
+    run, side = run or versions.run_id(), side_root.rstrip("/")
+    res = refresh_with_fallback(inputs, listing_pages, company_pages, as_of, min_rows)
+    parts = {"changed": res.changed, "sources": res.sources, "missing": res.missing, "quarantine": res.quarantined}
+    paths = {name: versions.write_version(rows, f"{side}/{name}", run) for name, rows in parts.items()}
+    return {**paths, **run_upsert(inputs.profiles, res.table, table_root, side_root, run)}

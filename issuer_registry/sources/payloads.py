@@ -137,12 +137,13 @@ def failed_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def latest_usable(payloads: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+def latest_usable(payloads: DataFrame, scope: DataFrame | None = None, with_profile: bool = False) -> DataFrame:
     """One row per symbol (code plus ``.JK``): its usable payload with the latest
     ``fetched_at``, ties to the highest ``payload_id``.
 
     With ``scope`` (a frame of ``symbol``), landed rows of other companies are
-    dropped by a semi join before any body is parsed.  The grouping key is the
+    dropped by a semi join before any body is parsed.  ``with_profile`` takes only
+    payloads whose ``Profiles`` list has an element.  The grouping key is the
     suffixed symbol itself, so every per-company step downstream finds the
     rows already hash-partitioned by ``symbol``.
 
@@ -157,7 +158,8 @@ def latest_usable(payloads: DataFrame, scope: DataFrame | None = None) -> DataFr
     # parsed body would be pushed below a spreading exchange and parse every
     # body twice.  max_by ignores rows whose ordering is null.
     parsed = parse(landed)
-    order = F.when(usable(), F.struct(F.col("fetched_at"), F.col("payload_id")))
+    wanted = usable() & (F.size(get_list(F.col("doc"), "Profiles")) > 0) if with_profile else usable()
+    order = F.when(wanted, F.struct(F.col("fetched_at"), F.col("payload_id")))
     best = parsed.groupBy("symbol").agg(F.max_by(F.struct("payload_id", "fetched_at", "doc"), order).alias("b"))
     return best.where(F.col("b").isNotNull()).select("symbol", "b.payload_id", "b.fetched_at", "b.doc")
 
