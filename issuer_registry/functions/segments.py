@@ -60,13 +60,14 @@ def _rarest_segments_udf(n: pd.Series, parts: pd.Series, pieces: pd.Series) -> p
     out = []
     for length, count, cands in zip(n, parts, pieces):
         cost = {(int(p["start"]), int(p["len"])): int(p["cnt"]) for p in cands}
-        out.append(rarest_segments(int(length), int(count), cost))
+        out.append(rarest_segments(int(length), int(count), cost, max(size for _, size in cost)))
     return pd.Series(out)
 
 
 def choose_segments(n: Column, parts: Column, pieces: Column) -> Column:
     """Segments (``start``, ``len``) of a name of length ``n``: ``parts`` of
-    them, from ``pieces`` (records of ``start``, ``len`` and occurrence ``cnt``)."""
+    them, from ``pieces`` (records of ``start``, ``len`` and occurrence ``cnt``), which
+    hold every piece up to some length."""
     return _rarest_segments_udf(n, parts, pieces)
 
 

@@ -54,8 +54,9 @@ def similarity(a: Column | str, b: Column | str) -> Column:
 def name_score(a: str, b: str) -> float:
     """How well two processed company names agree, 0 to 100.
 
-    Names of similar length take the best of their similarity as written, 95 % of that
-    with their words sorted, and 95 when one has all words of the other.  A name within
+    Names of similar length take the best of their similarity as written and 95 % of two others:
+    that with their words sorted, and that of the words they share with all words of the one that
+    has less beside them.  So a further word counts little, and a missing one nothing.  A name within
     another at least half as long again scores 90, up to eight times its length.
     """
     short, long = sorted((a, b), key=len)
@@ -65,9 +66,9 @@ def name_score(a: str, b: str) -> float:
     if len(long) >= 1.5 * len(short):
         return max(score, 90.0) if len(long) <= 8 * len(short) and f" {short} " in f" {long} " else score
     words, others = a.split(), b.split()
-    if set(words) <= set(others) or set(others) <= set(words):
-        return max(score, 95.0)
-    return max(score, 0.95 * indel_ratio(" ".join(sorted(words)), " ".join(sorted(others))))
+    size = lambda some: len(" ".join(some))
+    shared, least = size(set(words) & set(others)), min(size(set(words)), size(set(others)))
+    return max(score, 0.95 * 200 * shared / (shared + least), 0.95 * indel_ratio(" ".join(sorted(words)), " ".join(sorted(others))))
 
 
 @F.pandas_udf(DoubleType())

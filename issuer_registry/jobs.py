@@ -613,7 +613,7 @@ def clean_subsidiaries(spark: SparkSession, root: str) -> DataFrame:
     """Subsidiary rows linked, with assets parsed and activities translated."""
     latest_st = cut_lineage(latest_profiles(spark, root), "subsidiaries-stored")
     latest, index = cut_lineage(latest_payloads(spark, root), "subsidiaries-payloads"), linking.name_index(latest_st)
-    best = plan_holdings.name_matches(latest, index, linking.company_choices(latest_st))
+    best = plan_holdings.name_matches(latest, index, linking.company_choices(latest_st), of=("subsidiaries",))
     rows = plan_profiles.clean_subsidiary_rows(latest, index, best, read_table(spark, root, "activity_glossary"))
     return rows.select("symbol", "pos", "name", "business_activity", "translated", "total_assets", "parse_failed",
                        "location", "currency", "percentage", "operation_status", "unit", "commercial_year",
@@ -624,7 +624,7 @@ def consolidate_holders_p(spark: SparkSession, root: str) -> DataFrame:
     """Profile-refresh holder cleaning, consolidated by lower-cased name and type."""
     latest_st = cut_lineage(latest_profiles(spark, root), "holders-stored")
     latest, index = cut_lineage(latest_payloads(spark, root), "holders-payloads"), linking.name_index(latest_st)
-    best = plan_holdings.name_matches(latest, index, linking.company_choices(latest_st))
+    best = plan_holdings.name_matches(latest, index, linking.company_choices(latest_st), of=("holders",))
     return plan_holdings.clean_holders_profile(latest, index, best).select("symbol", "name", "type", "share_amount", "share_percentage", "linked_symbol")
 
 

@@ -8,11 +8,11 @@ longer ones; :func:`name_score` says how much each counts.
 It never forms all name pairs.  A similarity of at least s bounds the edit distance
 of a pair by (1 - s/100) times their summed length.  So names as written, and with
 their words sorted, are found by what so few edits must leave intact: one of a few
-segments of the company name near its position.  Another form takes names that share
-one of their rarest trigrams, as many as the edits can destroy and one more.  Both find
-every link.
-Names that contain another are found by the rarest word of the contained one.  Pairs
-are checked by length and by Spark's native edit distance before the Python score runs.
+rare segments of the company name near its position.  Segments of up to eight characters
+meet few wrong names; those of up to three make fewer rows for each searched name.  Both
+find every link.
+Names that share most of their words are found by the rarest of them.  Pairs are checked
+by length and by Spark's native edit distance before the Python score runs.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from issuer_registry.functions.similarity import name_scores, similarity
 from issuer_registry.functions.text import match_key
 from issuer_registry.rules import FUZZY_THRESHOLD, PROFILE_LEGAL_FORMS
 
-# Share of the similarity that counts when the words had to be sorted first.
+# Share of the similarity that counts when words had to be sorted or left out first.
 SORTED_WEIGHT = 0.95
+# Segment length of the form that shuffles least per searched name.
+TRIGRAM = 3
 
 
 def name_index(latest_stored: DataFrame, legal_forms=PROFILE_LEGAL_FORMS) -> DataFrame:
@@ -65,14 +67,6 @@ def sorted_words(processed_name: Column) -> Column:
     return F.array_join(F.array_sort(F.split(processed_name, " ")), " ")
 
 
-def _trigrams(names: DataFrame, id_col: str) -> DataFrame:
-    """Trigrams of each name padded with two spaces each side; repeated ones are numbered."""
-    padded = F.concat(F.lit("  "), F.col("proc"), F.lit("  "))
-    grams = F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda i: F.substring(padded, i, 3))
-    times = names.select(id_col, "proc", F.explode(grams).alias("gram")).groupBy(id_col, "proc", "gram").agg(F.count("*").alias("times"))
-    return times.select(id_col, "proc", "gram", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("nth"))
-
-
 def _budget(a: Column, b: Column, threshold: float) -> Column:
     return F.floor((F.length(a) + F.length(b)) * F.lit((100 - threshold) / 100.0)).cast("int")
 
@@ -93,44 +87,31 @@ def _may_reach(a: Column, b: Column, threshold: float) -> Column:
     return _lengths_may_reach(a, b, threshold) & (F.levenshtein(a, b) <= budget)
 
 
-def _rarest_grams(grams: DataFrame, freq: DataFrame, id_col: str, threshold: float) -> DataFrame:
-    """Per name, one more of its rarest trigrams than the edits to any partner can destroy.
+def _sharing_pairs(m: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share so many words that these alone reach ``threshold``, or of which one is within the other.
 
-    A removed character destroys three trigrams of a name and an added one two.  Most go
-    when all edits remove characters or all add them, which the lengths then limit.
+    The words that a name does not share may then take only a small part of its length.  So of
+    its rarest words, as many as take more than that, one is shared, and names are joined on these.
     """
-    slack = (100 - threshold) / 100.0
-    share = max(6 * slack / (1 + slack), 4 * slack / (1 - slack))
-    ranked = grams.join(freq, ["gram", "nth"], "left").groupBy(id_col, "proc").agg(
-        F.array_sort(F.collect_list(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "gram", "nth"))).alias("grams"))
-    most = F.floor(F.length("proc") * F.lit(share) + F.lit(1e-6)).cast("int") + 1
-    return ranked.select(id_col, "proc", F.inline(F.slice("grams", F.lit(1), most))).drop("df")
-
-
-def _trigram_pairs(m: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share one of the rarest trigrams of both names and are near enough in length."""
-    of_choices = _trigrams(c, "choice")
-    freq = of_choices.groupBy("gram", "nth").agg(F.count("*").alias("df"))
-    mp = _rarest_grams(_trigrams(m, "mention"), freq, "mention", threshold).withColumnRenamed("proc", "m_proc")
-    cp = _rarest_grams(of_choices, freq, "choice", threshold).withColumnRenamed("proc", "c_proc")
-    near = _lengths_may_reach(F.col("m_proc"), F.col("c_proc"), threshold)
-    return mp.join(cp, ["gram", "nth"]).where(near).select("mention", "m_proc", "choice", "c_proc").distinct()
-
-
-def _containing_pairs(m: DataFrame, c: DataFrame) -> DataFrame:
-    """Pairs of which one name has all words of the other, found by its rarest word."""
+    # Words shared of length s and a name of length n score 95 % of 2s / (s + n).
+    least = threshold / (200 * SORTED_WEIGHT - threshold)
     names = m.select(F.col("mention").alias("name"), "proc", F.lit(True).alias("mentioned")).union(
-        c.select("choice", "proc", F.lit(False))).where("proc <> ''")
-    words = names.select("*", F.explode(F.array_distinct(F.split("proc", " "))).alias("word"))
+        c.select("choice", "proc", F.lit(False))).where("proc <> ''").withColumn("words", F.array_distinct(F.split("proc", " ")))
+    words = names.select("*", F.explode("words").alias("word"))
     freq = words.groupBy("word").agg(F.count("*").alias("times"))
-    rarest = words.join(freq, "word").groupBy("name", "proc", "mentioned").agg(F.min_by("word", F.struct("times", "word")).alias("word"))
-    inner, outer = rarest.alias("i"), words.alias("o")
+    ranked = words.join(freq, "word").groupBy("name", "proc", "mentioned").agg(F.array_sort(F.collect_list(F.struct("times", "word"))).alias("ranked"))
+    size = lambda some: F.aggregate(some, F.lit(0), lambda total, w: total + F.length(w["word"]) + 1)
+    unshared = (1 - least) * (size(F.col("ranked")) - 1) + 1e-6
+    needed = F.filter("ranked", lambda w, i: size(F.slice("ranked", F.lit(1), i)) <= unshared)
+    inner, outer = ranked.select("name", "proc", "mentioned", F.explode(needed["word"]).alias("word")).alias("i"), words.alias("o")
     pairs = inner.join(outer, (F.col("i.word") == F.col("o.word")) & (F.col("i.mentioned") != F.col("o.mentioned")))
     short, long = F.col("i.proc"), F.col("o.proc")
+    own = F.array_distinct(F.split(short, " "))
+    length = lambda some: F.length(F.array_join(some, " "))
     near = F.greatest(F.length(short), F.length(long)) < 1.5 * F.least(F.length(short), F.length(long))
-    all_words = F.size(F.array_except(F.split(short, " "), F.split(long, " "))) == 0
+    enough = length(F.array_intersect(own, F.col("o.words"))) >= least * length(own) - 1e-6
     within = F.concat(F.lit(" "), long, F.lit(" ")).contains(F.concat(F.lit(" "), short, F.lit(" ")))
-    found = pairs.where(F.when(near, all_words).otherwise(within & (F.length(long) <= 8 * F.length(short))))
+    found = pairs.where(F.when(near, enough).otherwise(within & (F.length(long) <= 8 * F.length(short))))
     return found.select(F.when(F.col("i.mentioned"), F.col("i.name")).otherwise(F.col("o.name")).alias("mention"),
                         F.when(F.col("i.mentioned"), F.col("o.name")).otherwise(F.col("i.name")).alias("choice"))
 
@@ -142,22 +123,6 @@ def _max_budget(length: Column, threshold: float) -> Column:
     return F.floor((length + other) * F.lit((100 - threshold) / 100.0)).cast("int")
 
 
-def max_piece(threshold: float, longest: int = 4096) -> int:
-    """Longest segment :func:`_segment_pairs` cuts from any company name.
-
-    A name of length n with budget k is cut into k + 1 segments of at most
-    ceil(n / (k + 1)) characters.  Below a threshold of 100 the budget grows
-    with n, so this length stays small (5 at a threshold of 90).
-    """
-    slack = (100 - threshold) / 100.0
-    ratio = (200.0 - threshold) / threshold
-    best = 1
-    for n in range(1, longest + 1):
-        k = int((n + int(n * ratio)) * slack)
-        best = max(best, -(-n // (k + 1)))
-    return best
-
-
 # Mention lengths are grouped into bands of this ratio so that the join key
 # also requires compatible lengths.
 LENGTH_BAND_RATIO = 1.5
@@ -178,7 +143,7 @@ def _substrings(text: Column, longest: int) -> Column:
     ))
 
 
-def _segment_pairs(m: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
+def _segment_pairs(m: DataFrame, c: DataFrame, threshold: float, longest: int) -> DataFrame:
     """Candidate pairs by the pigeonhole principle on edit distance.
 
     A company name with budget k is given k + 1 disjoint segments; a name
@@ -190,12 +155,11 @@ def _segment_pairs(m: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
     take in a mention and per length band a mention of reachable length falls
     in; mention substrings are equi-joined on (text, start, band), so the
     position window and the length test are part of the join key and the
-    search stays exact for ``threshold``.  Names travel through the join and
+    search stays exact for ``threshold`` with segments up to any ``longest``.  Names travel through the join and
     the pair deduplication as 64-bit hashes and are joined back afterwards; a
     hash collision can only add candidates, never lose one.
     """
     slack = (100 - threshold) / 100.0
-    longest = max(max_piece(threshold), SEGMENT_LIMIT)
     grams = m.where(F.length("proc") > 0).select(
         F.xxhash64("mention").alias("mid"), F.length("proc").alias("m_len"),
         _length_band(F.length("proc")).alias("band"), F.explode(_substrings(F.col("proc"), longest)).alias("g"),
@@ -234,18 +198,19 @@ def fuzzy_candidates(mentions: DataFrame, choices: DataFrame, threshold: int,
     """Scored candidate pairs of distinct mention names and company names.
 
     ``mentions`` has ``mention``; ``choices`` has ``choice`` and ``symbol``.  Spelling is
-    searched by segments, or by rare trigrams without ``exact_search``.  Names that are
+    searched by long segments, or by rare trigrams without ``exact_search``.  Names that are
     empty once processed are never linked.
     """
     names = mentions.select("mention").distinct().withColumn("proc", processed("mention"))
     companies = choices.select("choice").withColumn("proc", processed("choice"))
-    pairs = _containing_pairs(names, companies)
+    pairs = _sharing_pairs(names, companies, threshold)
     ordered = sorted_words(F.col("proc"))
     names_sorted, companies_sorted = names.withColumn("proc", ordered), companies.withColumn("proc", ordered)
-    search = _segment_pairs if exact_search else _trigram_pairs
+    longest = SEGMENT_LIMIT if exact_search else TRIGRAM
     # The small allowance keeps rounding from shortening an edit budget.
     written, turned = threshold - 1e-6, threshold / SORTED_WEIGHT - 1e-6
-    found = [(search(names, companies, written), written), (search(names_sorted, companies_sorted, turned), turned)]
+    found = [(_segment_pairs(names, companies, written, longest), written),
+             (_segment_pairs(names_sorted, companies_sorted, turned, longest), turned)]
     for near, least in found:
         near = near.where((F.length("m_proc") > 0) & (F.length("c_proc") > 0))
         pairs = pairs.union(near.where(_may_reach(F.col("m_proc"), F.col("c_proc"), least)).select("mention", "choice"))

@@ -7,6 +7,8 @@ step is a window or aggregate keyed by ``symbol``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +28,15 @@ HOLDER_ARRAY = f"array<{HOLDER_FIELDS}>"
 
 # ------------------------------------------------------------ profile refresh
 
-def name_matches(latest: DataFrame, index: DataFrame, choices: DataFrame, exact_search: bool = True) -> DataFrame:
-    """Best company for every holder and subsidiary name without an exact match, in one search."""
+def name_matches(latest: DataFrame, index: DataFrame, choices: DataFrame, exact_search: bool = True,
+                 of: tuple[str, ...] = ("holders", "subsidiaries")) -> DataFrame:
+    """Best company for every holder and subsidiary name without an exact match, in one search.
+
+    ``of`` names the lists whose names are needed.
+    """
     named = holders.canonical_names(holders.holder_rows(latest)).select(F.explode(F.array("name", "canonical_name")).alias("name"))
-    owners = named.where(F.lower("name").contains("tbk"))
-    names = owners.union(subsidiaries.subsidiary_rows(latest).select("name")).where("name is not null").distinct()
+    lists = {"holders": named.where(F.lower("name").contains("tbk")), "subsidiaries": subsidiaries.subsidiary_rows(latest).select("name")}
+    names = reduce(DataFrame.union, [lists[name] for name in of]).where("name is not null").distinct()
     missed = linking.link_exact(names, index).where("linked_symbol is null")
     return cut_lineage(linking.best_matches(missed.select(F.col("name").alias("mention")), choices, exact_search=exact_search), "matches")
 
@@ -132,10 +138,11 @@ def clean_holders_staging(latest: DataFrame, latest_stored: DataFrame) -> DataFr
         parse_stake("e.Persentase", as_fraction=False).alias("percent"),
     )
     idx = staging_index(latest_stored).select(F.col("key").alias("_k"), F.col("symbol").alias("linked_symbol"))
-    rows = rows.withColumn("_k", staging_match_key("clean_name")).join(idx, "_k", "left").drop("_k")
+    # The search reads these rows too, so they are parsed once, and its result is written for the staging rows.
+    rows = cut_lineage(rows.withColumn("_k", staging_match_key("clean_name")).join(idx, "_k", "left").drop("_k"), "staging-holders")
     missed = rows.where(F.col("linked_symbol").isNull() & F.lower("clean_name").contains("tbk"))
     best = linking.best_matches(missed.select(F.col("clean_name").alias("mention")), linking.company_choices(latest_stored))
-    rows = linking.link_fuzzy(rows, best, "clean_name").drop("link_method", "score")
+    rows = linking.link_fuzzy(rows, cut_lineage(best, "staging-matches"), "clean_name").drop("link_method", "score")
     rows = rows.withColumn("name", vocab.holder_name(F.col("clean_name"), rules.STAGING_HOLDER_NAMES)).where(
         F.col("name").isNotNull()
     )

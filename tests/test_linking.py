@@ -136,3 +136,39 @@ def test_blocked_search_finds_all_links_of_exact(spark):
     mentions = spark.createDataFrame([(n,) for n in edited], "mention string")
     found = [{tuple(r) for r in linking.best_matches(mentions, choices, 90, exact_search=e).collect()} for e in (True, False)]
     assert found[0] == found[1] and len(found[0]) > 200
+
+
+def test_names_that_share_most_words_are_linked(spark):
+    # Made-up names: the score counts the shared words alone where few others stand beside them.
+    companies = ["PT Maju Jaya Sejahtera Tbk Investama", "PT Sinar Baru Tbk", "PT Abadi Nusantara Karya Tbk"]
+    mentions = {"PT Maju Jaya Sejahtera Tbk X": 0, "Tbk Sejahtera PT Jaya Maju Q": 0, "PT Sinar Lama Tbk": None,
+                "PT Abadi Nusantara Karya Tbk Group": 2, "Karya Nusantara Abadi PT Tbk Utama": 2}
+    assert round(name_score(processed(list(mentions)[0]), processed(companies[0]))) == 91
+    choices = spark.createDataFrame([(c, f"S{i}") for i, c in enumerate(companies)], "choice string, symbol string")
+    names = spark.createDataFrame([(m,) for m in mentions], "mention string")
+    for exact in (True, False):
+        found = {r.mention: r.fuzzy_symbol for r in linking.best_matches(names, choices, 90, exact_search=exact).collect()}
+        assert found == {m: f"S{i}" for m, i in mentions.items() if i is not None}
+
+
+def test_both_searches_equal_all_pairs_on_reordered_and_changed_names(spark):
+    import random
+
+    rng = random.Random(11)
+    pool = ["".join(rng.choice("abcdeiou") for _ in range(rng.randint(1, 8))) for _ in range(60)] + ["pt", "tbk"] * 12
+    name = lambda: " ".join(rng.choice(pool) for _ in range(rng.randint(1, 6)))
+    companies = sorted({name() for _ in range(250)})
+    mentions = set()
+    for base in companies:
+        words = base.split()
+        rng.shuffle(words)
+        mentions |= {" ".join(words), " ".join(words + [rng.choice("xyz")]), " ".join(words[1:] + [rng.choice(pool)]) or "x", base + rng.choice(pool)}
+    choices = spark.createDataFrame([(c, f"S{i:03}") for i, c in enumerate(companies)], "choice string, symbol string")
+    names = spark.createDataFrame([(m,) for m in mentions], "mention string")
+    want = {}
+    for m in mentions:
+        scored = [(-name_score(processed(m), processed(c)), f"S{i:03}") for i, c in enumerate(companies)]
+        if min(scored)[0] <= -90:
+            want[m] = min(scored)[1]
+    for exact in (True, False):
+        assert {r.mention: r.fuzzy_symbol for r in linking.best_matches(names, choices, 90, exact_search=exact).collect()} == want

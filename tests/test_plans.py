@@ -16,7 +16,7 @@ PYTHON_JOBS = {
     "link_holders_fuzzy", "link_holders_fuzzy_blocked", "detect_renames", "refresh_scope", "changed_rows",
     "refresh_profiles", "export_changed_profiles", "clean_subsidiaries", "consolidate_holders_p",
     "html_profile_fields", "html_board_sections", "html_listing_symbols", "prefer_source",
-    "listing_history", "date_missed_delistings", "refresh_profiles_from_pages",
+    "listing_history", "date_missed_delistings", "refresh_profiles_from_pages", "refresh_profiles_with_fallback",
 }
 
 # Windows without a partition key run over small derived tables only: the
