@@ -99,17 +99,19 @@ def learn_router(vectors: np.ndarray, parts: int = PARTS, recall: float = RECALL
     return router
 
 
-def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str, length: int | None = None) -> DataFrame:
     """``id`` and ``vector`` of the rows that can be compared.
 
     Left out are null and zero vectors and those with a null or non-finite component, rows
-    without an id, and vectors of another length than most.
+    without an id, and vectors of another length than ``length``, by default that of most.
     """
     x = F.col(vector_column).cast("array<double>")
     good = ~F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))) & F.exists(x, lambda v: v != 0)
     rows = vectors.where(F.col(id_column).isNotNull() & good).select(F.col(id_column).cast("long").alias("id"), x.alias("vector"))
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (length[0] if length else 0))
+    if length is None:
+        most = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+        length = most[0] if most else 0
+    return rows.where(F.size("vector") == length)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -177,7 +179,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     sizes = {r[0]: -(-r[1] // BLOCK) for r in placed.groupBy("part").count().collect()}
     blocks = F.create_map(*[F.lit(x) for item in sizes.items() for x in item])[F.col("part")] if sizes else F.lit(1)
     placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    asked = usable_vectors(queries, id_column, vector_column).mapInArrow(_route(router, router.probes), schema)
+    # Only queries as long as the indexed vectors can be compared with them.
+    asked = usable_vectors(queries, id_column, vector_column, len(learned[0]) if learned else 0).mapInArrow(_route(router, router.probes), schema)
     asked = asked.select("id", "vector", F.explode("parts").alias("part"))
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), (F.coalesce(blocks, F.lit(1)) - 1).cast("int"))))
     found = asked.groupBy("part", "block").cogroup(placed.groupBy("part", "block")).applyInArrow(_nearest(k), "query long, id long, score double")

@@ -49,12 +49,13 @@ def _terms(texts: pa.Array) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """Rarity weights, directions, and the vectors and labels of the voting documents."""
+    """Rarity weights, directions, the vectors and labels of the voting documents, and the share of good ones among all labelled."""
 
     weights: np.ndarray
     directions: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
+    share: float = 0.5
 
     def project(self, terms: np.ndarray) -> np.ndarray:
         found = (terms * self.weights) @ self.directions
@@ -70,7 +71,8 @@ class QualityModel:
             near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
             weight = np.maximum(np.take_along_axis(cosine, near, axis=1), 1e-6).astype(np.float64) ** 8
             out[low:low + 512] = (weight * self.labels[near]).sum(axis=1) / weight.sum(axis=1)
-        return out.clip(0, 1)
+        # A text without any feature is near to nothing, so nothing but the labels' share speaks for it.
+        return np.where(terms.any(axis=1), out.clip(0, 1), self.share)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
@@ -79,7 +81,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     ``docs`` has ``id`` and ``text``, ``labels`` has ``id`` and ``label`` (0 or 1); rows
     with a null take no part.  Without any label, every score is 0.5.
     """
-    chosen = labelled_sample(labels.where("id is not null and label in (0, 1)"), "label", sample)
+    labels = labels.where("id is not null and label in (0, 1)")
+    chosen = labelled_sample(labels, "label", sample)
     texts = docs.join(F.broadcast(chosen), "id").select("id", F.struct("label").alias("l"), "text")
     label = {r[0]: r[1] for r in chosen.select("id", "label").collect()}
     rows = sorted((r[0], r[1]) for r in map_texts(
@@ -89,13 +92,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     _, directions = np.linalg.eigh((terms * weights).T @ (terms * weights))
     model = QualityModel(weights, directions[:, ::-1][:, :DIRECTIONS].astype(np.float32), np.empty(0), np.array([label[i] for i, _ in rows], float))
     model.vectors = model.project(terms)
+    model.share = labels.agg(F.avg("label")).first()[0] or 0.0 if len(rows) else 0.5
     return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``id`` and ``score`` (0 to 1, higher is better) of every whole text of ``docs`` (``id``, ``text``).
 
-    Null and empty texts get the score of a text without any words.
+    Null and empty texts, and others of fewer than three bytes, get the share of good ones among the
+    labelled documents.
     """
     return map_texts(docs, lambda t: [pa.array(model.score(_terms(t)), pa.float64())], "id long, score double")
 

@@ -22,3 +22,15 @@ def test_rows_without_an_id_and_repeated_rows(spark, tmp_path):
     got = sorted(((r.doc_id, r.text) for r in docs.collect()), key=repr)
     want = [(1, one), (None, two), (2, three), rows[6], rows[7], (None, "last words"), (None, None)]
     assert got == sorted(want, key=repr)
+
+
+def test_quality_stage_with_null_and_empty_texts(spark, tmp_path):
+    rng = random.Random(6)
+    good = lambda: " ".join("".join(rng.choice("abdeilnorst") for _ in range(6)) for _ in range(50)) + "."
+    rows = [(i, good() if i % 4 else good().upper().replace(" ", "!! ")) for i in range(400)] + [(1000, None), (1001, ""), (None, good()), (None, None)]
+    spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).collect()
+    # Three quarters of the labelled documents are good, so those without text stay.
+    assert sorted(((r.doc_id, r.text) for r in kept), key=repr) == sorted([r for r in rows if r[0] is None or r[0] % 4 or r[0] > 999], key=repr)
+    assert len({r.row_id for r in kept}) == len(kept)

@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -170,6 +171,11 @@ def test_quality_on_held_out_texts(spark):
     got = {r.id: r.score for r in quality.score_quality(docs, model).collect()}
     assert all((got[i] >= 0.7) == (i % 3 > 0) for i, _ in rows) and 0 <= got[999] <= 1
     assert {r.id for r in quality.filter_quality(docs.where("id < 240"), model, 0.7).collect()} == {i for i, _ in rows if i % 3}
+    # Texts without any feature get the share of good ones, whichever documents vote.
+    good = [x.label for x in labels.collect() if x.label is not None]
+    for sample in (40, 5000):
+        scores = {r.id: r.score for r in quality.score_quality(docs, quality.fit_quality(docs, labels, sample)).collect()}
+        assert scores[999] == scores[1000] == pytest.approx(sum(good) / len(good))
     assert {r.score for r in quality.score_quality(docs, quality.fit_quality(docs, labels.where("id < 0"))).collect()} == {0.5}
 
 
@@ -194,6 +200,9 @@ def test_neighbours_against_all_cosines(spark):
     assert set(got) == set(range(0, 4000, 50)) and hits >= 0.9 * 5 * 80
     assert [i for i, _ in got[100]] == [7, 101, 102, 103, 104]
     assert neighbours.nearest_neighbours(table.where("vec_id < 0"), table.where("vec_id < 0")).count() == 0
+    # Most queries are of another length than the table; they cannot be compared and take no part.
+    few = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(1, 9)], "vec_id long, embedding array<float>").union(table.where("vec_id = 50"))
+    assert {r.query for r in neighbours.nearest_neighbours(table, few).collect()} == {50}
 
 
 def test_archives_keep_payloads_that_look_like_records(spark, tmp_path):
@@ -236,6 +245,27 @@ def test_articles_keep_short_sections_and_lists_of_links():
     assert html_text.main_text(f"<body>{links}<div>{parts}</div></body>").split("\n")[10:] == ["The end."]
 
 
+def test_pages_keep_their_text_whatever_their_scripts_and_tags_hold():
+    long = "".join(f"<p>Paragraph {i}, which is long, has commas, and goes on for quite a while.</p>" for i in range(5))
+    lines = [f"Paragraph {i}, which is long, has commas, and goes on for quite a while." for i in range(5)]
+    script = "<script>for (i=0; i<n; i++) {} // don't</script>"
+    cut = "<div " + " ".join(f'data-a{i}="b"' for i in range(100))
+    for page in (f"<head>{script}</head><article>{long}</article>", f"<article>{long[:-4]}</p>{script}</article>", f"<article>{long}{cut}",
+                 f"<article>{long}</article><a href='unclosed", f"<article title=\"a > b\">{long}</article>"):
+        assert html_text.main_text(page).split("\n") == lines, page
+    extra = "".join(f"<section class='{c}'><p>On {c}.</p></section>" for c in ("related-work", "search-results", "notice-period"))
+    away = "".join(f"<div class='{c}'><p>Away, away.</p></div>" for c in ("comments", "cookie-notice", "ad-box", "newsletter"))
+    found = html_text.main_text(f"<article>{long}{extra}{away}<p>Press <button>Save</button> to keep it.</p><button>Print</button></article>").split("\n")
+    assert found == lines + ["On related-work.", "On search-results.", "On notice-period.", "Press Save to keep it."]
+
+
+@pytest.mark.parametrize("part", ["<a b=' ", '<x="', "<a", "< ", "<!--", "<script>", '<p a="x>', "<p>x, y</p><b '"])
+def test_damaged_pages_take_linear_time(part):
+    began = time.monotonic()
+    html_text.main_text("<p>Text.</p>" + part * 20_000 + '">"')
+    assert time.monotonic() - began < 10
+
+
 def test_threads_from_quotations(spark):
     rows = [(10, 1, "Shall we meet on Monday? I have time."), (11, 2, "Ann wrote:\n> Shall we meet on Monday?\n> I have time.\n\nMonday is fine."),
             (12, 3, "Bob wrote:\n> Ann wrote:\n> > Shall we meet on Monday?\n> monday   is FINE.\n\nGood, see you."), (13, 4, "Unrelated words."),
