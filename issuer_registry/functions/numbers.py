@@ -1,8 +1,8 @@
 """Column expressions that read numbers written as text.
 
-Text is parsed through ``DECIMAL`` rather than ``DOUBLE`` so that ``NaN``,
-``Infinity`` and Java's ``1d`` suffixes are unreadable, and so that rounding is
-done half-up on the exact decimal value.
+Only plain and exponent numbers are read, so ``NaN``, ``Infinity`` and Java's ``1d``
+suffixes are unreadable.  Values that are rounded go through ``DECIMAL``, so that this
+is done half-up on the exact decimal value; others are read as doubles of any size.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from issuer_registry.functions.text import _c, strip_ws
 from issuer_registry.rules import UNIT_MULTIPLIERS
 
 _DECIMAL = "decimal(38,12)"
+_PLAIN_NUMBER = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def read_decimal(col: Column | str) -> Column:
@@ -21,9 +22,15 @@ def read_decimal(col: Column | str) -> Column:
     return strip_ws(col).try_cast(_DECIMAL)
 
 
+def read_double(col: Column | str) -> Column:
+    """Text as a double; null when it is not a plain or exponent number."""
+    text = strip_ws(col)
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
+
+
 def parse_share_amount(col: Column | str) -> Column:
     """Holder share count: commas removed, read as a number, null when unreadable."""
-    return read_decimal(F.regexp_replace(_c(col), ",", "")).cast("double")
+    return read_double(F.regexp_replace(_c(col), ",", ""))
 
 
 def parse_stake(col: Column | str, places: int = 8, as_fraction: bool = True) -> Column:
@@ -31,10 +38,10 @@ def parse_stake(col: Column | str, places: int = 8, as_fraction: bool = True) ->
 
     With ``as_fraction=False`` the percent itself is returned, unrounded.
     """
-    value = read_decimal(F.regexp_replace(_c(col), "%", ""))
+    text = F.regexp_replace(_c(col), "%", "")
     if not as_fraction:
-        return value.cast("double")
-    return F.round(value / F.lit(100), places).cast("double")
+        return read_double(text)
+    return F.round(read_decimal(text) / F.lit(100), places).cast("double")
 
 
 def percent_to_fraction(col: Column | str, places: int = 5) -> Column:
@@ -61,7 +68,7 @@ def parse_locale_number(col: Column | str) -> Column:
         .when(has_comma & ~has_dot, F.translate(t, ",", "."))
         .otherwise(t)
     )
-    return read_decimal(normalised).cast("double")
+    return read_double(normalised)
 
 
 def unit_multiplier(col: Column | str) -> Column:

@@ -110,11 +110,6 @@ def with_suffix(col: Column | str, suffix: str = EXCHANGE_SUFFIX) -> Column:
     return F.concat(_c(col), F.lit(suffix))
 
 
-def bare_code(col: Column | str) -> Column:
-    """Registry symbol to exchange code: the part before the first dot."""
-    return F.substring_index(_c(col), ".", 1)
-
-
 def null_sentinels(col: Column | str, sentinels: Iterable[str] = ("-", "0", "", "None")) -> Column:
     """Strip the text and turn placeholder values into null."""
     c = strip_ws(col)

@@ -373,16 +373,20 @@ def payload_parse_status(spark: SparkSession, root: str) -> DataFrame:
     return payloads.parse_status(read_table(spark, root, "profile_payloads"))
 
 
+def _payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.project_fields(payloads.latest_usable(read_table(spark, root, "profile_payloads"), spellings=True))
+
+
 def project_profile_fields(spark: SparkSession, root: str) -> DataFrame:
     """Typed profile columns of each latest usable payload."""
-    return profiles.project_fields(latest_payloads(spark, root)).select(
+    return _payload_fields(spark, root).select(
         "symbol", "company_name", "listing_board", "listing_date", "sub_sector_id", "industry", "sub_industry"
     )
 
 
 def sub_sector_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Subsector label and id of each latest usable payload."""
-    return profiles.project_fields(latest_payloads(spark, root)).select("symbol", "label", "sub_sector_id")
+    return _payload_fields(spark, root).select("symbol", "label", "sub_sector_id")
 
 
 def upsert_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -27,10 +27,6 @@ CONTACT_FIELDS = {
 CODE_DEFAULTS = {"yf_currency": -1, "wsj_format": -1, "current_source": -1}
 
 
-def sub_sector_label(p: Column) -> Column:
-    return profile_field_any_case(p, "SubSektor")
-
-
 def project_fields(latest: DataFrame) -> DataFrame:
     """Typed, cleaned profile columns of each latest usable payload.
 
@@ -41,7 +37,9 @@ def project_fields(latest: DataFrame) -> DataFrame:
     fp = first_profile(latest)
     p = F.col("p")
     name = company_suffix(company_case(strip_ws(profile_field(p, "NamaEmiten"))))
-    label = sub_sector_label(p)
+    label = profile_field_any_case(p, "SubSektor")
+    if "sub_sector_key" in latest.columns:
+        label = F.when(F.col("sub_sector_key").isNotNull(), profile_field(p, F.col("sub_sector_key"))).otherwise(label)
     contacts = [null_sentinels(profile_field(p, key)).alias(col) for col, key in CONTACT_FIELDS.items()]
     return fp.select(
         "symbol",

@@ -72,7 +72,7 @@ def refresh_with_fallback(inputs: RefreshInputs, listing_pages: DataFrame, compa
     """
     listed = exchange_list(inputs.listing_feed, listing_pages, min_rows)
     latest_st = cut_lineage(stored.latest_stored(stored.conform(inputs.profiles)), "fallback-stored")
-    latest = cut_lineage(payloads.latest_usable(inputs.profile_payloads, listed, with_profile=True), "fallback-payloads")
+    latest = cut_lineage(payloads.latest_usable(inputs.profile_payloads, listed, with_profile=True, spellings=True), "fallback-payloads")
     waiting = listed.join(latest.select("symbol"), "symbol", "left_anti")
     scope = cut_lineage(html.latest_pages(company_pages.join(waiting, "symbol", "left_semi")), "fallback-pages")
     by_page = pages.page_fields(scope)

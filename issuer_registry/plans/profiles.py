@@ -150,7 +150,7 @@ def refresh_profiles(inputs: RefreshInputs, as_of: dt.date, mode: str = "increme
         scope = scope.join(targets.select("symbol"), "symbol", "left_semi") if mode == "incremental" else targets.select("symbol")
     scope = cut_lineage(universe.limit_scope(scope, limit), "refresh-scope")
 
-    latest = cut_lineage(payloads.latest_usable(inputs.profile_payloads, scope), "refresh-payloads")
+    latest = cut_lineage(payloads.latest_usable(inputs.profile_payloads, scope, spellings=True), "refresh-payloads")
     fresh, bad = refreshed_rows(latest, latest_st, inputs.activity_glossary)
     fresh = fresh.withColumn("updated_on", F.lit(dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)).cast("timestamp"))
     table = profiles.fill_defaults(stored.conform(profiles.patch_non_null(base, fresh)))

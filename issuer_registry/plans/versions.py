@@ -49,7 +49,3 @@ def export_csv(encoded: DataFrame, folder: str, run: str) -> str:
         .csv(path)
     )
     return path
-
-
-def date_text(col: str):
-    return F.date_format(col, "yyyy-MM-dd")

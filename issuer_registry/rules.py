@@ -9,8 +9,6 @@ shareholder staging refresh (``STAGING``); they differ in the rules of
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 # Subsector label -> subsector id, as the exchange numbers them.
 SUB_SECTOR_IDS = {
     "Transportation Infrastructure": 28,
@@ -220,43 +218,3 @@ EXCHANGE_SUFFIX = ".JK"
 MIN_FEED_SYMBOLS = 800
 FUZZY_THRESHOLD = 90
 RENAME_THRESHOLD = 70
-
-
-@dataclass(frozen=True)
-class Rules:
-    """Choices on which the two cleaning variants differ."""
-
-    name: str
-    holder_names: dict
-    legal_forms: tuple
-    # Stakes are kept as fractions (profile refresh) or percents (staging).
-    stake_as_fraction: bool
-    stake_places: int
-    # Identical raw holder rows: dropped (profile refresh) or summed (staging).
-    drop_identical_holders: bool
-    # Staging rescales companies whose stakes sum above 100 percent.
-    rescale_overallocated: bool
-    # Percent from which an unmatched holder of a company with a stored board
-    # is labelled "More Than 5%" in the staging variant.
-    major_holder_percent: float = 0.05
-
-
-PROFILE = Rules(
-    name="profile",
-    holder_names=PROFILE_HOLDER_NAMES,
-    legal_forms=PROFILE_LEGAL_FORMS,
-    stake_as_fraction=True,
-    stake_places=8,
-    drop_identical_holders=True,
-    rescale_overallocated=False,
-)
-
-STAGING = Rules(
-    name="staging",
-    holder_names=STAGING_HOLDER_NAMES,
-    legal_forms=STAGING_LEGAL_FORMS,
-    stake_as_fraction=False,
-    stake_places=5,
-    drop_identical_holders=False,
-    rescale_overallocated=True,
-)

@@ -7,9 +7,7 @@ cells come back as arrays of text, and everything after that is Spark columns.
 
 from __future__ import annotations
 
-import re
 import sys
-from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -155,10 +153,59 @@ def _page_sections(pages: pd.Series) -> pd.Series:
     return pd.Series([[[[title], *rows] for title, rows in _Page(p or "").sections.items()] for p in pages], dtype=object)
 
 
+class _Listing(HTMLParser):
+    """``codes``: first cell of every body row of the table with the id ``vgt-table``.
+
+    Closing tags of rows and cells may be missing.  Rows of tables within its cells do not count.
+    """
+
+    def __init__(self, html: str):
+        super().__init__(convert_charrefs=True)
+        self.codes: list[str] = []
+        self._depth = 0
+        self._in_body = False
+        self._cells = 0
+        self._text: list[str] | None = None
+        self.feed(html)
+        self.close()
+        self._end_cell()
+
+    def _end_cell(self) -> None:
+        if self._text is not None:
+            self.codes.append("".join(self._text).strip())
+            self._text = None
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "table":
+            if self._depth or dict(attrs).get("id") == "vgt-table":
+                self._depth += 1
+        elif self._depth == 1 and tag in ("tbody", "thead", "tfoot", "tr", "td", "th"):
+            self._end_cell()
+            if tag == "tr":
+                self._cells = 0
+            elif tag in ("td", "th"):
+                self._cells += tag == "td"
+                if tag == "td" and self._cells == 1 and self._in_body:
+                    self._text = []
+            else:
+                self._in_body = tag == "tbody"
+
+    def handle_endtag(self, tag):
+        if self._depth == 1 and tag in ("td", "tr", "tbody", "table"):
+            self._end_cell()
+            self._in_body = self._in_body and tag not in ("tbody", "table")
+        if tag == "table" and self._depth:
+            self._depth -= 1
+
+    def handle_data(self, data):
+        if self._text is not None:
+            self._text.append(data)
+
+
 @F.pandas_udf(ArrayType(StringType()))
-def _decoded(cells: pd.Series) -> pd.Series:
-    """Trimmed text of cells without their tags and character references."""
-    return pd.Series([[unescape(re.sub(r"<[^>]*>", "", c)).strip() for c in page] if page is not None else None for page in cells], dtype=object)
+def _listed_codes(pages: pd.Series) -> pd.Series:
+    """Codes in the listed-company table of each page."""
+    return pd.Series([_Listing(p or "").codes for p in pages], dtype=object)
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -218,11 +265,7 @@ def listing_symbols(pages: DataFrame, suffix: str = ".JK") -> DataFrame:
     A symbol is the first cell of a body row of the table with the id ``vgt-table``;
     other tables, rows without a cell and empty cells give nothing.
     """
-    table = F.regexp_extract("html", r"""(?is)<table\b[^>]*?\sid\s*=\s*["']?vgt-table["'\s>](.*?)</table>""", 1)
-    body = F.regexp_extract(table, r"(?is)<tbody\b[^>]*>(.*?)(?:</tbody>|\z)", 1)
-    rows = F.regexp_extract_all(body, F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr>"), 1)
-    first = F.transform(rows, lambda r: F.regexp_extract(r, r"(?is)<td\b[^>]*>(.*?)</td>", 1))
-    codes = pages.select("snapshot_date", F.explode(_decoded(first)).alias("code"))
+    codes = pages.select("snapshot_date", F.explode(_listed_codes("html")).alias("code"))
     return codes.where("code <> ''").select("snapshot_date", F.concat("code", F.lit(suffix)).alias("symbol")).distinct()
 
 

@@ -137,7 +137,8 @@ def failed_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def latest_usable(payloads: DataFrame, scope: DataFrame | None = None, with_profile: bool = False) -> DataFrame:
+def latest_usable(payloads: DataFrame, scope: DataFrame | None = None, with_profile: bool = False,
+                  spellings: bool = False) -> DataFrame:
     """One row per symbol (code plus ``.JK``): its usable payload with the latest
     ``fetched_at``, ties to the highest ``payload_id``.
 
@@ -147,7 +148,8 @@ def latest_usable(payloads: DataFrame, scope: DataFrame | None = None, with_prof
     suffixed symbol itself, so every per-company step downstream finds the
     rows already hash-partitioned by ``symbol``.
 
-    Columns: ``symbol``, ``payload_id``, ``fetched_at``, ``doc``.
+    Columns: ``symbol``, ``payload_id``, ``fetched_at``, ``doc``; with ``spellings`` also
+    ``sub_sector_key``, see :func:`_first_spelling`.
     """
     landed = payloads.where(F.col("http_status") == 200).select(
         with_suffix("symbol").alias("symbol"), "payload_id", "fetched_at", "http_status", "body"
@@ -158,10 +160,23 @@ def latest_usable(payloads: DataFrame, scope: DataFrame | None = None, with_prof
     # parsed body would be pushed below a spreading exchange and parse every
     # body twice.  max_by ignores rows whose ordering is null.
     parsed = parse(landed)
+    kept = ["payload_id", "fetched_at", "doc"]
+    if spellings:
+        parsed, kept = parsed.withColumn("sub_sector_key", _first_spelling("body", "SubSektor")), [*kept, "sub_sector_key"]
     wanted = usable() & (F.size(get_list(F.col("doc"), "Profiles")) > 0) if with_profile else usable()
     order = F.when(wanted, F.struct(F.col("fetched_at"), F.col("payload_id")))
-    best = parsed.groupBy("symbol").agg(F.max_by(F.struct("payload_id", "fetched_at", "doc"), order).alias("b"))
-    return best.where(F.col("b").isNotNull()).select("symbol", "b.payload_id", "b.fetched_at", "b.doc")
+    best = parsed.groupBy("symbol").agg(F.max_by(F.struct(*kept), order).alias("b"))
+    return best.where(F.col("b").isNotNull()).select("symbol", *[f"b.{c}" for c in kept])
+
+
+def _first_spelling(body: str, key: str) -> Column:
+    """Of several spellings of a key in the first profile of a body, the one written first; null if there is only one.
+
+    The parsed body keeps its keys in alphabetical order, so the text is read again where that matters.
+    """
+    several = F.regexp_count(body, F.lit(f'(?i)"{key}"')) > 1
+    keys = F.json_object_keys(F.get_json_object(body, "$.Profiles[0]"))
+    return F.when(several, F.get(F.filter(keys, lambda k: F.lower(k) == key.lower()), 0))
 
 
 def list_elements(latest: DataFrame, key: str, keep_null: bool = False) -> DataFrame:
@@ -176,17 +191,17 @@ def list_elements(latest: DataFrame, key: str, keep_null: bool = False) -> DataF
 
 
 def first_profile(latest: DataFrame) -> DataFrame:
-    """``symbol`` and ``p``: the first element of ``Profiles`` as a map, null when empty."""
-    return latest.select("symbol", "payload_id", "fetched_at", F.get(get_list(F.col("doc"), "Profiles"), 0).alias("p"))
+    """``p``, the first element of ``Profiles`` as a map, null when empty, instead of the body."""
+    return latest.withColumn("p", F.get(get_list(F.col("doc"), "Profiles"), 0)).drop("doc")
 
 
-def profile_field(p: Column, key: str) -> Column:
+def profile_field(p: Column, key: Column | str) -> Column:
     """Value of ``key`` in a profile map; null when absent."""
     return F.try_element_at(p, F.lit(key))
 
 
 def profile_field_any_case(p: Column, key: str) -> Column:
-    """Value of the first key equal to ``key`` when both are lower-cased."""
+    """Value of the first key, in alphabetical order, equal to ``key`` when both are lower-cased."""
     wanted = key.lower()
     keys = F.filter(F.map_keys(p), lambda k: F.lower(k) == wanted)
     return F.try_element_at(p, F.get(keys, 0))

@@ -93,3 +93,8 @@ def test_lcs_against_dynamic_programming(a, b):
     assert lcs_length(a, b) == brute_lcs(a, b)
     total = len(a) + len(b)
     assert indel_ratio(a, b) == (100.0 if total == 0 else 200.0 * brute_lcs(a, b) / total)
+
+
+def test_share_amounts_of_any_size(spark):
+    texts = ["1" * 30, "0.00000000000000125", "1,234.5", "1e3", "NaN", "Infinity", "12d", "", "1 2", None]
+    assert one_col(spark, texts, numbers.parse_share_amount) == [float("1" * 30), 1.25e-15, 1234.5, 1000.0, None, None, None, None, None, None]

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from issuer_registry.operators import profiles
+from issuer_registry.sources import payloads
+
 
 def test_upsert_rows_replaces_whole_rows(spark):
     from issuer_registry.operators.profiles import upsert_rows
@@ -20,3 +25,15 @@ def test_conform_reads_the_other_commissioner_spelling(spark):
     out = conform(df)
     assert out.columns[16] == "commissioners"
     assert out.first()["commissioners"][0]["name"] == "N"
+
+
+def test_the_first_spelling_of_the_subsector_counts(spark):
+    # Made-up payloads that spell the key in several ways.
+    body = lambda profile: '{"ResultCount": 1, "Direktur": [], "Komisaris": [], "KomiteAudit": [], "Profiles": [' + profile + "]}"
+    profiles_of = {"AAAA": '{"subSektor": "Banks", "SUBSEKTOR": "Retailing", "SubSektor": "x"}', "BBBB": '{"SubSektor": null, "SUBSEKTOR": "Banks"}',
+                   "CCCC": '{"subsektor": "Banks"}', "DDDD": '{"NamaEmiten": "no subsektor"}'}
+    at = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+    landed = spark.createDataFrame([(i, s, at, 200, body(p)) for i, (s, p) in enumerate(profiles_of.items())],
+                                   "payload_id long, symbol string, fetched_at timestamp, http_status int, body string")
+    rows = profiles.project_fields(payloads.latest_usable(landed, spellings=True)).collect()
+    assert {r.symbol: r.label for r in rows} == {"AAAA.JK": "Banks", "BBBB.JK": None, "CCCC.JK": "Banks", "DDDD.JK": None}

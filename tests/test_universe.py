@@ -23,6 +23,13 @@ def test_listing_pages(spark):
     assert got == {(day, "AAAA.JK"), (day, "BBBB.JK"), (day, "C&C.JK"), (next_day, "BBBB.JK"), (next_day, "C&C.JK")}
 
 
+def test_listing_pages_without_closing_tags(spark):
+    inner = "<table><tbody><tr><td>INNER</td></tr></tbody></table>"
+    page = f"<table id=vgt-table><thead><tr><th>Code<tbody><tr><td>AAAA<td>A<tr><td>BBBB</td><td>{inner}</td><tr class=x><td>CCCC<tfoot><tr><td>Total</table><table><tr><td>NOPE"
+    pages = spark.createDataFrame([(dt.date(2026, 12, 1), page), (dt.date(2026, 12, 2), None)], "snapshot_date date, html string")
+    assert {r.symbol for r in html.listing_symbols(pages).collect()} == {"AAAA.JK", "BBBB.JK", "CCCC.JK"}
+
+
 def test_stale_companies(spark):
     good = json.dumps({"ResultCount": 1, "Direktur": [], "Komisaris": [], "KomiteAudit": []})
     at = lambda month, day, second=0: dt.datetime(2026, month, day, 0, 0, second, tzinfo=UTC)
