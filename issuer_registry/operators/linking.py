@@ -27,6 +27,8 @@ from issuer_registry.rules import FUZZY_THRESHOLD, PROFILE_LEGAL_FORMS
 
 # Share of the similarity that counts when words had to be sorted or left out first.
 SORTED_WEIGHT = 0.95
+# Into how many shares the rows of one name are dealt when names are looked up.
+NAME_SHARES = 16
 # Segment length of the form that shuffles least per searched name.
 TRIGRAM = 3
 
@@ -49,11 +51,15 @@ def link_exact(mentions: DataFrame, index: DataFrame, name_col: str = "name",
 
     The index holds one row per listed company key, so it is small next to the
     mentions; Spark broadcasts it when its size estimate is under the
-    session's broadcast threshold and shuffles both sides otherwise.
+    session's broadcast threshold and shuffles both sides otherwise.  Names such as
+    that of the public stand in most lists, so the rows of one name are then dealt
+    over several copies of its index row.
     """
-    idx = index.select(F.col("key").alias("_key"), F.col("symbol").alias("linked_symbol"))
-    keyed = mentions.withColumn("_key", match_key(name_col, legal_forms))
-    return keyed.join(idx, "_key", "left").drop("_key")
+    idx = index.select(F.col("key").alias("_key"), F.col("symbol").alias("linked_symbol"), F.explode(F.lit(list(range(NAME_SHARES)))).alias("_share"))
+    plain = [c for c, kind in mentions.dtypes if not kind.startswith(("array", "map", "struct", "variant"))]
+    keyed = mentions.withColumn("_key", match_key(name_col, legal_forms)).withColumn(
+        "_share", F.pmod(F.xxhash64(*plain), F.lit(NAME_SHARES)).cast("int"))
+    return keyed.join(idx, ["_key", "_share"], "left").drop("_key", "_share")
 
 
 def processed(col: Column | str) -> Column:

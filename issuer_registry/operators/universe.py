@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuer_registry.functions.text import with_suffix
+from issuer_registry.runtime import cut_lineage
 from issuer_registry.sources import payloads
 from issuer_registry.sources.stored import active_symbols
 
@@ -66,14 +67,14 @@ def positions(df: DataFrame, order_col: str) -> DataFrame:
     """Add ``pos``, the zero-based rank of each row by ``order_col``, without
     moving all rows into one task.
 
-    The rows are range-partitioned and sorted; one small aggregate counts the
-    rows of each sorted partition, their running sum gives each partition's
-    first position, and a row's position is that offset plus its place in the
-    partition.
+    The rows are range-partitioned, sorted and written once, so that both steps below
+    see the same partitions.  One small aggregate counts the rows of each, their
+    running sum gives each partition's first position, and a row's position is that
+    offset plus its place in the partition.
     """
-    ordered = df.orderBy(order_col).select(
+    ordered = cut_lineage(df.orderBy(order_col).select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    )
+    ), "positions")
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.select(
         "_pid", "_first",
