@@ -11,7 +11,6 @@ so nothing but the test phrases is sent around.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,9 @@ from pyspark.sql import functions as F
 from issuer_registry.llm.words import ALPHANUMERIC, find_words, slices
 from issuer_registry.runtime import cut_lineage
 
-#: Test items whose phrases one search over the index carries.
-ITEMS_PER_SEARCH = 20_000
+#: Bytes of phrase fingerprints that one search over the index carries, and phrases that a task puts in one row.
+SEARCH_BYTES = 1 << 25
+_PHRASES = 1 << 16
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,17 +46,43 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return cut_lineage(texts.mapInArrow(_segments, "ids binary, words binary, terms binary, firsts binary, positions binary"), "index")
 
 
-def _item_phrases(items: list, length: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Phrases by their number of words: the terms of each, and the item it is from."""
-    found = find_words(pa.array([x[1] for x in items], pa.string()), ALPHANUMERIC, lower=True)
-    sizes = np.diff(found.first)
-    out = {}
-    for n in np.unique(np.minimum(sizes, length)).tolist():
-        if n:
-            rows = np.flatnonzero(np.minimum(sizes, length) == n)
-            starts = np.concatenate([np.arange(found.first[r], found.first[r + 1] - n + 1) for r in rows.tolist()])
-            out[n] = found.hashes[starts[:, None] + np.arange(n)], np.searchsorted(found.first, starts, side="right") - 1
-    return out
+def _item_phrases(length: int):
+    """Phrases of the test items by their number of words: the terms of each, and the item it is from."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 18):
+                found = find_words(part["text"], ALPHANUMERIC, lower=True)
+                sizes = np.minimum(np.diff(found.first), length)
+                for n in np.unique(sizes[sizes > 0]).tolist():
+                    # A phrase starts at every word of an item that has so many words from there on.
+                    word = np.arange(len(found.hashes))
+                    item = found.rows()
+                    starts = word[(sizes[item] == n) & (word + n <= found.first[item + 1])]
+                    for low in range(0, len(starts), _PHRASES):
+                        some = starts[low:low + _PHRASES]
+                        rows, at = np.unique(item[some], return_inverse=True)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([n], pa.int32()), pa.array([found.hashes[some[:, None] + np.arange(n)].tobytes()], pa.binary()),
+                             pa.array([at.astype(np.int64).tobytes()], pa.binary()), pa.array([part["id"].take(pa.array(rows)).to_pylist()], pa.list_(pa.string()))],
+                            ["n", "terms", "items", "names"])
+
+    return run
+
+
+def _search_blocks(phrases: DataFrame) -> Iterator[tuple[list[str], dict[int, tuple[np.ndarray, np.ndarray]]]]:
+    """Item ids and phrases of up to about ``SEARCH_BYTES`` at a time; at least one, which may be empty."""
+    names, held, size, count = [], {}, 0, 0
+    for row in phrases.toLocalIterator():
+        terms, items = np.frombuffer(row.terms, np.uint64).reshape(-1, row.n), np.frombuffer(row["items"], np.int64) + len(names)
+        held.setdefault(row.n, []).append((terms, items))
+        names += row.names
+        size += terms.nbytes
+        if size >= SEARCH_BYTES:
+            yield names, {n: tuple(map(np.concatenate, zip(*parts))) for n, parts in held.items()}
+            names, held, size, count = [], {}, 0, count + 1
+    if held or not count:
+        yield names, {n: tuple(map(np.concatenate, zip(*parts))) for n, parts in held.items()}
 
 
 class _Segment:
@@ -150,19 +176,20 @@ def find_items(index: DataFrame, items: DataFrame, id_column: str = "item_id", t
     match nothing.  With ``slop``, the words of a phrase may stand in any order within so
     many further words (proximity search).  Returns one row per document: ``id``,
     ``n_words``, ``hits`` (ranges of words inside a match, counted from 0) and ``items``
-    (ids of the items found, as sorted strings).  Items are read in blocks of
-    ``ITEMS_PER_SEARCH``, one search each, so what a task receives stays bounded.
+    (ids of the items found, as sorted strings).  Tasks turn the items into fingerprints
+    of their phrases; each search carries a bounded number of these, so any number of
+    items of any length can be looked for.
     """
-    rows = items.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("string"), text_column).toLocalIterator()
-    found = None
-    while (block := list(islice(rows, ITEMS_PER_SEARCH))) or found is None:
-        one = index.mapInArrow(_search([x[0] for x in block], _item_phrases(block, length), slop), _FOUND)
-        found = one if found is None else found.union(one).groupBy("id").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-        if len(block) < ITEMS_PER_SEARCH:
-            break
-    return found
+    rows = items.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text"))
+    found, searches = None, 0
+    for names, phrases in _search_blocks(rows.mapInArrow(_item_phrases(length), "n int, terms binary, items binary, names array<string>")):
+        one = index.mapInArrow(_search(names, phrases, slop), _FOUND)
+        found, searches = one if found is None else found.union(one), searches + 1
+    if searches == 1:
+        return found
+    return found.groupBy("id").agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
 
 
 def words_hit(hits: Column) -> Column:

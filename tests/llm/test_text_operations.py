@@ -92,7 +92,7 @@ def test_repeated_passages(spark, corpus):
     assert left == {i: kept if removed else texts[i] for i, (_, removed, kept) in want.items() if kept or not removed}
 
 
-def test_benchmark_phrases(spark, corpus):
+def test_benchmark_phrases(spark, corpus, monkeypatch):
     items = [(1, " ".join(corpus[3][1].split()[5:40])), (2, "one"), (3, None), (4, "..."), (10, corpus[8][1].upper()), (None, corpus[9][1])]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     phrases = {}
@@ -113,11 +113,10 @@ def test_benchmark_phrases(spark, corpus):
     tests = spark.createDataFrame(items, "item_id int, text string")
     columns = ["id", "n_words", decontamination.words_hit(F.col("hits")).alias("n"), "items"]
     assert {r.id: (r.n_words, r.n, r["items"]) for r in decontamination.find_items(index, tests).select(*columns).collect()} == want
-    decontamination.ITEMS_PER_SEARCH, before = 2, decontamination.ITEMS_PER_SEARCH
-    try:
-        assert {r.id: (r.n_words, r.n, r["items"]) for r in decontamination.find_items(index, tests).select(*columns).collect()} == want
-    finally:
-        decontamination.ITEMS_PER_SEARCH = before
+    # Few phrases in a row and a search each, so that long items are cut as well.
+    monkeypatch.setattr(decontamination, "_PHRASES", 50)
+    monkeypatch.setattr(decontamination, "SEARCH_BYTES", 1000)
+    assert {r.id: (r.n_words, r.n, r["items"]) for r in decontamination.find_items(index, tests).select(*columns).collect()} == want
 
 
 def test_proximity(spark):
