@@ -27,7 +27,7 @@ _PHRASES = 1 << 16
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", 1 << 20):
             found = find_words(part["text"], ALPHANUMERIC, lower=True)
             order = np.argsort(found.hashes, kind="stable")
             terms, first = np.unique(found.hashes[order], return_index=True)
@@ -141,8 +141,8 @@ _FOUND = "id long, n_words long, hits array<struct<begin: long, end: long>>, ite
 def _search(names: list[str], phrases: dict[int, tuple[np.ndarray, np.ndarray]], slop: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                segment = _Segment(row)
+            for at in range(batch.num_rows):
+                segment = _Segment(batch.slice(at, 1).to_pylist()[0])
                 cover = np.zeros(int(segment.words[-1]) + 1, dtype=np.int64)
                 pairs = [np.empty((0, 2), np.int64)]
                 for n, (terms, items) in phrases.items():
