@@ -3,9 +3,10 @@
 Every window of words has a characteristic phrase, the one with the smallest
 fingerprint among the shorter word sequences in it, so two equal windows have
 equal phrases.  First, the phrases that several documents have are confirmed as
-recurring; they are a small part of the text.  Then all documents that hold one
-are streamed through Aho-Corasick automata.  The automata are sharded with the
-documents: each holds the recurring phrases of the few thousand documents that it
+recurring, each with one place where a document has it; they are a small part of
+the text.  Then all documents that hold one are streamed through Aho-Corasick
+automata, which locate every occurrence.  The automata are sharded with the
+documents: each is compiled from the recurring phrases of the documents that it
 will read, so their size does not grow with the corpus.  Around every occurrence
 they find, the windows are compared over the whole corpus, and a window whose
 words already start in an earlier document is removed.
@@ -19,6 +20,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -57,19 +59,22 @@ def _unpack(table: pa.Table, dtype: type = np.uint64) -> tuple[np.ndarray, np.nd
 
 
 def _phrases(window: int, phrase: int, parts: int):
-    """The characteristic phrases of every document."""
+    """The characteristic phrases of every document, and where they start."""
+    width = window - phrase + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = find_words(part["text"], SPACED, lower=False)
-                least = _smallest(sequence_hashes(found.hashes, phrase), window - phrase + 1)
+                runs = sequence_hashes(found.hashes, phrase)
+                least = _smallest(runs, width)
                 rows = found.rows()[:len(least)]
-                inside = np.arange(len(least)) + window <= found.first[rows + 1]
-                rows, least = rows[inside], least[inside]
+                at = np.flatnonzero(np.arange(len(least)) + window <= found.first[rows + 1])
+                rows, least = rows[at], least[at]
                 new = np.append(True, (rows[1:] != rows[:-1]) | (least[1:] != least[:-1]))[:len(rows)]
-                rows, least = rows[new], least[new]
-                yield _pack(packed.spread(least, parts), part["id"].to_numpy()[rows], least)
+                at, rows, least = at[new], rows[new], least[new]
+                starts = at + np.lib.stride_tricks.sliding_window_view(runs, width)[at].argmin(axis=1) if len(at) else at
+                yield _pack(packed.spread(least, parts), part["id"].to_numpy()[rows], least, (starts - found.first[rows]).astype(np.int32))
 
     return run
 
@@ -79,16 +84,17 @@ def _shared(parts: int):
 
     def run(table: pa.Table) -> pa.Table:
         ids, keys = _unpack(table)
+        starts = packed.unpack(table["starts"], np.int32)
         order = np.lexsort((ids, keys))
-        ids, keys = ids[order], keys[order]
+        ids, keys, starts = ids[order], keys[order], starts[order]
         new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))[:len(ids)]
-        ids, keys = ids[new], keys[new]
+        ids, keys, starts = ids[new], keys[new], starts[new]
         same = keys[1:] == keys[:-1]
         several = np.append(same, False) | np.append(False, same) if len(keys) else np.empty(0, bool)
-        ids, keys = ids[several], keys[several]
+        ids, keys, starts = ids[several], keys[several], starts[several]
         order = np.argsort(ids, kind="stable")
-        ids, keys = ids[order], keys[order]
-        return pa.Table.from_batches([_pack(packed.spread(mix(ids.astype(np.uint64)), parts), ids, keys)])
+        ids, keys, starts = ids[order], keys[order], starts[order]
+        return pa.Table.from_batches([_pack(packed.spread(mix(ids.astype(np.uint64)), parts), ids, keys, starts)])
 
     return run
 
@@ -98,20 +104,24 @@ def _per_document(table: pa.Table) -> pa.Table:
     ids, keys = _unpack(table)
     order = np.argsort(ids, kind="stable")
     own, first = np.unique(ids[order], return_index=True)
-    values = pa.array(keys[order].view(np.int64))
-    return pa.table([pa.array(own), pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)).astype(np.int32)), values)], ["id", "phrases"])
+    offsets = pa.array(np.append(first, len(ids)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order])) for x in (keys.view(np.int64), packed.unpack(table["starts"], np.int32))]
+    return pa.table([pa.array(own), *lists], ["id", "phrases", "places"])
 
 
-def _occurrences(found: Words, phrases: pa.Array, phrase: int) -> np.ndarray:
-    """Start word of every occurrence of the shard's recurring phrases in its texts."""
-    wanted = np.unique(phrases.flatten().to_numpy().view(np.uint64))
-    runs = sequence_hashes(found.hashes, phrase)
-    at = np.minimum(np.searchsorted(wanted, runs), len(wanted) - 1)
-    held = np.flatnonzero(wanted[at] == runs)
-    _, one = np.unique(at[held], return_index=True)
+def _occurrences(found: Words, phrases: pa.Array, places: pa.Array, phrase: int) -> np.ndarray:
+    """Start word of every occurrence of the shard's recurring phrases in its texts.
+
+    ``phrases`` and ``places`` tell for every text which phrases it is known to have and where one of each starts.
+    """
+    rows = np.repeat(np.arange(len(phrases)), pc.list_value_length(phrases).to_numpy())
+    at = found.first[rows] + places.flatten().to_numpy()
+    # Rows that share an id by mistake can name places that only the other text has.
+    inside = at + phrase <= found.first[rows + 1]
+    _, one = np.unique(phrases.flatten().to_numpy()[inside], return_index=True)
     numbers = np.unique(found.hashes, return_inverse=True)[1].tolist()
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for start in held[one].tolist():
+    for start in at[inside][one].tolist():
         automaton.add_word(tuple(numbers[start:start + phrase]))
     automaton.make_automaton()
     starts: list[int] = []
@@ -128,7 +138,7 @@ def _windows(window: int, phrase: int, parts: int):
         for batch in batches:
             for part in slices(batch, "text", 1 << 21):
                 found = find_words(part["text"], SPACED, lower=False)
-                starts = _occurrences(found, part["phrases"], phrase)
+                starts = _occurrences(found, part["phrases"], part["places"], phrase)
                 rows = found.rows()
                 around = np.zeros(len(rows) + 1, dtype=np.int32)
                 np.add.at(around, np.maximum(starts - (window - phrase), found.first[rows[starts]]), 1)
@@ -197,7 +207,7 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     phrase = window // 2
     recurring = texts.mapInArrow(_phrases(window, phrase, parts), _ROWS).groupBy("part").applyInArrow(_shared(parts), _ROWS)
-    recurring = cut_lineage(recurring.groupBy("part").applyInArrow(_per_document, "id long, phrases array<long>"), "phrases")
+    recurring = cut_lineage(recurring.groupBy("part").applyInArrow(_per_document, "id long, phrases array<long>, places array<int>"), "phrases")
     # What recurs grows with the corpus, so it is never broadcast.
     windows = texts.join(recurring.hint("merge"), "id").mapInArrow(_windows(window, phrase, parts), _ROWS)
     repeated = windows.groupBy("part").applyInArrow(_later(parts), _ROWS)
