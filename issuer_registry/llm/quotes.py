@@ -2,20 +2,24 @@
 
 Quoted lines carry one mark for each time they were quoted.  The sentences of every
 level are normalised and hashed, and so are those that a message itself adds.  An
-original holds what a reply quotes one level further out.  The rarest sentences of a
-quotation lead to the messages that can be its original, and the one that holds most
-of the whole quotation becomes the parent.  So a notice that many messages end with
-leads nowhere by itself, but still counts where messages are compared.
+original holds what a reply quotes one level further out, and the message that holds
+most of the whole quotation becomes the parent.
+
+Rare sentences are followed first.  More frequent ones are followed only where they can
+still lead to a better original, and messages that differ in nothing but rarer sentences
+are then compared as one.  So a notice that many messages end with never pairs all of
+them with all replies.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuer_registry.runtime import cut_lineage
@@ -23,8 +27,9 @@ from issuer_registry.runtime import cut_lineage
 _LEVEL = re.compile(r"^(?:[ \t]*>)+")
 _SENTENCE = re.compile(r"(?<=[.!?:])\s+")
 
-#: Every quoted sentence that at most so many different messages hold is followed; if there is none, the rarest.
+#: Sentences that at most so many different messages hold are followed first, then those with up to ``MORE`` times as many, and so on.
 FEW_HOLDERS = 4
+MORE = 16
 _PARTS = "array<struct<level: int, hash: long, length: int>>"
 
 
@@ -69,6 +74,50 @@ def _sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "sent", "text", "content", "quotation", "parts"])
 
 
+def _alike(sentences: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``alike``, a number that is the same for all that have the same sentences."""
+    return sentences.groupBy(key).agg(F.xxhash64(F.array_sort(F.collect_set(F.struct("level", "hash")))).alias("alike"))
+
+
+def _originals(quoted: DataFrame, held: DataFrame, since: DataFrame) -> DataFrame:
+    """Messages that can be the original of each quotation, with the ``length`` that they hold of it.
+
+    ``since`` has the first reply with each quotation.  Of the messages that hold equally much, only the earliest is returned.
+    """
+    # A message that was quoted ``up`` times has each sentence so many levels further out.
+    sought = quoted.select("quotation", "last", "hash", "length", "level", F.explode(F.sequence(F.lit(1), "level")).alias("up"))
+    sought = sought.select("quotation", "up", F.xxhash64("quotation", "up").alias("want"), "last", (F.col("level") - F.col("up")).alias("level"), "hash", "length")
+    holders = held.groupBy("level", "hash").agg(F.count("*").alias("holders"))
+    texts = cut_lineage(held.drop("length").join(holders, ["level", "hash"]), "held")
+    members = sought.select("quotation", "up", "want").distinct()
+    wanted = cut_lineage(sought.drop("quotation", "up").join(holders, ["level", "hash"]), "wanted")
+    most, found = FEW_HOLDERS, []
+    while not found or not wanted.isEmpty():
+        near = F.col("holders") <= most
+        pairs = wanted.where(near).join(texts.where(near).drop("holders"), ["level", "hash"]).where(F.col("first") < F.col("last")).select("want", "content").distinct()
+        shared = pairs.join(wanted.drop("last", "holders"), "want").join(texts.drop("holders"), ["content", "level", "hash"])
+        scores = shared.groupBy("want", "content", "first").agg(F.sum("length").alias("length"), F.max(F.col("level") == 0).alias("own")).where("own")
+        best = scores.groupBy("want", "length").agg(F.min("first").alias("first"))
+        found.append(cut_lineage(members.join(best, "want").select("quotation", "up", "length", "first"), "originals"))
+
+        # More frequent sentences matter only where together they reach what every reply has found.
+        wanted, texts = wanted.where(~near), texts.where(~near)
+        reached = reduce(DataFrame.union, found).join(since, "quotation").where(F.col("first") < F.col("since")).groupBy("quotation").agg(F.max("length").alias("reached"))
+        rest = wanted.groupBy("want").agg(F.sum("length").alias("rest"), F.max(F.col("level") == 0).alias("own")).where("own")
+        members = members.join(rest, "want").join(reached, "quotation", "left").where(F.col("rest") >= F.coalesce("reached", F.lit(0)))
+        members = cut_lineage(members.select("quotation", "up", "want").join(_alike(wanted, "want"), "want"), "members")
+        # One quotation and one message, the earliest, stand for all that have the same frequent sentences.
+        wanted = wanted.join(members.select("want", "alike").distinct(), "want").groupBy("alike", "level", "hash").agg(
+            F.max("last").alias("last"), F.first("length").alias("length"), F.first("holders").alias("holders"))
+        wanted = cut_lineage(wanted.withColumnRenamed("alike", "want"), "wanted")
+        members = members.select("quotation", "up", F.col("alike").alias("want"))
+        if not wanted.isEmpty():
+            texts = texts.join(_alike(texts, "content"), "content").groupBy("alike", "level", "hash").agg(F.min("first").alias("first"), F.first("holders").alias("holders"))
+            texts = cut_lineage(texts.withColumnRenamed("alike", "content"), "held")
+        most *= MORE
+    return reduce(DataFrame.union, found)
+
+
 def _parents(parsed: DataFrame) -> DataFrame:
     """``id`` and ``parent`` of every message that quotes an earlier one.
 
@@ -79,21 +128,11 @@ def _parents(parsed: DataFrame) -> DataFrame:
     contents = parsed.where("content is not null").groupBy("content").agg(F.min(sent).alias("first"), F.first("parts").alias("parts"))
     held = cut_lineage(contents.select("content", "first", F.inline("parts")), "held")
     replies = parsed.where("quotation is not null")
-    quotations = replies.groupBy("quotation").agg(F.max(sent).alias("last"), F.first("parts").alias("parts"))
-    quoted = cut_lineage(quotations.select("quotation", "last", F.inline("parts")).where("level > 0"), "quoted")
+    quotations = replies.groupBy("quotation").agg(F.min(sent).alias("since"), F.max(sent).alias("last"), F.first("parts").alias("parts"))
+    quoted = cut_lineage(quotations.select("quotation", "since", "last", F.inline("parts")).where("level > 0"), "quoted")
 
-    # A message that was quoted ``up`` times has each sentence so many levels further out.
-    sought = quoted.select("quotation", "last", "hash", F.explode(F.sequence(F.lit(1), "level")).alias("up"), "level").withColumn("level", F.col("level") - F.col("up"))
-    sought = sought.join(held.groupBy("level", "hash").agg(F.count("*").alias("holders")), ["level", "hash"])
-    fewest = F.min("holders").over(Window.partitionBy("quotation"))
-    sought = sought.withColumn("fewest", fewest).where(F.col("holders") <= F.greatest("fewest", F.lit(FEW_HOLDERS)))
-    pairs = sought.join(held, ["level", "hash"]).where(F.col("first") < F.col("last")).select("quotation", "up", "content").distinct()
-
-    compared = pairs.join(quoted.drop("last"), "quotation").where("level >= up").withColumn("own", F.col("level") == F.col("up"))
-    compared = compared.withColumn("level", F.col("level") - F.col("up")).join(held.drop("length"), ["content", "level", "hash"])
-    scores = compared.groupBy("quotation", "up", "content", "first").agg(F.sum("length").alias("length"), F.max("own").alias("own")).where("own")
-    # Of those that hold equally much, only the earliest counts; a reply takes the best that was sent before it.
-    best = scores.groupBy("quotation", "length", "up").agg(F.min("first").alias("first"))
+    best = _originals(quoted, held, quoted.select("quotation", "since").distinct())
+    # A reply takes the best that was sent before it.
     found = replies.select("id", "sent", "quotation").join(best, "quotation").where(F.col("first") < sent)
     return found.groupBy("id").agg(F.min(F.struct(-F.col("length"), "up", "first"))["first"]["id"].alias("parent"))
 

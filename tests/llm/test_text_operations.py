@@ -296,6 +296,34 @@ def test_threads_of_messages_that_share_a_notice(spark):
     assert got == want
 
 
+def test_threads_against_all_earlier_messages(spark, monkeypatch):
+    monkeypatch.setattr(quotes, "FEW_HOLDERS", 2)
+    monkeypatch.setattr(quotes, "MORE", 2)
+    rng = random.Random(11)
+    # A few made-up sentences of different lengths, most of them frequent, and some that occur once.
+    common = [f"Said {'very ' * n}often." for n in range(9)]
+    say = lambda: [rng.choice(common[:2] if rng.random() < 0.5 else common) if rng.random() < 0.8 else f"Only {rng.random()}." for _ in range(rng.randint(1, 3))]
+    messages: list[list[list[str]]] = []
+    for _ in range(150):
+        # Some reply to a message that was never stored.
+        above = rng.choice(messages) if messages and rng.random() < 0.6 else [say()] if rng.random() < 0.7 else []
+        messages.append([say(), *above[:3]])
+    rows = [(i, i, "\n".join("> " * level + s for level, part in enumerate(m) for s in part)) for i, m in enumerate(messages)]
+    sets = [{(level, s.lower()) for level, part in enumerate(m) for s in part} for m in messages]
+    want = {}
+    for i, own in enumerate(sets):
+        found = []
+        for up in range(1, 4):
+            sought = {(level - up, s) for level, s in own if level >= up}
+            for j in range(i):
+                both = sought & sets[j]
+                if any(level == 0 for level, _ in both):
+                    found.append((-sum(len(s) for _, s in both), up, j))
+        want[i] = min(found)[2] if found else None
+    table = spark.createDataFrame(rows, "message_id long, sent long, text string")
+    assert {r.id: r.parent for r in quotes.reply_threads(table).collect()} == want
+
+
 def test_empty_tables(spark, tmp_path):
     docs = frame(spark, [(1, "x")]).where("doc_id < 0")
     assert jaccard.similar_documents(docs).count() == passages.remove_repeats(docs).count() == passages.without_repeats(docs).count() == 0
