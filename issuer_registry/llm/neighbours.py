@@ -2,9 +2,10 @@
 
 A sample's neighbour graph is split into balanced parts that cut few neighbours
 apart, and a small classifier learns which part a vector belongs to.  Every vector
-is indexed under its most probable part.  A query goes to its most probable parts,
-as many as it takes to find the neighbours of held-out sample vectors, and all
-vectors there are ranked by their exact cosines.
+is indexed under its most probable part.  In large tables the parts are split again in
+the same way, from samples of their own, until they are small enough.  A query goes to
+its most probable parts, as many as it takes to find the neighbours of held-out sample
+vectors, and all vectors there are ranked by their exact cosines.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Vectors that the partitions are learned from, at most about.
+#: Vectors that each split is learned from, at most about.
 SAMPLE = 6000
+#: Parts of each split.  A sample of fewer than 100 vectors a part is not split, so small tables are searched exactly.
 PARTS = 16
+#: Vectors a part on average, at most; a larger table is split once more.
+PART_SIZE = 1 << 16
 #: Share of the sample's neighbours that the searched parts must hold.
 RECALL = 0.97
 #: Vectors that one task compares with the queries of its part.
@@ -119,13 +123,28 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _route(router: Router, probes: int):
+def _learn(parts: int, recall: float, neighbours: int):
+    """The router of one part, learned from its sample."""
+
+    def run(key: tuple, sample: pa.Table) -> pa.Table:
+        router = learn_router(_matrix(sample.sort_by("id")["vector"]), parts, recall, neighbours)
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "weights": [router.weights.tobytes()], "probes": pa.array([router.probes], pa.int32())})
+
+    return run
+
+
+def _route(routers: dict[int, Router], parts: int, several: bool):
+    """Send vectors on to the most probable of the parts that theirs was split into, or to ``several`` of them."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                order = router.order(_matrix(batch["vector"]))[:, :probes].astype(np.int32)
-                offsets = np.arange(0, order.size + 1, order.shape[1], dtype=np.int32)
-                yield batch.append_column("parts", pa.ListArray.from_arrays(pa.array(offsets), pa.array(order.ravel())))
+            of = batch["part"].to_numpy()
+            for part in np.unique(of).tolist():
+                own = batch.take(pa.array(np.flatnonzero(of == part)))
+                router = routers.get(part)
+                order = router.order(_matrix(own["vector"]))[:, :router.probes if several else 1] if router else np.zeros((len(own), 1), np.int64)
+                for probe in order.T:
+                    yield pa.RecordBatch.from_arrays([own["id"], own["vector"], pa.array(part * parts + probe)], ["id", "vector", "part"])
 
     return run
 
@@ -158,31 +177,36 @@ def _nearest(k: int):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id",
-                       vector_column: str = "embedding", sample: int = SAMPLE, parts: int = PARTS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding",
+                       sample: int = SAMPLE, parts: int = PARTS, part_size: int = PART_SIZE) -> DataFrame:
     """The ``k`` vectors with the largest cosine to each query, other than the query's own row.
 
     Returns ``query``, ``rank`` (from 1), ``id`` and ``score``; of equal scores, the smaller id
     comes first.  Both tables have ``id_column`` and ``vector_column``; see
-    ``usable_vectors`` for the rows that take no part.  The router is learned from about
-    ``sample`` vectors; every vector is indexed.
+    ``usable_vectors`` for the rows that take no part.  Each split into ``parts``, a power of
+    two, is learned from about ``sample`` vectors; every vector is indexed.  There are as many
+    levels of splits as it takes for parts of ``part_size`` vectors on average.
     """
     rows = usable_vectors(vectors, id_column, vector_column)
-    total = rows.count()
-    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003 * min(1.0, sample / max(total, 1)))
-    learned = chosen.orderBy("id").toPandas()["vector"].tolist()
-    router = learn_router(np.array(learned, dtype=np.float64) if learned else np.empty((0, 0)), parts)
+    total, length = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    levels = 1
+    while total > part_size * parts ** levels:
+        levels += 1
+    # Only queries as long as the indexed vectors can be compared with them.
+    placed = rows.withColumn("part", F.lit(0).cast("long"))
+    asked = usable_vectors(queries, id_column, vector_column, length).withColumn("part", F.lit(0).cast("long"))
+    for _ in range(levels):
+        sizes = placed.groupBy("part").agg(F.count("*").alias("size"))
+        chosen = placed.join(sizes, "part").where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003 * sample / F.col("size"))
+        learned = chosen.select("part", "id", "vector").groupBy("part").applyInArrow(_learn(parts, RECALL ** (1 / levels), k), "part long, weights binary, probes int")
+        routers = {r.part: Router(np.frombuffer(r.weights).reshape(length + 1, -1), r.probes) for r in learned.collect()}
+        placed = placed.mapInArrow(_route(routers, parts, several=False), "id long, vector array<double>, part long")
+        asked = asked.mapInArrow(_route(routers, parts, several=True), "id long, vector array<double>, part long")
 
-    schema = "id long, vector array<double>, parts array<int>"
-    placed = rows.mapInArrow(_route(router, 1), schema).select("id", "vector", F.col("parts")[0].alias("part"))
     # A part may hold many more rows than others, such as copies of one vector, so each is cut into blocks.
-    sizes = {r[0]: -(-r[1] // BLOCK) for r in placed.groupBy("part").count().collect()}
-    blocks = F.create_map(*[F.lit(x) for item in sizes.items() for x in item])[F.col("part")] if sizes else F.lit(1)
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    # Only queries as long as the indexed vectors can be compared with them.
-    asked = usable_vectors(queries, id_column, vector_column, len(learned[0]) if learned else 0).mapInArrow(_route(router, router.probes), schema)
-    asked = asked.select("id", "vector", F.explode("parts").alias("part"))
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), (F.coalesce(blocks, F.lit(1)) - 1).cast("int"))))
+    blocks = placed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = placed.join(blocks, "part").select("id", "vector", "part", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
+    asked = asked.join(blocks, "part").select("id", "vector", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     found = asked.groupBy("part", "block").cogroup(placed.groupBy("part", "block")).applyInArrow(_nearest(k), "query long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "rank", "id", "score")

@@ -178,14 +178,15 @@ def test_quality_on_held_out_texts(spark):
     assert {r.score for r in quality.score_quality(docs, quality.fit_quality(docs, labels.where("id < 0"))).collect()} == {0.5}
 
 
-def test_neighbours_against_all_cosines(spark):
+@pytest.mark.parametrize("parts, size", [(neighbours.PARTS, neighbours.PART_SIZE), (4, 200)])
+def test_neighbours_against_all_cosines(spark, parts, size):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((4000, 16)).astype(np.float32)
     vectors[100:160] = vectors[7]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(5000, None), (5050, [0.0] * 16), (5100, [float("nan")] * 16), (5150, [None] * 16), (5200, [1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = {}
-    for r in neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0"), k=5).orderBy("query", "rank").collect():
+    for r in neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0"), k=5, parts=parts, part_size=size).orderBy("query", "rank").collect():
         got.setdefault(r.query, []).append((r.id, r.score))
     exact = vectors.astype(float)
     exact /= np.linalg.norm(exact, axis=1, keepdims=True)
