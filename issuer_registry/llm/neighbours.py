@@ -195,9 +195,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     # Only queries as long as the indexed vectors can be compared with them.
     placed = rows.withColumn("part", F.lit(0).cast("long"))
     asked = usable_vectors(queries, id_column, vector_column, length).withColumn("part", F.lit(0).cast("long"))
-    for _ in range(levels):
-        sizes = placed.groupBy("part").agg(F.count("*").alias("size"))
-        chosen = placed.join(sizes, "part").where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003 * sample / F.col("size"))
+    for level in range(levels):
+        sized = placed.join(placed.groupBy("part").agg(F.count("*").alias("size")), "part") if level else placed.withColumn("size", F.lit(max(total, 1)))
+        chosen = sized.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003 * sample / F.col("size"))
         learned = chosen.select("part", "id", "vector").groupBy("part").applyInArrow(_learn(parts, RECALL ** (1 / levels), k), "part long, weights binary, probes int")
         routers = {r.part: Router(np.frombuffer(r.weights).reshape(length + 1, -1), r.probes) for r in learned.collect()}
         placed = placed.mapInArrow(_route(routers, parts, several=False), "id long, vector array<double>, part long")
