@@ -1,27 +1,19 @@
 """Choice of the segments a company name is cut into for the fuzzy search.
 
-Any k + 1 disjoint segments of a name serve the pigeonhole filter of the
-exact search, so each name takes the k + 1 segments that occur least often
-among the searched names.  Choosing them is a small dynamic programme per
-company name, run as a vectorised pandas UDF over one batch of names.
+A name within k edits keeps at least one of any k + 1 disjoint segments, so
+each company name takes the k + 1 segments that occur least often among the
+searched names.  Choosing them is a small dynamic programme per company name.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-# Longest segment a name may be cut into; every mention substring up to this
-# length is generated, and longer pieces are rarer.
+# Longest segment a name may be cut into.
 SEGMENT_LIMIT = 8
 
-SEGMENTS = ArrayType(StructType([StructField("start", IntegerType()), StructField("len", IntegerType())]))
-
 
 def rarest_segments(n: int, parts: int, cost: dict[tuple[int, int], int], longest: int = SEGMENT_LIMIT) -> list[dict]:
     """``parts`` disjoint segments of a text of length ``n`` with the least total cost.
@@ -55,21 +47,5 @@ def rarest_segments(n: int, parts: int, cost: dict[tuple[int, int], int], longes
     return out[::-1]
 
 
-@F.pandas_udf(SEGMENTS)
-def _rarest_segments_udf(n: pd.Series, parts: pd.Series, pieces: pd.Series) -> pd.Series:
-    out = []
-    for length, count, cands in zip(n, parts, pieces):
-        cost = {(int(p["start"]), int(p["len"])): int(p["cnt"]) for p in cands}
-        out.append(rarest_segments(int(length), int(count), cost, max(size for _, size in cost)))
-    return pd.Series(out)
-
-
-def choose_segments(n: Column, parts: Column, pieces: Column) -> Column:
-    """Segments (``start``, ``len``) of a name of length ``n``: ``parts`` of
-    them, from ``pieces`` (records of ``start``, ``len`` and occurrence ``cnt``), which
-    hold every piece up to some length."""
-    return _rarest_segments_udf(n, parts, pieces)
-
-
-# Ship this module's UDF bodies by value so executors need not have the package installed.
+# Ship this module's functions by value so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,32 +5,35 @@ Fuzzy linking scores a name against listed company names and keeps the best at o
 above a threshold.  Besides spelling it accepts other word orders and names within
 longer ones; :func:`name_score` says how much each counts.
 
-It never forms all name pairs.  A similarity of at least s bounds the edit distance
-of a pair by (1 - s/100) times their summed length.  So names as written, and with
-their words sorted, are found by what so few edits must leave intact: one of a few
-rare segments of the company name near its position.  Segments of up to eight characters
-meet few wrong names; those of up to three make fewer rows for each searched name.  Both
-find every link.
-Names that share most of their words are found by the rarest of them.  Pairs are checked
-by length and by Spark's native edit distance before the Python score runs.
+Spellings are searched in blocks: every block of names meets every block of company names in a
+task of its own, which compares letter counts first and letters only where these are close
+(:mod:`issuer_registry.functions.spelling_search`).  So memory depends on the size of a block alone, and
+what is written is one company for each name and block.  Names that share most of their words are found by
+the two rarest of them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuer_registry.functions.segments import SEGMENT_LIMIT, choose_segments
 from issuer_registry.functions.similarity import name_scores, similarity
+from issuer_registry.functions.spelling_search import name_search
 from issuer_registry.functions.text import match_key
 from issuer_registry.rules import FUZZY_THRESHOLD, PROFILE_LEGAL_FORMS
+from issuer_registry.runtime import cut_lineage
 
 # Share of the similarity that counts when words had to be sorted or left out first.
 SORTED_WEIGHT = 0.95
 # Into how many shares the rows of one name are dealt when names are looked up.
 NAME_SHARES = 16
-# Segment length of the form that shuffles least per searched name.
-TRIGRAM = 3
+# Most names and companies that one task of the spelling search holds.
+NAME_BLOCK = 100_000
+COMPANY_BLOCK = 200_000
+# Fewer names than this are not dealt to further tasks.
+LEAST_BLOCK = 5_000
 
 
 def name_index(latest_stored: DataFrame, legal_forms=PROFILE_LEGAL_FORMS) -> DataFrame:
@@ -49,13 +52,11 @@ def link_exact(mentions: DataFrame, index: DataFrame, name_col: str = "name",
                legal_forms=PROFILE_LEGAL_FORMS) -> DataFrame:
     """Add ``linked_symbol``: the index symbol of the mention's match key, else null.
 
-    The index holds one row per listed company key, so it is small next to the
-    mentions; Spark broadcasts it when its size estimate is under the
-    session's broadcast threshold and shuffles both sides otherwise.  Names such as
-    that of the public stand in most lists, so the rows of one name are then dealt
-    over several copies of its index row.
+    Names such as that of the public stand in most lists, so the rows of one name are
+    dealt over several copies of its index row.  Spark's size estimate leaves the copies
+    out, so both sides are shuffled: a broadcast would hold them all in the driver.
     """
-    idx = index.select(F.col("key").alias("_key"), F.col("symbol").alias("linked_symbol"), F.explode(F.lit(list(range(NAME_SHARES)))).alias("_share"))
+    idx = index.select(F.col("key").alias("_key"), F.col("symbol").alias("linked_symbol"), F.explode(F.lit(list(range(NAME_SHARES)))).alias("_share")).hint("merge")
     plain = [c for c, kind in mentions.dtypes if not kind.startswith(("array", "map", "struct", "variant"))]
     keyed = mentions.withColumn("_key", match_key(name_col, legal_forms)).withColumn(
         "_share", F.pmod(F.xxhash64(*plain), F.lit(NAME_SHARES)).cast("int"))
@@ -73,159 +74,87 @@ def sorted_words(processed_name: Column) -> Column:
     return F.array_join(F.array_sort(F.split(processed_name, " ")), " ")
 
 
-def _budget(a: Column, b: Column, threshold: float) -> Column:
-    return F.floor((F.length(a) + F.length(b)) * F.lit((100 - threshold) / 100.0)).cast("int")
-
-
-def _lengths_may_reach(a: Column, b: Column, threshold: float) -> Column:
-    """Length test of :func:`_may_reach`, cheap enough to run before deduplication."""
-    return F.abs(F.length(a) - F.length(b)) <= _budget(a, b, threshold)
+def _sharing_pairs(names: DataFrame, companies: DataFrame, threshold: float) -> DataFrame:
+    """For each name, the best company of those that share so many words that these alone reach ``threshold``.
 
+    A company whose name is within the other, or the other way round, counts as well.
 
-def _may_reach(a: Column, b: Column, threshold: float) -> Column:
-    """Necessary condition, checked on the JVM, for a pair to score ≥ ``threshold``.
-
-    The score allows an Indel distance of at most (1 - threshold/100)(la + lb);
-    the length difference and the edit distance never exceed the Indel
-    distance, so pairs failing either bound are dropped before scoring.
-    """
-    budget = _budget(a, b, threshold)
-    return _lengths_may_reach(a, b, threshold) & (F.levenshtein(a, b) <= budget)
-
-
-def _sharing_pairs(m: DataFrame, c: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share so many words that these alone reach ``threshold``, or of which one is within the other.
-
-    The words that a name does not share may then take only a small part of its length.  So of
-    its rarest words, as many as take more than that, one is shared, and names are joined on these.
+    The words that a name does not share may then take only a small part of its length.  Each longer
+    word is shared, so names are joined on the two rarest of these.  A name with fewer such words is
+    joined on its rarest words: as many as take more than that part, of which one is shared.
     """
     # Words shared of length s and a name of length n score 95 % of 2s / (s + n).
     least = threshold / (200 * SORTED_WEIGHT - threshold)
-    names = m.select(F.col("mention").alias("name"), "proc", F.lit(True).alias("mentioned")).union(
-        c.select("choice", "proc", F.lit(False))).where("proc <> ''").withColumn("words", F.array_distinct(F.split("proc", " ")))
-    words = names.select("*", F.explode("words").alias("word"))
+    both = names.select("proc", F.lit(True).alias("mentioned"), F.lit(None).cast("string").alias("symbol")).union(
+        companies.select("proc", F.lit(False), "symbol"))
+    words = both.select("*", F.explode(F.array_distinct(F.split("proc", " "))).alias("word"))
     freq = words.groupBy("word").agg(F.count("*").alias("times"))
-    ranked = words.join(freq, "word").groupBy("name", "proc", "mentioned").agg(F.array_sort(F.collect_list(F.struct("times", "word"))).alias("ranked"))
-    size = lambda some: F.aggregate(some, F.lit(0), lambda total, w: total + F.length(w["word"]) + 1)
+    ranked = words.join(freq, "word").groupBy("proc", "mentioned", "symbol").agg(F.array_sort(F.collect_list(F.struct("times", "word"))).alias("ranked"))
+    ranked = cut_lineage(ranked.select("proc", "mentioned", "symbol", F.col("ranked.word").alias("ranked")), "name-words")
+    size = lambda some: F.aggregate(some, F.lit(0), lambda total, w: total + F.length(w) + 1)
     unshared = (1 - least) * (size(F.col("ranked")) - 1) + 1e-6
+    long_words = F.filter("ranked", lambda w: F.length(w) + 1 > unshared)
     needed = F.filter("ranked", lambda w, i: size(F.slice("ranked", F.lit(1), i)) <= unshared)
-    inner, outer = ranked.select("name", "proc", "mentioned", F.explode(needed["word"]).alias("word")).alias("i"), words.alias("o")
-    pairs = inner.join(outer, (F.col("i.word") == F.col("o.word")) & (F.col("i.mentioned") != F.col("o.mentioned")))
+    two = lambda v, w: F.xxhash64(v, w)
+    inner_keys = F.when(F.size(long_words) > 1, F.array(two(F.get(long_words, 0), F.get(long_words, 1)))).otherwise(F.transform(needed, lambda w: F.xxhash64(w)))
+    each_two = F.flatten(F.transform("ranked", lambda v, i: F.transform(F.slice("ranked", i + 2, F.size("ranked")), lambda w: two(v, w))))
+    outer_keys = F.concat(each_two, F.transform("ranked", lambda w: F.xxhash64(w)))
+    inner = ranked.select("proc", "mentioned", "symbol", F.explode(inner_keys).alias("key")).alias("i")
+    # Size estimates leave out how many keys a name has, so the larger side must not be sent to every task.
+    outer = ranked.select("proc", "mentioned", "symbol", F.explode(outer_keys).alias("key")).hint("merge").alias("o")
+    pairs = inner.join(outer, (F.col("i.key") == F.col("o.key")) & (F.col("i.mentioned") != F.col("o.mentioned")))
     short, long = F.col("i.proc"), F.col("o.proc")
-    own = F.array_distinct(F.split(short, " "))
+    own, others = F.array_distinct(F.split(short, " ")), F.array_distinct(F.split(long, " "))
     length = lambda some: F.length(F.array_join(some, " "))
     near = F.greatest(F.length(short), F.length(long)) < 1.5 * F.least(F.length(short), F.length(long))
-    enough = length(F.array_intersect(own, F.col("o.words"))) >= least * length(own) - 1e-6
+    shared = length(F.array_intersect(own, others))
     within = F.concat(F.lit(" "), long, F.lit(" ")).contains(F.concat(F.lit(" "), short, F.lit(" ")))
-    found = pairs.where(F.when(near, enough).otherwise(within & (F.length(long) <= 8 * F.length(short))))
-    return found.select(F.when(F.col("i.mentioned"), F.col("i.name")).otherwise(F.col("o.name")).alias("mention"),
-                        F.when(F.col("i.mentioned"), F.col("o.name")).otherwise(F.col("i.name")).alias("choice"))
-
-
-def _max_budget(length: Column, threshold: float) -> Column:
-    """Largest edit budget a name of ``length`` can have with any partner that
-    may reach ``threshold`` (the partner is at most length·(200-s)/s long)."""
-    other = F.floor(length * F.lit((200.0 - threshold) / threshold))
-    return F.floor((length + other) * F.lit((100 - threshold) / 100.0)).cast("int")
-
-
-# Mention lengths are grouped into bands of this ratio so that the join key
-# also requires compatible lengths.
-LENGTH_BAND_RATIO = 1.5
-
-
-def _length_band(length: Column) -> Column:
-    return F.floor(F.log(LENGTH_BAND_RATIO, F.greatest(length, F.lit(1)).cast("double"))).cast("int")
-
-
-def _substrings(text: Column, longest: int) -> Column:
-    """Every substring of the text up to ``longest`` characters, with its 1-based start."""
-    return F.flatten(F.transform(
-        F.sequence(F.lit(1), F.least(F.length(text), F.lit(longest))),
-        lambda size: F.transform(
-            F.sequence(F.lit(1), F.length(text) - size + 1),
-            lambda at: F.struct(at.alias("start"), F.substring(text, at, size).alias("piece")),
-        ),
-    ))
-
-
-def _segment_pairs(m: DataFrame, c: DataFrame, threshold: float, longest: int) -> DataFrame:
-    """Candidate pairs by the pigeonhole principle on edit distance.
-
-    A company name with budget k is given k + 1 disjoint segments; a name
-    within k edits keeps at least one of them intact, starting within k
-    positions of where it starts in the company name.  Any disjoint segments
-    will do, so each company name takes the k + 1 that occur least often among
-    the mention substrings, which keeps frequent pieces such as legal forms
-    out of the join.  Each segment is emitted once per start position it may
-    take in a mention and per length band a mention of reachable length falls
-    in; mention substrings are equi-joined on (text, start, band), so the
-    position window and the length test are part of the join key and the
-    search stays exact for ``threshold`` with segments up to any ``longest``.  Names travel through the join and
-    the pair deduplication as 64-bit hashes and are joined back afterwards; a
-    hash collision can only add candidates, never lose one.
-    """
-    slack = (100 - threshold) / 100.0
-    grams = m.where(F.length("proc") > 0).select(
-        F.xxhash64("mention").alias("mid"), F.length("proc").alias("m_len"),
-        _length_band(F.length("proc")).alias("band"), F.explode(_substrings(F.col("proc"), longest)).alias("g"),
-    ).select("mid", "m_len", "band", F.col("g.start").alias("m_start"), "g.piece")
-    counts = grams.groupBy("piece").agg(F.count(F.lit(1)).alias("cnt"))
-
-    c_len = F.length("proc")
-    names_c = c.select(F.xxhash64("choice").alias("cid"), "choice", "proc")
-    sized = c.select(F.xxhash64("choice").alias("cid"), "proc", c_len.alias("c_len"),
-                     _max_budget(c_len, threshold).alias("k")).where(F.col("c_len") > 0)
-    pieces = sized.select("cid", "c_len", "k", F.explode(_substrings(F.col("proc"), longest)).alias("g")).select(
-        "cid", "c_len", "k", "g.start", "g.piece")
-    pieces = pieces.join(counts, "piece", "left").select(
-        "cid", "c_len", "k", F.struct("start", F.length("piece").alias("len"), F.coalesce("cnt", F.lit(0)).alias("cnt")).alias("p"))
-    per_name = pieces.groupBy("cid", "c_len", "k").agg(F.collect_list("p").alias("pieces"))
-    chosen = per_name.select("cid", "c_len", "k",
-                             F.explode(choose_segments(F.col("c_len"), F.col("k") + 1, F.col("pieces"))).alias("s"))
-    segs = chosen.join(sized.select("cid", "proc"), "cid").select(
-        "cid", "c_len", "k", F.col("s.start").alias("c_start"), F.substring("proc", F.col("s.start"), F.col("s.len")).alias("piece"))
-    lo = F.floor(F.col("c_len") * F.lit((1 - slack) / (1 + slack))).cast("int")
-    hi = F.ceil(F.col("c_len") * F.lit((1 + slack) / (1 - slack))).cast("int")
-    segs = segs.select(
-        "cid", "c_len", "piece", F.explode(F.sequence(_length_band(lo), _length_band(hi))).alias("band"),
-        F.explode(F.sequence(F.greatest(F.lit(1), F.col("c_start") - F.col("k")), F.col("c_start") + F.col("k"))).alias("m_start"),
-    )
-    joined = grams.join(segs, ["piece", "m_start", "band"])
-    budget = F.floor((F.col("m_len") + F.col("c_len")) * F.lit(slack))
-    ids = joined.where(F.abs(F.col("m_len") - F.col("c_len")) <= budget).select("mid", "cid").distinct()
-    names_m = m.select(F.xxhash64("mention").alias("mid"), "mention", F.col("proc").alias("m_proc"))
-    return ids.join(names_m, "mid").join(names_c.select("cid", "choice", F.col("proc").alias("c_proc")), "cid").select(
-        "mention", "m_proc", "choice", "c_proc")
+    found = pairs.where(F.when(near, shared >= least * length(own) - 1e-6).otherwise(within & (F.length(long) <= 8 * F.length(short))))
+    score = F.when(near, F.lit(200 * SORTED_WEIGHT) * shared / (shared + F.least(length(own), length(others)))).otherwise(90.0)
+    found = found.select(F.when(F.col("i.mentioned"), short).otherwise(long).alias("proc"), F.when(F.col("i.mentioned"), long).otherwise(short).alias("choice_proc"),
+                         score.alias("score"), F.coalesce("i.symbol", "o.symbol").alias("symbol"))
+    return found.groupBy("proc").agg(F.min_by("choice_proc", F.struct(-F.col("score"), F.col("symbol"))).alias("choice_proc"))
+
+
+def _spelling_pairs(names: DataFrame, companies: DataFrame, threshold: float, rare_trigrams: bool) -> DataFrame:
+    """For each name, the company name of each block that is spelt most like it, if similar enough."""
+    parallel = names.sparkSession.sparkContext.defaultParallelism
+    n = names.count()
+    name_blocks = max(math.ceil(n / NAME_BLOCK), min(parallel, math.ceil(n / LEAST_BLOCK)), 1)
+    company_blocks = max(math.ceil(companies.count() / COMPANY_BLOCK), 1)
+    block = lambda count: F.pmod(F.xxhash64("proc"), F.lit(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    n_task, c_task = F.col("block") * company_blocks + F.col("other"), F.col("other") * company_blocks + F.col("block")
+    # A number of partitions of our own, or Spark would put small blocks into one task.
+    tasks = 2 * max(parallel, name_blocks * company_blocks)
+    n_side = names.select("proc", sorted_words(F.col("proc")).alias("ordered"), block(name_blocks).alias("block"), every(company_blocks).alias("other"))
+    c_side = companies.select("proc", sorted_words(F.col("proc")).alias("ordered"), "symbol", block(company_blocks).alias("block"), every(name_blocks).alias("other"))
+    n_side = n_side.select("proc", "ordered", n_task.alias("task")).repartition(tasks, "task")
+    c_side = c_side.select("proc", "ordered", "symbol", c_task.alias("task")).repartition(tasks, "task")
+    return n_side.groupBy("task").cogroup(c_side.groupBy("task")).applyInPandas(
+        name_search(threshold, SORTED_WEIGHT, rare_trigrams), "proc string, choice_proc string")
 
 
 def fuzzy_candidates(mentions: DataFrame, choices: DataFrame, threshold: int,
                      exact_search: bool = True) -> DataFrame:
-    """Scored candidate pairs of distinct mention names and company names.
+    """Scored pairs of mention names and company names, each mention's best one among them.
 
-    ``mentions`` has ``mention``; ``choices`` has ``choice`` and ``symbol``.  Spelling is
-    searched by long segments, or by rare trigrams without ``exact_search``.  Names that are
+    ``mentions`` has ``mention``; ``choices`` has ``choice`` and ``symbol``.  Without
+    ``exact_search``, spellings are scored only where names share a rare trigram.  Names that are
     empty once processed are never linked.
     """
-    names = mentions.select("mention").distinct().withColumn("proc", processed("mention"))
-    companies = choices.select("choice").withColumn("proc", processed("choice"))
-    pairs = _sharing_pairs(names, companies, threshold)
-    ordered = sorted_words(F.col("proc"))
-    names_sorted, companies_sorted = names.withColumn("proc", ordered), companies.withColumn("proc", ordered)
-    longest = SEGMENT_LIMIT if exact_search else TRIGRAM
-    # The small allowance keeps rounding from shortening an edit budget.
-    written, turned = threshold - 1e-6, threshold / SORTED_WEIGHT - 1e-6
-    found = [(_segment_pairs(names, companies, written, longest), written),
-             (_segment_pairs(names_sorted, companies_sorted, turned, longest), turned)]
-    for near, least in found:
-        near = near.where((F.length("m_proc") > 0) & (F.length("c_proc") > 0))
-        pairs = pairs.union(near.where(_may_reach(F.col("m_proc"), F.col("c_proc"), least)).select("mention", "choice"))
+    # Many spellings are the same once processed, and each is searched once.
+    spelt = cut_lineage(mentions.select("mention").distinct().withColumn("proc", processed("mention")).where("proc <> ''"), "names")
+    names = spelt.select("proc").distinct()
+    companies = choices.withColumn("proc", processed("choice")).where("proc <> ''").groupBy("proc").agg(F.min(F.struct("symbol", "choice")).alias("c"))
+    companies = cut_lineage(companies.select("proc", "c.symbol", "c.choice"), "companies")
+    pairs = _sharing_pairs(names, companies, threshold).union(_spelling_pairs(names, companies, threshold, not exact_search))
     # Scoring is CPU work in Python: spread the pairs over tasks explicitly so
     # that adaptive coalescing of the small shuffle does not leave it to one.
     parallel = pairs.sparkSession.sparkContext.defaultParallelism
-    pairs = pairs.distinct().repartition(max(parallel, 1) * 2, "mention")
-    scored = pairs.withColumn("score", name_scores(processed("mention"), processed("choice")))
-    return scored.join(choices.select("choice", "symbol"), "choice")
+    pairs = pairs.distinct().repartition(max(parallel, 1) * 2, "proc")
+    scored = pairs.withColumn("score", name_scores("proc", "choice_proc"))
+    return scored.join(companies.withColumnRenamed("proc", "choice_proc"), "choice_proc").join(spelt, "proc").select("choice", "mention", "score", "symbol")
 
 
 def best_matches(mentions: DataFrame, choices: DataFrame, threshold: int = FUZZY_THRESHOLD,

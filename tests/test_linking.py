@@ -172,3 +172,56 @@ def test_both_searches_equal_all_pairs_on_reordered_and_changed_names(spark):
             want[m] = min(scored)[1]
     for exact in (True, False):
         assert {r.mention: r.fuzzy_symbol for r in linking.best_matches(names, choices, 90, exact_search=exact).collect()} == want
+
+
+def test_many_similar_companies_give_each_name_few_pairs(spark):
+    # Made-up names that differ in two letters, so that nearly every pair of them is similar enough.
+    import string
+
+    codes = [a + b for a in string.ascii_lowercase for b in string.ascii_lowercase]
+    choices = spark.createDataFrame([(f"PT Sumber {c} Makmur Sejahtera Tbk", f"S{i:03}") for i, c in enumerate(codes[::2])], "choice string, symbol string")
+    mentions = spark.createDataFrame([(f"PT Sumber {c} Makmur Sejahtera Tbk",) for c in codes[1::2]], "mention string")
+    for exact in (True, False):
+        pairs = linking.fuzzy_candidates(mentions, choices, 90, exact_search=exact)
+        assert pairs.select("mention").distinct().count() == len(codes) // 2
+        assert pairs.count() <= 2 * len(codes)
+
+
+def test_copied_index_is_not_broadcast(spark):
+    index = spark.createDataFrame([("satu", "A.JK", 1)], "key string, symbol string, companies long")
+    mentions = spark.createDataFrame([("X.JK", 0, "satu")], "symbol string, pos int, name string")
+    linked = linking.link_exact(mentions, index)
+    assert [r["linked_symbol"] for r in linked.collect()] == ["A.JK"]
+    assert "Broadcast" not in linked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_block_search_equals_scoring_all_pairs():
+    # Made-up names, a few of them longer than one integer has bits.
+    import random
+
+    import pandas as pd
+
+    from issuer_registry.functions.similarity import indel_ratio
+    from issuer_registry.functions.spelling_search import closest_names
+
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abeikqz7_") for _ in range(rng.randint(1, 9)))
+    companies = sorted({" ".join(word() for _ in range(rng.choice([1, 2, 3, 4, 14]))) for _ in range(150)})
+    names = set()
+    for company in companies * 2:
+        letters = list(company)
+        for _ in range(rng.randint(0, 3)):
+            letters[rng.randrange(len(letters))] = rng.choice(["", "a", "q", "zz"])
+        names.add(" ".join("".join(letters).split()) or "x")
+    turn = lambda name: " ".join(sorted(name.split()))
+    frame = lambda some: pd.DataFrame({"proc": some, "ordered": [turn(n) for n in some]})
+    want = {}
+    for name in names:
+        near = [c for c in companies if abs(len(c) - len(name)) <= 0.1 * (len(c) + len(name)) + 1e-9]
+        scored = [(-max(indel_ratio(name, c), 0.95 * indel_ratio(turn(name), turn(c))), c) for c in near]
+        if scored and min(scored)[0] <= -90:
+            want[name] = min(scored)[1]
+    assert len(want) > 150 and max(map(len, want)) > 64
+    for rare in (False, True):
+        found = closest_names(frame(sorted(names)), frame(companies).assign(symbol=companies), 90, 0.95, rare)
+        assert dict(zip(found["proc"], found["choice_proc"])) == want
