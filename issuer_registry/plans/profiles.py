@@ -84,11 +84,12 @@ def refreshed_rows(latest: DataFrame, latest_st: DataFrame, glossary: DataFrame,
     names = former_names(latest_st, fields)
     holders_nested = holdings.nest_holders(holdings.clean_holders_profile(latest, index, best))
     bad = holdings.quarantine(latest)
-    holders_nested = holders_nested.join(bad.select("symbol"), "symbol", "left_anti")
+    # The two longest plans are written on their own, so that their shuffle files are not on disk together.
+    holders_nested = cut_lineage(holders_nested.join(bad.select("symbol"), "symbol", "left_anti"), "refreshed-holders")
     directors = nest_board(boards.clean_board(latest, "director"), "directors", "affiliated")
     commissioners = nest_board(boards.clean_board(latest, "commissioner"), "commissioners", "independent")
     audit = nest_board(boards.clean_board(latest, "audit"), "audit_committees", None)
-    subs = subsidiaries.nest_subsidiaries(clean_subsidiary_rows(latest, index, best, glossary))
+    subs = cut_lineage(subsidiaries.nest_subsidiaries(clean_subsidiary_rows(latest, index, best, glossary)), "refreshed-subsidiaries")
     out = fields
     for part in (names, holders_nested, directors, commissioners, audit, subs):
         out = out.join(part, "symbol", "left")

@@ -40,13 +40,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Removes the shuffle files of a statement when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def cut_lineage(df: DataFrame, label: str) -> DataFrame:
     """Materialise ``df`` as Parquet under the checkpoint folder and read it back.
 
     The written table survives the loss of executors, unlike cached blocks, and
-    the plan that reads it starts from files rather than the whole lineage.
+    the plan that reads it starts from files rather than the whole lineage.  So the
+    shuffle files behind it go at once; otherwise they fill the disks until the driver
+    happens to collect its garbage.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
