@@ -44,6 +44,12 @@ def latest_profiles(spark: SparkSession, root: str) -> DataFrame:
     return stored.latest_stored(stored.conform(read_table(spark, root, "company_profiles")))
 
 
+def _latest_columns(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """These columns of the current stored rows.  The others are left out first, as whole rows are costly to shuffle."""
+    wanted = dict.fromkeys(["symbol", "company_name", "updated_on", "delisting_date", *columns])
+    return stored.latest_stored(stored.conform(read_table(spark, root, "company_profiles")).select(*wanted)).select("symbol", *columns)
+
+
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listing_feed")
 
@@ -231,7 +237,7 @@ def link_subsidiaries_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fuzzy_links(spark: SparkSession, root: str, exact_search: bool) -> DataFrame:
-    latest_st = cut_lineage(latest_profiles(spark, root), "links-stored")
+    latest_st = cut_lineage(_latest_columns(spark, root, "company_name"), "links-stored")
     latest = cut_lineage(latest_payloads(spark, root), "links-payloads")
     index = linking.name_index(latest_st)
     best = plan_holdings.name_matches(latest, index, linking.company_choices(latest_st), exact_search)
@@ -615,7 +621,7 @@ def export_changed_profiles(spark: SparkSession, root: str, changed_only: bool =
 
 def clean_subsidiaries(spark: SparkSession, root: str) -> DataFrame:
     """Subsidiary rows linked, with assets parsed and activities translated."""
-    latest_st = cut_lineage(latest_profiles(spark, root), "subsidiaries-stored")
+    latest_st = cut_lineage(_latest_columns(spark, root, "company_name"), "subsidiaries-stored")
     latest, index = cut_lineage(latest_payloads(spark, root), "subsidiaries-payloads"), linking.name_index(latest_st)
     best = plan_holdings.name_matches(latest, index, linking.company_choices(latest_st), of=("subsidiaries",))
     rows = plan_profiles.clean_subsidiary_rows(latest, index, best, read_table(spark, root, "activity_glossary"))
@@ -626,7 +632,7 @@ def clean_subsidiaries(spark: SparkSession, root: str) -> DataFrame:
 
 def consolidate_holders_p(spark: SparkSession, root: str) -> DataFrame:
     """Profile-refresh holder cleaning, consolidated by lower-cased name and type."""
-    latest_st = cut_lineage(latest_profiles(spark, root), "holders-stored")
+    latest_st = cut_lineage(_latest_columns(spark, root, "company_name"), "holders-stored")
     latest, index = cut_lineage(latest_payloads(spark, root), "holders-payloads"), linking.name_index(latest_st)
     best = plan_holdings.name_matches(latest, index, linking.company_choices(latest_st), of=("holders",))
     return plan_holdings.clean_holders_profile(latest, index, best).select("symbol", "name", "type", "share_amount", "share_percentage", "linked_symbol")
@@ -645,7 +651,8 @@ def dead_letter_symbols(spark: SparkSession, root: str) -> DataFrame:
 def stage_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows of the shareholder refresh: JSON cells, stakes in percent."""
     latest = cut_lineage(latest_payloads(spark, root), "staging-payloads")
-    latest_st = cut_lineage(latest_profiles(spark, root), "staging-stored")
+    latest_st = cut_lineage(
+        _latest_columns(spark, root, "company_name", "delisting_date", "directors", "commissioners"), "staging-stored")
     active = stored.active_symbols(latest_st)
     latest = latest.join(active, "symbol", "left_semi")
     return plan_holdings.stage_rows(

@@ -49,17 +49,17 @@ def name_index(latest_stored: DataFrame, legal_forms=PROFILE_LEGAL_FORMS) -> Dat
 
 
 def link_exact(mentions: DataFrame, index: DataFrame, name_col: str = "name",
-               legal_forms=PROFILE_LEGAL_FORMS) -> DataFrame:
+               legal_forms=PROFILE_LEGAL_FORMS, shares: int = NAME_SHARES) -> DataFrame:
     """Add ``linked_symbol``: the index symbol of the mention's match key, else null.
 
     Names such as that of the public stand in most lists, so the rows of one name are
-    dealt over several copies of its index row.  Spark's size estimate leaves the copies
+    dealt over ``shares`` copies of its index row; distinct names need only one.  Spark's size estimate leaves the copies
     out, so both sides are shuffled: a broadcast would hold them all in the driver.
     """
-    idx = index.select(F.col("key").alias("_key"), F.col("symbol").alias("linked_symbol"), F.explode(F.lit(list(range(NAME_SHARES)))).alias("_share")).hint("merge")
+    idx = index.select(F.col("key").alias("_key"), F.col("symbol").alias("linked_symbol"), F.explode(F.lit(list(range(shares)))).alias("_share")).hint("merge")
     plain = [c for c, kind in mentions.dtypes if not kind.startswith(("array", "map", "struct", "variant"))]
     keyed = mentions.withColumn("_key", match_key(name_col, legal_forms)).withColumn(
-        "_share", F.pmod(F.xxhash64(*plain), F.lit(NAME_SHARES)).cast("int"))
+        "_share", F.pmod(F.xxhash64(*plain), F.lit(shares)).cast("int"))
     return keyed.join(idx, ["_key", "_share"], "left").drop("_key", "_share")
 
 

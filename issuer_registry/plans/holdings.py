@@ -37,7 +37,7 @@ def name_matches(latest: DataFrame, index: DataFrame, choices: DataFrame, exact_
     named = holders.canonical_names(holders.holder_rows(latest)).select(F.explode(F.array("name", "canonical_name")).alias("name"))
     lists = {"holders": named.where(F.lower("name").contains("tbk")), "subsidiaries": subsidiaries.subsidiary_rows(latest).select("name")}
     names = reduce(DataFrame.union, [lists[name] for name in of]).where("name is not null").distinct()
-    missed = linking.link_exact(names, index).where("linked_symbol is null")
+    missed = linking.link_exact(names, index, shares=1).where("linked_symbol is null")
     return cut_lineage(linking.best_matches(missed.select(F.col("name").alias("mention")), choices, exact_search=exact_search), "matches")
 
 

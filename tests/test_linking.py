@@ -6,8 +6,10 @@ import itertools
 
 from pyspark.sql import functions as F
 
+from issuer_registry import jobs
 from issuer_registry.functions.similarity import name_score
 from issuer_registry.operators import linking
+from issuer_registry.runtime import cut_lineage
 
 
 def processed(s):
@@ -225,3 +227,23 @@ def test_block_search_equals_scoring_all_pairs():
     for rare in (False, True):
         found = closest_names(frame(sorted(names)), frame(companies).assign(symbol=companies), 90, 0.95, rare)
         assert dict(zip(found["proc"], found["choice_proc"])) == want
+
+
+def test_links_write_only_the_columns_they_need(spark, tables, monkeypatch):
+    written = {}
+
+    def recorded(df, label):
+        written[label] = df.columns
+        return cut_lineage(df, label)
+
+    monkeypatch.setattr(jobs, "cut_lineage", recorded)
+    jobs.link_holders_fuzzy_blocked(spark, tables["sf0.001"])
+    assert written["links-stored"] == ["symbol", "company_name"]
+
+
+def test_distinct_names_link_alike_without_copies_of_the_index(spark):
+    # Company names made up for the test.
+    index = linking.name_index(spark.createDataFrame([("AAAA.JK", "PT Maju Jaya Tbk"), ("BBBB.JK", None)], "symbol string, company_name string"))
+    names = spark.createDataFrame([("Jaya Maju",), ("PT MAJU JAYA",), ("Maju Jaya Abadi",), ("PT",)], "name string")
+    linked = {r["name"]: r["linked_symbol"] for r in linking.link_exact(names, index, shares=1).collect()}
+    assert linked == {"Jaya Maju": "AAAA.JK", "PT MAJU JAYA": "AAAA.JK", "Maju Jaya Abadi": None, "PT": None}
