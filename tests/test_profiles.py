@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from issuer_registry import jobs
 from issuer_registry.operators import profiles
+from issuer_registry.plans import profiles as plan_profiles
 from issuer_registry.sources import payloads
 
 
@@ -37,3 +39,22 @@ def test_the_first_spelling_of_the_subsector_counts(spark):
                                    "payload_id long, symbol string, fetched_at timestamp, http_status int, body string")
     rows = profiles.project_fields(payloads.latest_usable(landed, spellings=True)).collect()
     assert {r.symbol: r.label for r in rows} == {"AAAA.JK": "Banks", "BBBB.JK": None, "CCCC.JK": "Banks", "DDDD.JK": None}
+
+
+def test_refresh_does_not_broadcast_the_stored_companies(spark, tables):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        table = plan_profiles.refresh_profiles(jobs.refresh_inputs(spark, tables["sf0.001"]), jobs.AS_OF, min_rows=1).table
+        plan = table._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    inside = None
+    for line in plan:
+        # What a join leaves of the stored companies is only those that are refreshed.
+        if inside is not None and (depth(line) <= inside or "Join" in line):
+            inside = None
+        if inside is None and "BroadcastExchange" in line:
+            inside = depth(line)
+        assert inside is None or not ("refresh-stored" in line or "refresh-listed" in line), line
+    assert any("refresh-stored" in line for line in plan)
