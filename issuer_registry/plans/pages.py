@@ -57,7 +57,8 @@ def refresh_from_pages(pages: DataFrame, usable: DataFrame, latest_st: DataFrame
     stored yet get a row.
     """
     scope = html.latest_pages(pages.join(usable.select("symbol"), "symbol", "left_anti").where("symbol is not null"))
-    scope, latest_st = cut_lineage(scope, "pages"), cut_lineage(latest_st, "pages-stored")
+    # Spark takes the stored symbols for much smaller than they are, and would gather them in the driver.
+    scope, latest_st = cut_lineage(scope, "pages"), cut_lineage(latest_st, "pages-stored").hint("merge")
     docs, index = cut_lineage(section_documents(scope), "pages-sections"), linking.name_index(latest_st)
     best = holdings.name_matches(docs, index, linking.company_choices(latest_st))
     bad = holdings.quarantine(docs)

@@ -82,3 +82,23 @@ def differences(spark_df, sql: str, root: str, limit: int = 5) -> list[str]:
             if len(out) >= limit:
                 break
     return out
+
+
+def broadcast_lines(df) -> list[str]:
+    """Lines of the physical plan that say what is broadcast, down to the first join of each broadcast."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = df.select("*")._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    inside, found = None, []
+    for line in plan:
+        if inside is not None and (depth(line) <= inside or "Join" in line):
+            inside = None
+        if inside is None and "BroadcastExchange" in line:
+            inside = depth(line)
+        if inside is not None:
+            found.append(line)
+    return found

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from compare import broadcast_lines
+
+from issuer_registry import jobs
 from issuer_registry.functions.similarity import name_score
 from issuer_registry.operators import holders, subsidiaries
 from issuer_registry.plans import pages, runs
@@ -43,6 +46,13 @@ def test_page_refresh_writes_every_column(spark, tmp_path):
     assert pages.SECTION_LISTS.keys() == html.SECTION_TITLES.keys()
 
 
+def test_page_refresh_does_not_broadcast_the_stored_companies(spark, tables):
+    root = tables["sf0.001"]
+    table, _ = pages.refresh_from_pages(
+        jobs.read_table(spark, root, "company_pages"), jobs.latest_payloads(spark, root), jobs.latest_profiles(spark, root), dt.date(2027, 1, 1))
+    assert not [line for line in broadcast_lines(table) if "pages-stored" in line]
+
+
 def test_repeated_keys_number_texts_and_exact_anchor(spark):
     text = """{"ResultCount": 0, "ResultCount": 1, "Direktur": [], "Komisaris": [], "KomiteAudit": [], "Profiles": [],
         "PemegangSaham": [{"Nama": "A", "Jumlah": "100", "Persentase": "33.3333333333"}],
