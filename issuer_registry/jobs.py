@@ -650,11 +650,11 @@ def dead_letter_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows of the shareholder refresh: JSON cells, stakes in percent."""
-    latest = cut_lineage(latest_payloads(spark, root), "staging-payloads")
     latest_st = cut_lineage(
         _latest_columns(spark, root, "company_name", "delisting_date", "directors", "commissioners"), "staging-stored")
-    active = stored.active_symbols(latest_st)
-    latest = latest.join(active, "symbol", "left_semi")
+    # Beside the boards, Spark takes the symbols for much smaller than they are, and would gather them in the driver.
+    active = stored.active_symbols(latest_st).hint("merge")
+    latest = cut_lineage(latest_payloads(spark, root).join(active, "symbol", "left_semi"), "staging-payloads")
     return plan_holdings.stage_rows(
         plan_holdings.clean_holders_staging(latest, latest_st), plan_holdings.staged_boards(latest), AS_OF_TS
     )

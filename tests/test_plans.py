@@ -7,8 +7,11 @@ import inspect
 import re
 
 import pytest
+from compare import broadcast_lines
 
 from issuer_registry import jobs
+from issuer_registry.plans import holdings
+from issuer_registry.runtime import cut_lineage
 
 # Jobs whose plans may evaluate a vectorised pandas UDF: string similarity
 # (fuzzy links, renames and the jobs built on them) and HTML decoding.
@@ -66,3 +69,18 @@ def test_latest_payload_is_partially_aggregated_and_pruned(spark, tables):
     scan = [line for line in plan.split("\n") if "profile_payloads.parquet" in line]
     assert scan and all("EqualTo(http_status,200)" in line for line in scan)
     assert all("landed_at" not in line.split("ReadSchema:")[1] for line in scan)
+
+
+def test_staging_does_not_broadcast_the_active_companies(spark, tables, monkeypatch):
+    written = {}
+
+    def recorded(df, label):
+        written[label] = broadcast_lines(df)
+        return cut_lineage(df, label)
+
+    for module in (jobs, holdings):
+        monkeypatch.setattr(module, "cut_lineage", recorded)
+    written["staging-rows"] = broadcast_lines(jobs.stage_holdings(spark, tables["sf0.001"]))
+    assert {"staging-payloads", "staging-holders"} < written.keys()
+    # The delisting date is read only to find the active companies.
+    assert not [line for lines in written.values() for line in lines if "staging-stored" in line and "delisting_date" in line]
