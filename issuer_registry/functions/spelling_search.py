@@ -159,8 +159,12 @@ def closest_names(names: pd.DataFrame, companies: pd.DataFrame, threshold: float
 
 
 def name_search(threshold: float, sorted_weight: float, rare_trigrams: bool) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """:func:`closest_names` with these settings, as a function of a block of names and one of companies."""
-    return lambda names, companies: closest_names(names, companies, threshold, sorted_weight, rare_trigrams)
+    """:func:`closest_names` with these settings, as a function of a block of names and one of companies.
+
+    Their words are put in order here, so that each name is sent to its tasks only once.
+    """
+    ordered = lambda block: block.assign(ordered=[" ".join(sorted(name.split(" "))) for name in block["proc"]])
+    return lambda names, companies: closest_names(ordered(names), ordered(companies), threshold, sorted_weight, rare_trigrams)
 
 
 # Ship this module's functions by value so executors need not have the package installed.

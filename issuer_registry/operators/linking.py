@@ -69,11 +69,6 @@ def processed(col: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(c), r"[^\x00-\x7f]+", ""), r"\W+", " "))
 
 
-def sorted_words(processed_name: Column) -> Column:
-    """A processed name with its words in order."""
-    return F.array_join(F.array_sort(F.split(processed_name, " ")), " ")
-
-
 def _sharing_pairs(names: DataFrame, companies: DataFrame, threshold: float) -> DataFrame:
     """For each name, the best company of those that share so many words that these alone reach ``threshold``.
 
@@ -127,10 +122,10 @@ def _spelling_pairs(names: DataFrame, companies: DataFrame, threshold: float, ra
     n_task, c_task = F.col("block") * company_blocks + F.col("other"), F.col("other") * company_blocks + F.col("block")
     # A number of partitions of our own, or Spark would put small blocks into one task.
     tasks = 2 * max(parallel, name_blocks * company_blocks)
-    n_side = names.select("proc", sorted_words(F.col("proc")).alias("ordered"), block(name_blocks).alias("block"), every(company_blocks).alias("other"))
-    c_side = companies.select("proc", sorted_words(F.col("proc")).alias("ordered"), "symbol", block(company_blocks).alias("block"), every(name_blocks).alias("other"))
-    n_side = n_side.select("proc", "ordered", n_task.alias("task")).repartition(tasks, "task")
-    c_side = c_side.select("proc", "ordered", "symbol", c_task.alias("task")).repartition(tasks, "task")
+    n_side = names.select("proc", block(name_blocks).alias("block"), every(company_blocks).alias("other"))
+    c_side = companies.select("proc", "symbol", block(company_blocks).alias("block"), every(name_blocks).alias("other"))
+    n_side = n_side.select("proc", n_task.alias("task")).repartition(tasks, "task")
+    c_side = c_side.select("proc", "symbol", c_task.alias("task")).repartition(tasks, "task")
     return n_side.groupBy("task").cogroup(c_side.groupBy("task")).applyInPandas(
         name_search(threshold, SORTED_WEIGHT, rare_trigrams), "proc string, choice_proc string")
 

@@ -247,3 +247,16 @@ def test_distinct_names_link_alike_without_copies_of_the_index(spark):
     names = spark.createDataFrame([("Jaya Maju",), ("PT MAJU JAYA",), ("Maju Jaya Abadi",), ("PT",)], "name string")
     linked = {r["name"]: r["linked_symbol"] for r in linking.link_exact(names, index, shares=1).collect()}
     assert linked == {"Jaya Maju": "AAAA.JK", "PT MAJU JAYA": "AAAA.JK", "Maju Jaya Abadi": None, "PT": None}
+
+
+def test_search_puts_the_words_of_a_block_in_order_itself():
+    # Company names made up for the test.
+    import pandas as pd
+
+    from issuer_registry.functions.spelling_search import name_search
+
+    names = pd.DataFrame({"proc": ["jaya majuu pt tbk", "pt sinar abadi tbk"]})
+    companies = pd.DataFrame({"proc": ["pt maju jaya tbk", "pt sinar abadi tbk"], "symbol": ["AAAA.JK", "BBBB.JK"]})
+    for rare in (False, True):
+        found = name_search(90, 0.95, rare)(names, companies)
+        assert dict(zip(found["proc"], found["choice_proc"])) == {"jaya majuu pt tbk": "pt maju jaya tbk", "pt sinar abadi tbk": "pt sinar abadi tbk"}
