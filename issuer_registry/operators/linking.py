@@ -30,8 +30,8 @@ SORTED_WEIGHT = 0.95
 # Into how many shares the rows of one name are dealt when names are looked up.
 NAME_SHARES = 16
 # Most names and companies that one task of the spelling search holds.
-NAME_BLOCK = 100_000
-COMPANY_BLOCK = 200_000
+NAME_BLOCK = 50_000
+COMPANY_BLOCK = 100_000
 # Fewer names than this are not dealt to further tasks.
 LEAST_BLOCK = 5_000
 
