@@ -83,7 +83,8 @@ def _sharing_pairs(names: DataFrame, companies: DataFrame, threshold: float) ->
     both = names.select("proc", F.lit(True).alias("mentioned"), F.lit(None).cast("string").alias("symbol")).union(
         companies.select("proc", F.lit(False), "symbol"))
     words = both.select("*", F.explode(F.array_distinct(F.split("proc", " "))).alias("word"))
-    freq = words.groupBy("word").agg(F.count("*").alias("times"))
+    # There are about as many words as companies, more than Spark expects, so it must not gather them in the driver.
+    freq = words.groupBy("word").agg(F.count("*").alias("times")).hint("merge")
     ranked = words.join(freq, "word").groupBy("proc", "mentioned", "symbol").agg(F.array_sort(F.collect_list(F.struct("times", "word"))).alias("ranked"))
     ranked = cut_lineage(ranked.select("proc", "mentioned", "symbol", F.col("ranked.word").alias("ranked")), "name-words")
     size = lambda some: F.aggregate(some, F.lit(0), lambda total, w: total + F.length(w) + 1)
@@ -149,7 +150,8 @@ def fuzzy_candidates(mentions: DataFrame, choices: DataFrame, threshold: int,
     parallel = pairs.sparkSession.sparkContext.defaultParallelism
     pairs = pairs.distinct().repartition(max(parallel, 1) * 2, "proc")
     scored = pairs.withColumn("score", name_scores("proc", "choice_proc"))
-    return scored.join(companies.withColumnRenamed("proc", "choice_proc"), "choice_proc").join(spelt, "proc").select("choice", "mention", "score", "symbol")
+    # Spark judges written names by their size on disk, far less than in memory, and would gather them in the driver.
+    return scored.join(companies.withColumnRenamed("proc", "choice_proc"), "choice_proc").join(spelt.hint("merge"), "proc").select("choice", "mention", "score", "symbol")
 
 
 def best_matches(mentions: DataFrame, choices: DataFrame, threshold: int = FUZZY_THRESHOLD,
@@ -193,7 +195,7 @@ def link_fuzzy(linked: DataFrame, best: DataFrame, name_col: str = "name", gate_
         miss = miss & F.lower(F.col(name_col)).contains("tbk")
     # Rows that cannot link get keys of their own, so that no common name fills one task.
     key = F.when(miss, F.concat(F.lit("="), F.col(name_col))).otherwise(F.xxhash64(*linked.columns[:2]).cast("string"))
-    matches = best.select(F.concat(F.lit("="), F.col("mention")).alias("_name"), "fuzzy_symbol", "score")
+    matches = best.select(F.concat(F.lit("="), F.col("mention")).alias("_name"), "fuzzy_symbol", "score").hint("merge")
     out = linked.withColumn("_name", key).join(matches, "_name", "left")
     return out.select(
         *[F.col(c) for c in linked.columns if c != "linked_symbol"],

@@ -91,8 +91,9 @@ def refreshed_rows(latest: DataFrame, latest_st: DataFrame, glossary: DataFrame,
     audit = nest_board(boards.clean_board(latest, "audit"), "audit_committees", None)
     subs = cut_lineage(subsidiaries.nest_subsidiaries(clean_subsidiary_rows(latest, index, best, glossary)), "refreshed-subsidiaries")
     out = fields
+    # Spark takes lists for much smaller than they are, and would gather those of all companies in the driver.
     for part in (names, holders_nested, directors, commissioners, audit, subs):
-        out = out.join(part, "symbol", "left")
+        out = out.join(part.hint("merge"), "symbol", "left")
     # A company without a stored row has no former name yet: its list starts empty.
     out = out.withColumn("alias", F.coalesce(F.col("alias"), F.array().cast("array<string>")))
     return out, bad

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+from compare import broadcast_lines
 from pyspark.sql import functions as F
 
 from issuer_registry import jobs
@@ -260,3 +261,22 @@ def test_search_puts_the_words_of_a_block_in_order_itself():
     for rare in (False, True):
         found = name_search(90, 0.95, rare)(names, companies)
         assert dict(zip(found["proc"], found["choice_proc"])) == {"jaya majuu pt tbk": "pt maju jaya tbk", "pt sinar abadi tbk": "pt sinar abadi tbk"}
+
+
+def test_search_broadcasts_neither_words_nor_names(spark, monkeypatch):
+    written = {}
+
+    def recorded(df, label):
+        written[label] = broadcast_lines(df)
+        return cut_lineage(df, label)
+
+    monkeypatch.setattr(linking, "cut_lineage", recorded)
+    # Names made up for the test.
+    mentions = spark.createDataFrame([("PT Sinar Laut Tbk", "A"), ("PT Laut Sinar Tbk", "B")], "mention string, symbol string")
+    choices = spark.createDataFrame([("PT Sinar Laut Tbk", "AAAA.JK")], "choice string, symbol string")
+    best = cut_lineage(linking.best_matches(mentions.select("mention"), choices), "best")
+    linked = linking.link_fuzzy(mentions.select("symbol", F.col("mention").alias("name"), F.lit(None).cast("string").alias("linked_symbol")), best)
+    assert {r.symbol: r.linked_symbol for r in linked.collect()} == {"A": "AAAA.JK", "B": "AAAA.JK"}
+    assert written["name-words"] == []
+    assert not [line for line in broadcast_lines(linking.fuzzy_candidates(mentions, choices, 90)) if "/names-" in line]
+    assert not [line for line in broadcast_lines(linked) if "/best-" in line]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from compare import broadcast_lines
+
 from issuer_registry import jobs
 from issuer_registry.operators import profiles
 from issuer_registry.plans import profiles as plan_profiles
@@ -58,3 +60,8 @@ def test_refresh_does_not_broadcast_the_stored_companies(spark, tables):
             inside = depth(line)
         assert inside is None or not ("refresh-stored" in line or "refresh-listed" in line), line
     assert any("refresh-stored" in line for line in plan)
+
+
+def test_refresh_does_not_broadcast_the_cleaned_lists(spark, tables):
+    table = plan_profiles.refresh_profiles(jobs.refresh_inputs(spark, tables["sf0.001"]), jobs.AS_OF, min_rows=1).table
+    assert not [line for line in broadcast_lines(table) if "refreshed-holders" in line or "refreshed-subsidiaries" in line]
