@@ -232,7 +232,7 @@ def staged_lists(current: DataFrame) -> DataFrame:
                                    F.col("linked_symbol").alias("symbol")).alias("r"))
     nested = fin.groupBy("symbol").agg(F.array_sort(F.collect_list(rec)).alias("l"))
     nested = nested.select("symbol", F.transform("l", lambda x: x["r"]).alias("fin"))
-    j = current.join(nested, "symbol", "left")
+    j = current.join(nested.hint("merge"), "symbol", "left")
     empty = F.array().cast(HOLDER_ARRAY)
     return j.select(
         "symbol",
@@ -250,7 +250,8 @@ def apply_staged(latest_stored: DataFrame, current: DataFrame, columns=("shareho
     A staged list replaces the stored one only where its cell decoded to an
     array; staged symbols that are not stored are ignored.  Adds ``updated``.
     """
-    lists = staged_lists(current).select("symbol", *[F.col(c).alias(f"_s_{c}") for c in columns])
+    # Spark takes lists for much smaller than they are, and would gather those of all companies in the driver.
+    lists = staged_lists(current).select("symbol", *[F.col(c).alias(f"_s_{c}") for c in columns]).hint("merge")
     j = latest_stored.join(lists, "symbol", "left")
     replaced = [F.col(f"_s_{c}").isNotNull() for c in columns]
     any_replaced = replaced[0]

@@ -84,3 +84,7 @@ def test_staging_does_not_broadcast_the_active_companies(spark, tables, monkeypa
     assert {"staging-payloads", "staging-holders"} < written.keys()
     # The delisting date is read only to find the active companies.
     assert not [line for lines in written.values() for line in lines if "staging-stored" in line and "delisting_date" in line]
+
+
+def test_staged_lists_are_not_broadcast(spark, tables):
+    assert not [line for line in broadcast_lines(jobs.refresh_holdings(spark, tables["sf0.001"])) if "staging-rows" in line]
