@@ -603,7 +603,7 @@ def refresh_profiles_with_fallback(spark: SparkSession, root: str, as_of: dt.dat
     try:
         res = fallback.refresh_with_fallback(
             refresh_inputs(spark, root), read_table(spark, root, "listing_pages"), read_table(spark, root, "company_pages"), as_of, min_rows)
-        return res.table.join(res.sources, "symbol").select("symbol", "source", *columns)
+        return res.rows.where("symbol is not null").select("symbol", "source", *columns)
     except plan_profiles.FeedTooSmall:
         return latest_profiles(spark, root).withColumn("source", F.lit("stored")).select("symbol", "source", *columns).limit(0)
 

@@ -76,28 +76,32 @@ def upsert_rows(target: DataFrame, rows: DataFrame, key: str = "symbol") -> Data
     return kept.unionByName(rows, allowMissingColumns=True)
 
 
-def patch_non_null(base: DataFrame, patch: DataFrame, key: str = "symbol") -> DataFrame:
+def patch_non_null(base: DataFrame, patch: DataFrame, key: str = "symbol", add_rows: bool = False) -> DataFrame:
     """Cell-wise update of ``base`` by ``patch``: a patch value replaces the base
-    value unless it is null.  Adds no rows; patch columns absent from base are
-    added."""
+    value unless it is null.  Patch columns absent from base are added.
+
+    With ``add_rows``, patch rows absent from base are added as well, and ``is_new`` marks them."""
     pcols = [c for c in patch.columns if c != key]
     p = patch.select(key, *[F.col(c).alias(f"_p_{c}") for c in pcols])
-    j = base.join(p, key, "left")
+    j = base.withColumn("_stored", F.lit(True)).join(p, key, "full" if add_rows else "left")
     out = [F.col(key)]
     for c in base.columns:
         if c == key:
             continue
         out.append(F.coalesce(F.col(f"_p_{c}"), F.col(c)).alias(c) if c in pcols else F.col(c))
     out += [F.col(f"_p_{c}").alias(c) for c in pcols if c not in base.columns]
+    if add_rows:
+        out.append(F.col("_stored").isNull().alias("is_new"))
     return j.select(*out)
 
 
-def fill_defaults(profiles: DataFrame) -> DataFrame:
-    """-1 for the three source codes and true for ``nologo`` where null."""
+def fill_defaults(profiles: DataFrame, rows: Column | None = None) -> DataFrame:
+    """-1 for the three source codes and true for ``nologo`` where null, in all rows or only in ``rows``."""
+    default = lambda v: F.lit(v) if rows is None else F.when(rows, F.lit(v))
     out = profiles
     for c, v in CODE_DEFAULTS.items():
-        out = out.withColumn(c, F.coalesce(F.col(c).cast("int"), F.lit(v)))
-    return out.withColumn("nologo", F.coalesce(F.col("nologo"), F.lit(True))).withColumn(
+        out = out.withColumn(c, F.coalesce(F.col(c).cast("int"), default(v)))
+    return out.withColumn("nologo", F.coalesce(F.col("nologo"), default(True))).withColumn(
         "sub_sector_id", F.col("sub_sector_id").cast("int")
     )
 

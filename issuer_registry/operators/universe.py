@@ -134,13 +134,18 @@ def changed_rows(vanished_syms: DataFrame, scope: DataFrame, fetched: DataFrame)
     return v.unionByName(r)
 
 
-def track_aliases(latest: DataFrame, entries: DataFrame) -> DataFrame:
-    """New name from the listing entry; the old name is appended to ``alias`` on any change."""
+def track_aliases(latest: DataFrame, entries: DataFrame, named_only: bool = False) -> DataFrame:
+    """New name from the listing entry; the old name is appended to ``alias`` on any change.
+
+    With ``named_only``, an entry without a name is no change.
+    """
     j = latest.select("symbol", "company_name", "alias").join(
         entries.select("symbol", F.col("name").alias("new_name")), "symbol"
     )
     old = F.coalesce(F.col("alias"), F.array().cast("array<string>"))
     changed = F.col("company_name").isNotNull() & ~F.col("company_name").eqNullSafe(F.col("new_name"))
+    if named_only:
+        changed = changed & F.col("new_name").isNotNull()
     return j.select(
         "symbol",
         F.col("new_name").alias("company_name"),

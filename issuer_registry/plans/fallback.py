@@ -22,19 +22,26 @@ from issuer_registry.sources import feeds, html, payloads, stored
 
 @dataclass
 class FallbackResult:
-    """``table`` is the next profile table.
+    """``rows`` is the next profile table with the ``source`` of each row.
 
-    ``sources`` names the source of each of its rows, ``missing`` the listed companies without any,
-    ``changed`` the rows and columns that differ from the stored table, and ``quarantined`` the companies
-    that keep their stored holders because the new ones cannot be cleaned.
+    ``missing`` names the listed companies without any source, ``changed`` the rows and columns that
+    differ from the stored table, and ``quarantined`` the companies that keep their stored holders
+    because the new ones cannot be cleaned.
     """
 
-    table: DataFrame
-    sources: DataFrame
+    rows: DataFrame
     missing: DataFrame
     changed: DataFrame
     quarantined: DataFrame
 
+    @property
+    def table(self) -> DataFrame:
+        return self.rows.drop("source")
+
+    @property
+    def sources(self) -> DataFrame:
+        return self.rows.select("symbol", "source")
+
 
 def exchange_list(listing_feed: DataFrame, listing_pages: DataFrame, min_rows: int = MIN_FEED_SYMBOLS) -> DataFrame:
     """The listed symbols: those of the feed or, if it has too few, of the latest landed snapshot with enough.
@@ -71,7 +78,8 @@ def refresh_with_fallback(inputs: RefreshInputs, listing_pages: DataFrame, compa
     have one; listed ones lose theirs.  Running it on its own result changes nothing.
     """
     listed = exchange_list(inputs.listing_feed, listing_pages, min_rows)
-    latest_st = cut_lineage(stored.latest_stored(stored.conform(inputs.profiles)), "fallback-stored")
+    # Spark takes the stored companies for much smaller than they are, and would gather them in the driver.
+    latest_st = cut_lineage(stored.latest_stored(stored.conform(inputs.profiles)), "fallback-stored").hint("merge")
     latest = cut_lineage(payloads.latest_usable(inputs.profile_payloads, listed, with_profile=True, spellings=True), "fallback-payloads")
     waiting = listed.join(latest.select("symbol"), "symbol", "left_anti")
     scope = cut_lineage(html.latest_pages(company_pages.join(waiting, "symbol", "left_semi")), "fallback-pages")
@@ -82,12 +90,11 @@ def refresh_with_fallback(inputs: RefreshInputs, listing_pages: DataFrame, compa
     # The sections of a page have the shape of a payload, so all lists are cleaned and linked together.
     documents = latest.select("symbol", "doc").union(pages.section_documents(scope))
     fresh, bad = refreshed_rows(cut_lineage(documents, "fallback-lists"), latest_st, inputs.activity_glossary, fields)
-    fresh = cut_lineage(fresh.withColumn("updated_on", F.lit(dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)).cast("timestamp")), "fallback-rows")
-    new = fresh.select("symbol").join(latest_st, "symbol", "left_anti")
-    base = latest_st.unionByName(profiles.fill_defaults(stored.conform(new)))
-    table = profiles.patch_non_null(base, fresh.drop("source")).join(listed.withColumn("_listed", F.lit(True)), "symbol", "left")
-    table = table.withColumn("delisting_date", F.when(F.col("_listed").isNull(), F.coalesce("delisting_date", F.lit(as_of))))
-    table = cut_lineage(stored.conform(table.drop("_listed")), "fallback-table")
-    sources = table.select("symbol").join(fresh.select("symbol", "source"), "symbol", "left").fillna("stored", "source")
-    missing = listed.join(table.select("symbol"), "symbol", "left_anti")
-    return FallbackResult(table, sources, missing, _changes(table, latest_st), bad)
+    fresh = fresh.withColumn("updated_on", F.lit(dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)).cast("timestamp"))
+    # Every company with a new row is listed, so only the stored ones are looked up in the list.
+    base = latest_st.join(listed.withColumn("_listed", F.lit(True)), "symbol", "left").withColumn(
+        "delisting_date", F.when(F.col("_listed").isNull(), F.coalesce("delisting_date", F.lit(as_of)))).drop("_listed")
+    rows = profiles.fill_defaults(profiles.patch_non_null(base, fresh, add_rows=True), F.col("is_new")).fillna("stored", "source")
+    rows = cut_lineage(rows.select(*stored.PROFILE_COLUMNS, "source"), "fallback-table")
+    missing = listed.join(rows.select("symbol"), "symbol", "left_anti")
+    return FallbackResult(rows, missing, _changes(rows.drop("source"), latest_st), bad)

@@ -41,7 +41,8 @@ def name_matches(latest: DataFrame, index: DataFrame, choices: DataFrame, exact_
     return cut_lineage(linking.best_matches(missed.select(F.col("name").alias("mention")), choices, exact_search=exact_search), "matches")
 
 
-def clean_holders_profile(latest: DataFrame, index: DataFrame, best: DataFrame) -> DataFrame:
+def clean_holders_profile(latest: DataFrame, index: DataFrame, best: DataFrame,
+                          directors: DataFrame | None = None, commissioners: DataFrame | None = None) -> DataFrame:
     """Profile-refresh cleaning of each company's holder list.
 
     Identical raw elements keep the first; amounts and stakes are parsed and
@@ -51,6 +52,8 @@ def clean_holders_profile(latest: DataFrame, index: DataFrame, best: DataFrame)
     names get company casing; holders are consolidated by lower-cased name
     and type.  Columns: ``symbol``, ``pos``, ``name``, ``type``,
     ``share_amount``, ``share_percentage``, ``linked_symbol``.
+
+    ``directors`` and ``commissioners`` are the cleaned boards where the caller has them already.
     """
     rows = holders.impute(holders.first_copies(holders.holder_rows(latest)))
     rows = holders.canonical_names(rows).where(F.col("canonical_name").isNotNull())
@@ -58,8 +61,8 @@ def clean_holders_profile(latest: DataFrame, index: DataFrame, best: DataFrame)
     rows = rows.withColumn("raw_name_trim", F.col("name")).withColumn("name", title_case("canonical_name"))
     labelled = holders.label_insiders(
         rows.withColumn("raw_type", F.col("raw_type")),
-        boards.clean_board(latest, "director"),
-        boards.clean_board(latest, "commissioner"),
+        boards.clean_board(latest, "director") if directors is None else directors,
+        boards.clean_board(latest, "commissioner") if commissioners is None else commissioners,
     ).withColumn("type", F.when(F.col("insider"), F.col("type")).otherwise(F.col("canonical_type")))
     linked = linking.link_exact(labelled, index, "canonical_name")
     linked = linking.link_fuzzy(linked, best, "canonical_name", gate_tbk=True)

@@ -60,14 +60,19 @@ def nest_board(rows: DataFrame, col: str, flag: str | None) -> DataFrame:
     return nested.select("symbol", F.transform("l", lambda x: x["r"]).alias(col))
 
 
+def board_rows(nested: DataFrame, col: str) -> DataFrame:
+    """The members in the lists that :func:`nest_board` made: ``symbol``, ``pos``, ``name`` and ``position``."""
+    members = nested.select("symbol", F.posexplode(col).alias("pos", "e"))
+    return members.select("symbol", "pos", "e.name", "e.position")
+
+
 def former_names(latest_st: DataFrame, fields: DataFrame) -> DataFrame:
-    """``symbol`` and ``alias``: the names that each stored company had before those in ``fields``.
+    """``symbol`` and ``alias``: the names that each stored company of ``fields`` had before those there.
 
     A source without a name says nothing about a renaming: the stored list stays.
     """
-    named = fields.where("company_name is not null").select("symbol", F.col("company_name").alias("name"))
-    return universe.track_aliases(latest_st.join(named, "symbol", "left_semi"), named).select("symbol", "alias").unionByName(
-        latest_st.join(named, "symbol", "left_anti").select("symbol", "alias"))
+    names = fields.select("symbol", F.col("company_name").alias("name"))
+    return universe.track_aliases(latest_st, names, named_only=True).select("symbol", "alias")
 
 
 def refreshed_rows(latest: DataFrame, latest_st: DataFrame, glossary: DataFrame,
@@ -82,17 +87,21 @@ def refreshed_rows(latest: DataFrame, latest_st: DataFrame, glossary: DataFrame,
     if fields is None:
         fields = profiles.project_fields(latest).drop("label")
     names = former_names(latest_st, fields)
-    holders_nested = holdings.nest_holders(holdings.clean_holders_profile(latest, index, best))
-    bad = holdings.quarantine(latest)
-    # The two longest plans are written on their own, so that their shuffle files are not on disk together.
-    holders_nested = cut_lineage(holders_nested.join(bad.select("symbol"), "symbol", "left_anti"), "refreshed-holders")
     directors = nest_board(boards.clean_board(latest, "director"), "directors", "affiliated")
     commissioners = nest_board(boards.clean_board(latest, "commissioner"), "commissioners", "independent")
     audit = nest_board(boards.clean_board(latest, "audit"), "audit_committees", None)
-    subs = cut_lineage(subsidiaries.nest_subsidiaries(clean_subsidiary_rows(latest, index, best, glossary)), "refreshed-subsidiaries")
-    out = fields
     # Spark takes lists for much smaller than they are, and would gather those of all companies in the driver.
-    for part in (names, holders_nested, directors, commissioners, audit, subs):
+    for part in (names, directors, commissioners, audit):
+        fields = fields.join(part.hint("merge"), "symbol", "left")
+    # Holders take their type from the boards, so these are written before them and cleaned only once.
+    out = cut_lineage(fields, "refreshed-boards").hint("merge")
+    holders_nested = holdings.nest_holders(holdings.clean_holders_profile(
+        latest, index, best, board_rows(out, "directors"), board_rows(out, "commissioners")))
+    bad = holdings.quarantine(latest)
+    # The two longest plans are written on their own, so that their shuffle files are not on disk together.
+    holders_nested = cut_lineage(holders_nested.join(bad.select("symbol"), "symbol", "left_anti"), "refreshed-holders")
+    subs = cut_lineage(subsidiaries.nest_subsidiaries(clean_subsidiary_rows(latest, index, best, glossary)), "refreshed-subsidiaries")
+    for part in (holders_nested, subs):
         out = out.join(part.hint("merge"), "symbol", "left")
     # A company without a stored row has no former name yet: its list starts empty.
     out = out.withColumn("alias", F.coalesce(F.col("alias"), F.array().cast("array<string>")))

@@ -8,8 +8,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from issuer_registry.plans import runs
+from issuer_registry.operators import boards
+from issuer_registry.plans import fallback, runs
 from issuer_registry.plans.profiles import FeedTooSmall, RefreshInputs
 
 UTC = dt.timezone.utc
@@ -77,6 +79,20 @@ def test_each_company_takes_its_first_source(spark, tables):
     assert sorted(map(str, spark.read.parquet(again["table"]).collect())) == sorted(map(str, table.values()))
 
 
+def test_each_board_is_cleaned_once(spark, tables, monkeypatch):
+    cleaned, clean = [], boards.clean_board
+    monkeypatch.setattr(boards, "clean_board", lambda latest, board: cleaned.append(board) or clean(latest, board))
+    inputs, listing, pages = tables
+    inputs.profiles = inputs.profiles.withColumn("yf_currency", F.lit(None).cast("int"))
+    inputs.profile_payloads = inputs.profile_payloads.withColumn("body", F.replace("body", F.lit('"bob"'), F.lit('"ANN LEE"')))
+    res = fallback.refresh_with_fallback(inputs, listing, pages, AS_OF, min_rows=5)
+    assert sorted(cleaned) == ["audit", "commissioner", "director"]
+    rows = {r.symbol: r for r in res.rows.collect()}
+    # The one holder on a board keeps its position; only companies without a stored row get default codes.
+    assert [(h.name, h.type) for h in rows["PAYL.JK"].shareholders] == [("Ann Lee", "President Director")]
+    assert {s: r.yf_currency for s, r in rows.items() if r.yf_currency is not None} == {"NEWC.JK": -1}
+
+
 def test_landed_snapshots_replace_a_short_feed(spark, tables):
     inputs, listing, pages = tables
     inputs.listing_feed = inputs.listing_feed.limit(0)

@@ -9,6 +9,7 @@ from compare import broadcast_lines
 from issuer_registry import jobs
 from issuer_registry.operators import profiles
 from issuer_registry.plans import profiles as plan_profiles
+from issuer_registry.plans.profiles import former_names
 from issuer_registry.sources import payloads
 
 
@@ -64,4 +65,20 @@ def test_refresh_does_not_broadcast_the_stored_companies(spark, tables):
 
 def test_refresh_does_not_broadcast_the_cleaned_lists(spark, tables):
     table = plan_profiles.refresh_profiles(jobs.refresh_inputs(spark, tables["sf0.001"]), jobs.AS_OF, min_rows=1).table
-    assert not [line for line in broadcast_lines(table) if "refreshed-holders" in line or "refreshed-subsidiaries" in line]
+    assert not [line for line in broadcast_lines(table) if "refreshed-" in line]
+
+
+def test_former_names_without_a_new_one(spark):
+    stored = spark.createDataFrame([("A", "Old", ["Older"]), ("B", "Kept", ["Former"]), ("C", None, None), ("D", "Same", None), ("E", "Unread", ["x"])],
+                                   "symbol string, company_name string, alias array<string>")
+    fields = spark.createDataFrame([("A", "New"), ("B", None), ("C", "First"), ("D", "Same"), ("F", "Not stored"), (None, "No symbol")], "symbol string, company_name string")
+    got = {r.symbol: r.alias for r in former_names(stored, fields).collect()}
+    assert got == {"A": ["Older", "Old"], "B": ["Former"], "C": [], "D": []}
+
+
+def test_patch_that_adds_rows(spark):
+    base = spark.createDataFrame([("A", 1, "x"), ("B", 2, None), (None, 3, None)], "symbol string, n int, t string")
+    patch = spark.createDataFrame([("A", None, "y"), ("C", 9, None)], "symbol string, n int, u string")
+    got = {tuple(r) for r in profiles.patch_non_null(base, patch, add_rows=True).collect()}
+    assert got == {("A", 1, "x", "y", False), ("B", 2, None, None, False), (None, 3, None, None, False), ("C", 9, None, None, True)}
+    assert {r.symbol for r in profiles.patch_non_null(base, patch).collect()} == {"A", "B", None}
