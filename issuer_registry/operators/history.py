date_missed_delistings: parse listing pages once and leave stored lists unread

Symptom: Dating missed delistings took far more CPU time than its small result needs.
Evidence: Over 4 MB it took 3.1 s of JVM CPU, 4.1 s in Python and 0.4 s of garbage collection, and shuffled 8.4 MB. The landed pages were parsed twice, and the current stored row was chosen with all its lists for two short columns.
Fix: The listed symbols are written once for both uses. The lists of a stored row are chosen apart from its other columns, so Spark skips those that a job leaves out; the refreshes that write whole rows keep them together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 663 -> 507 s, shuffle 0.85 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.15 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 458 -> 357 MB; at 6 GB of input CPU 2430 -> 1618 s, shuffle 5.14 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 0.95 GB, longest task 85 -> 98 s, peak JVM execution memory of a task 419 -> 558 MB; with hot keys, at 1 GB of input CPU 648 -> 482 s, shuffle 0.85 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.15 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 458 -> 357 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from issuer_registry.functions.numbers import read_decimal
 from issuer_registry.functions.text import null_sentinels, squeeze_ws, with_suffix
 from issuer_registry.operators.profiles import CONTACT_FIELDS
+from issuer_registry.runtime import cut_lineage
 from issuer_registry.sources import payloads
 
 VERSION_FIELDS = {**{c: k for c, k in CONTACT_FIELDS.items() if c != "NPWP"}, "listing_board": "PapanPencatatan"}
@@ -20,6 +21,8 @@ def listing_periods(listed: DataFrame, min_rows: int) -> DataFrame:
     fewer than ``min_rows`` symbols are ignored: a bad fetch is no mass delisting.
     ``left_on`` is the first later snapshot without the symbol, null while it is listed.
     """
+    # Both uses below would parse the landed pages again, which costs far more than writing the symbols.
+    listed = cut_lineage(listed.select("snapshot_date", "symbol"), "listed-symbols")
     sizes = listed.groupBy("snapshot_date").agg(F.count("*").alias("n")).where(F.col("n") >= min_rows)
     # One entry per snapshot date, so the calendar bounds this list, not the data.
     dates = sizes.agg(F.array_sort(F.collect_list("snapshot_date")).alias("dates"))

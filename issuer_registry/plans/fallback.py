@@ -79,7 +79,7 @@ def refresh_with_fallback(inputs: RefreshInputs, listing_pages: DataFrame, compa
     """
     listed = exchange_list(inputs.listing_feed, listing_pages, min_rows)
     # Spark takes the stored companies for much smaller than they are, and would gather them in the driver.
-    latest_st = cut_lineage(stored.latest_stored(stored.conform(inputs.profiles)), "fallback-stored").hint("merge")
+    latest_st = cut_lineage(stored.latest_stored(stored.conform(inputs.profiles), whole=True), "fallback-stored").hint("merge")
     latest = cut_lineage(payloads.latest_usable(inputs.profile_payloads, listed, with_profile=True, spellings=True), "fallback-payloads")
     waiting = listed.join(latest.select("symbol"), "symbol", "left_anti")
     scope = cut_lineage(html.latest_pages(company_pages.join(waiting, "symbol", "left_semi")), "fallback-pages")

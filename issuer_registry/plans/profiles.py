@@ -146,7 +146,7 @@ def refresh_profiles(inputs: RefreshInputs, as_of: dt.date, mode: str = "increme
     # below; each is written once to the checkpoint folder, so branches read
     # files instead of recomputing them and a lost executor reruns one step.
     # Spark takes their symbols for much smaller than they are, and would gather several copies in the driver.
-    latest_st = cut_lineage(stored.latest_stored(stored.conform(inputs.profiles)), "refresh-stored").hint("merge")
+    latest_st = cut_lineage(stored.latest_stored(stored.conform(inputs.profiles), whole=True), "refresh-stored").hint("merge")
     listed = cut_lineage(feeds.feed_symbols(feed), "refresh-listed").hint("merge")
     ipos = feeds.listed_ipos(inputs.ipo_listings, as_of)
     entries = cut_lineage(feeds.listing_entries(feed), "refresh-entries")

@@ -65,7 +65,7 @@ def empty_profiles(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], profile_schema())
 
 
-def latest_stored(profiles: DataFrame, with_copies: bool = False) -> DataFrame:
+def latest_stored(profiles: DataFrame, with_copies: bool = False, whole: bool = False) -> DataFrame:
     """One row per symbol: the copy with the greatest ``updated_on``.
 
     A null ``updated_on`` counts as the oldest; copies with equal
@@ -73,16 +73,22 @@ def latest_stored(profiles: DataFrame, with_copies: bool = False) -> DataFrame:
     deterministic.  ``max_by`` is partially
     aggregated per task, so a symbol stored many times never forms one large
     group.  With ``with_copies`` a ``copies`` column counts the stored rows.
+    ``whole`` takes less memory where every column is used.
     """
     cols = [c for c in profiles.columns if c != "symbol"]
-    row = F.struct(*cols)
+    # Lists are most of a row.  They are chosen apart from the other columns, by the same order, so that
+    # Spark neither reads nor shuffles them where a caller leaves them out.
+    people = [c for c in cols if c in ("directors", "commissioners") and not whole]
+    lists = [c for c, kind in profiles.dtypes if kind.startswith("array") and c not in people and not whole]
+    parts = {"r": [c for c in cols if c not in people + lists], "people": people, "lists": lists}
+    of = {c: f"{part}.{c}" for part, columns in parts.items() for c in columns}
     order = F.struct(*[c for c in ("updated_on", "delisting_date", "company_name") if c in profiles.columns])
-    aggs = [F.max_by(row, order).alias("r")]
+    aggs = [F.max_by(F.struct(*columns), order).alias(part) for part, columns in parts.items() if columns]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     out = profiles.groupBy("symbol").agg(*aggs)
     extra = ["copies"] if with_copies else []
-    return out.select("symbol", *[F.col(f"r.{c}").alias(c) for c in cols], *extra)
+    return out.select("symbol", *[F.col(of[c]).alias(c) for c in cols], *extra)
 
 
 def active_symbols(latest: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from issuer_registry import jobs
 from issuer_registry.operators import history, holders
 from issuer_registry.sources import payloads
 from issuer_registry.streaming import intake
@@ -86,3 +87,10 @@ def test_investors_and_register(spark):
     got = {tuple(r) for r in holders.register(latest, stored).where("symbol <> 'AAAA.JK'").collect()}
     assert got == {("BBBB.JK", 0, "Dua Satu", 1.0, 0.6, "payload"), ("BBBB.JK", 2, "Nil", 1000.0, None, "payload"),
                    ("CCCC.JK", 0, "Kept", 2.0, 0.2, "stored")}
+
+
+def test_missed_delistings_leave_the_stored_lists_unread(spark, tables):
+    plan = jobs.date_missed_delistings(spark, tables["sf0.001"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by" in plan and "shareholders" not in plan.split("Relation")[0]
+    # The landed pages are parsed before, once for both uses.
+    assert "_listed_codes" not in plan
