board_changes: compare the boards of a company in one row

Symptom: Comparing boards shuffled far more than it read.
Evidence: Over 8 MB it wrote 16.3 MB of shuffle data and read 45 MB back, with 18 exchanges in the plan; stored rows were shuffled with all their lists, and names again by company and name for each comparison. It broadcast 2.4 MB.
Fix: Both boards are compared where payload and stored row of a company meet, so names are not shuffled again, and the joins no longer broadcast companies. Stored rows are shuffled with only their boards since the change before this one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 757 -> 462 s, shuffle 1.66 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.39 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 385 -> 271 MB; at 6 GB of input CPU 2072 -> 1154 s, shuffle 9.98 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.32 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 403 -> 310 MB; with hot keys, at 1 GB of input CPU 587 -> 465 s, shuffle 1.66 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.39 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 385 -> 271 MB.

@@ -102,17 +102,18 @@ def board_interlocks(latest: DataFrame) -> DataFrame:
 
 
 def board_changes(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """Board members added or removed between the stored row and the latest payload."""
-    fresh = board_names(latest).select("symbol", title_case("name").alias("name")).distinct()
+    """Board members added or removed between the stored row and the latest payload.
+
+    Both boards of a company are compared in its one row, so that names are not shuffled again.
+    """
+    fresh = board_names(latest).groupBy("symbol").agg(F.collect_set(title_case("name")).alias("fresh"))
     people = F.concat(
         F.transform(F.coalesce(F.col("directors"), F.array()), lambda e: e["name"]),
         F.transform(F.coalesce(F.col("commissioners"), F.array()), lambda e: e["name"]),
     )
-    old = stored.select("symbol", F.explode(people).alias("name")).where(F.col("name").isNotNull())
-    old = old.select("symbol", title_case(strip_ws("name")).alias("name")).distinct()
-    both = latest.select("symbol").join(stored.select("symbol"), "symbol", "left_semi")
-    fresh = fresh.join(both, "symbol", "left_semi")
-    old = old.join(both, "symbol", "left_semi")
-    added = fresh.join(old, ["symbol", "name"], "left_anti").withColumn("change", F.lit("added"))
-    removed = old.join(fresh, ["symbol", "name"], "left_anti").withColumn("change", F.lit("removed"))
-    return added.unionByName(removed)
+    old = stored.select("symbol", F.transform(F.array_compact(people), lambda name: title_case(strip_ws(name))).alias("old"))
+    # Spark takes lists for much smaller than they are, and would gather those of all companies in the driver.
+    both = old.hint("merge").join(latest.select("symbol"), "symbol").join(fresh.hint("merge"), "symbol", "left").select(
+        "symbol", "old", F.coalesce("fresh", F.array().cast("array<string>")).alias("fresh"))
+    changes = F.create_map(F.lit("added"), F.array_except("fresh", "old"), F.lit("removed"), F.array_except("old", "fresh"))
+    return both.select("symbol", F.explode(changes).alias("change", "names")).select("symbol", F.explode("names").alias("name"), "change")

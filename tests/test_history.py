@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from issuer_registry import jobs
-from issuer_registry.operators import history, holders
+from issuer_registry.operators import boards, history, holders
 from issuer_registry.sources import payloads
 from issuer_registry.streaming import intake
 
@@ -94,3 +95,20 @@ def test_missed_delistings_leave_the_stored_lists_unread(spark, tables):
     assert "max_by" in plan and "shareholders" not in plan.split("Relation")[0]
     # The landed pages are parsed before, once for both uses.
     assert "_listed_codes" not in plan
+
+
+def test_board_changes(spark, tables):
+    # Made-up boards with odd names, missing lists and companies that only one side has.
+    boards_of = lambda *names: json.dumps({"ResultCount": 1, "Direktur": [{"Nama": n} for n in names[:2]], "Komisaris": [{"Nama": n} for n in names[2:]], "KomiteAudit": []})
+    landed = [(1, "AAAA", day(1), 200, boards_of("ann LEE", None, "bob", "Bob ")), (2, "BBBB", day(1), 200, boards_of()),
+              (3, "CCCC", day(1), 200, boards_of("Not Stored")), (4, "DDDD", day(1), 200, boards_of("New", ""))]
+    member = "array<struct<name string, position string, affiliated string>>"
+    rows = [("AAAA.JK", [("Ann Lee", "", ""), ("GONE", "", ""), None, (None, "", "")], [("gone", "", "")]), ("BBBB.JK", None, [("Last", "", "")]),
+            ("DDDD.JK", None, None), ("EEEE.JK", [("No Payload", "", "")], None), (None, [("No Symbol", "", "")], None)]
+    stored = spark.createDataFrame(rows, f"symbol string, directors {member}, commissioners {member}")
+    latest = payloads.latest_usable(spark.createDataFrame(landed, SCHEMA))
+    got = sorted(tuple(r) for r in boards.board_changes(latest, stored).collect())
+    assert got == [("AAAA.JK", "Bob", "added"), ("AAAA.JK", "Gone", "removed"), ("BBBB.JK", "Last", "removed"), ("DDDD.JK", "", "added"), ("DDDD.JK", "New", "added")]
+    # Payloads and stored rows are shuffled by company; names are not shuffled again.
+    plan = jobs.board_changes(spark, tables["sf0.001"])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(symbol" in plan and not re.search(r"hashpartitioning\(symbol#\d+, name", plan)
